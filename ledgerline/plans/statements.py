@@ -30,20 +30,30 @@ NUMBER_KEY = ["adsh", "tag", "version", "coreg", "ddate", "qtrs", "uom"]
 
 
 def statement_facts(sub: DataFrame, num: DataFrame, pre: DataFrame, ticker: DataFrame,
-                    statements: tuple[str, ...] = STATEMENTS) -> DataFrame:
-    """Statement fact rows (schema ``STATEMENT_FACT``) from the four raw tables."""
-    numbers = (num.select("adsh", "tag", finite_number(F.col("value")).alias("value"),
+                    statements: tuple[str, ...] = STATEMENTS, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Statement fact rows (schema ``STATEMENT_FACT``) from the four raw tables.
+
+    ``scope`` names extra columns present in ``sub``, ``num`` and ``pre`` that
+    must also match (e.g. the archive a row came from), so filings of one
+    delivery never join another delivery's numbers.
+    """
+    sc = list(scope)
+    numbers = (num.select(*sc, "adsh", "tag", finite_number(F.col("value")).alias("value"),
                           F.col("uom").alias("unit"), "batch")
                .filter(F.col("value").isNotNull()))
-    lines = (pre.select("adsh", "tag", F.upper(F.col("stmt")).alias("stmt"))
+    lines = (pre.select(*sc, "adsh", "tag", F.upper(F.col("stmt")).alias("stmt"))
              .filter(F.col("stmt").isin(list(statements))))
     filings = sub.select(
+        *[F.col(c).alias(f"_f_{c}") for c in sc],
         F.col("adsh").alias("_f_adsh"), normalize_cik(F.col("cik")).alias("cik"), "name",
         filing_date(F.col("period")).alias("filing_date"),
         whole_number(F.col("fy")).alias("fiscal_year"), F.col("fp").alias("fiscal_period"))
     tickers = ticker.select("ticker", normalize_cik(F.col("cik")).alias("_t_cik"))
-    facts = (numbers.join(lines, ["adsh", "tag"], "inner")
-             .join(filings, F.col("adsh") == F.col("_f_adsh"), "left")
+    filing_key = F.col("adsh") == F.col("_f_adsh")
+    for c in sc:
+        filing_key = filing_key & (F.col(c) == F.col(f"_f_{c}"))
+    facts = (numbers.join(lines, [*sc, "adsh", "tag"], "inner")
+             .join(filings, filing_key, "left")
              .join(tickers, F.col("cik") == F.col("_t_cik"), "left"))
     return facts.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STATEMENT_FACT.fields])
 
