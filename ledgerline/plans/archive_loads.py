@@ -35,7 +35,8 @@ def archive_facts(archives: DataFrame, ticker: DataFrame) -> tuple[DataFrame, Da
     """Statement facts of every usable archive, and the list of unusable ones.
 
     Joins are scoped to the archive (its path is part of every join key).
-    ``batch`` is the quarter named in the archive's file name.
+    ``batch`` is the quarter named in the archive's file name; the archive
+    path follows the declared columns as ``archive``.
     """
     ok, problems = usable_archives(archives, FACT_MEMBERS)
     sub, num, pre = (archive_member_rows(ok, m, FACT_MEMBER_COLUMNS[m]) for m in FACT_MEMBERS)

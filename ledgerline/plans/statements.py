@@ -35,7 +35,8 @@ def statement_facts(sub: DataFrame, num: DataFrame, pre: DataFrame, ticker: Data
 
     ``scope`` names extra columns present in ``sub``, ``num`` and ``pre`` that
     must also match (e.g. the archive a row came from), so filings of one
-    delivery never join another delivery's numbers.
+    delivery never join another delivery's numbers; they are kept after the
+    declared columns.
     """
     sc = list(scope)
     numbers = (num.select(*sc, "adsh", "tag", finite_number(F.col("value")).alias("value"),
@@ -55,7 +56,7 @@ def statement_facts(sub: DataFrame, num: DataFrame, pre: DataFrame, ticker: Data
     facts = (numbers.join(lines, [*sc, "adsh", "tag"], "inner")
              .join(filings, filing_key, "left")
              .join(tickers, F.col("cik") == F.col("_t_cik"), "left"))
-    return facts.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STATEMENT_FACT.fields])
+    return facts.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STATEMENT_FACT.fields], *sc)
 
 
 def latest_numbers(num: DataFrame) -> DataFrame:

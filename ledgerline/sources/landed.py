@@ -54,7 +54,7 @@ def header_positions(header_line: Column, names: list[str]) -> list[Column]:
     """
     cleaned = F.transform(tab_fields(header_line),
                           lambda h: F.lower(F.trim(F.regexp_replace(h, "﻿", ""))))
-    return [F.array_position(cleaned, n) for n in names]
+    return [F.array_position(cleaned, n).cast("int") for n in names]
 
 
 def quoted_field_count(line: Column, sep: str = ",") -> tuple[Column, Column]:

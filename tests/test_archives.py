@@ -6,6 +6,7 @@ import pytest
 
 from ledgerline.plans import archive_loads
 from ledgerline.plans.archive_loads import archive_facts, extract_archives, load_raw_tables
+from ledgerline.schemas import STATEMENT_FACT_COLUMNS
 from ledgerline.session import new_run_dir
 from ledgerline.tables import read_table
 from tests.bags import assert_same_bag
@@ -49,6 +50,7 @@ def crafted(spark):
 def test_archive_facts_match_brute_force_on_crafted_archives(spark, crafted):
     rows, archives, ticker = crafted
     facts, problems = archive_facts(archives, ticker)
+    facts = facts.select(*STATEMENT_FACT_COLUMNS)
     expected = reference_facts(rows, TICKERS)
     assert_same_bag([tuple(r) for r in facts.collect()], expected, label="crafted archives")
     bad = {r["path"] for r in problems.collect()}
@@ -64,6 +66,7 @@ def test_archive_facts_match_brute_force_on_landed_archives(spark, scale):
     tickers = [(r["ticker"], r["cik"]) for r in pq.read_table(f"{base}/ticker.parquet").to_pylist()]
     expected = reference_facts([(r["path"], r["content"]) for r in table], tickers)
     facts, _ = archive_facts(read_table(spark, base, "archives"), read_table(spark, base, "ticker"))
+    facts = facts.select(*STATEMENT_FACT_COLUMNS)
     assert_same_bag([tuple(r) for r in facts.collect()], expected, label=scale)
 
 
