@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerline.functions import finite_number, whole_number, yyyymmdd_date
 from ledgerline.plans.statements import read_statement_tables, statement_facts, write_statement_tables
 from ledgerline.session import new_run_dir
+from ledgerline.sources.sinks import write_partitioned
 from ledgerline.sources.archives import (
     ARCHIVE_MEMBERS, MEMBER_COLUMNS, archive_member_rows, batch_column, usable_archives,
 )
@@ -138,7 +139,7 @@ def load_raw_tables(spark: SparkSession, manifest: DataFrame, tables_root: str)
         df = df.observe(obs, F.sum("_unparseable").alias("unparseable"), F.count(F.lit(1)).alias("rows"))
         df = df.withColumn("batch", F.regexp_extract("source_file", r"/batch=([^/]+)/", 1))
         out_cols = ["source_file", *MEMBER_COLUMNS[f"{table}.txt"], "batch"]
-        df.select(*out_cols).write.mode("append").partitionBy("batch").parquet(f"{tables_root}/{table}")
+        write_partitioned(df.select(*out_cols), f"{tables_root}/{table}", ["batch"])
         metrics = obs.get
         stored = spark.read.parquet(f"{tables_root}/{table}").groupBy("source_file").agg(
             F.count(F.lit(1)).alias("rows"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import finite_number, whole_number
 from ledgerline.session import new_run_dir
+from ledgerline.sources.sinks import write_partitioned
 from ledgerline.sources.landed import (
     distinct_lines, latest_deliveries, quoted_field_count, split_first_tab,
 )
@@ -84,7 +85,7 @@ def tolerant_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "landed_files")
     run = new_run_dir(spark, "tolerant_csv_load")
     records, rejects = parse_statement_exports(lines)
-    records.write.mode("append").partitionBy("statement").parquet(f"{run}/tables")
+    write_partitioned(records, f"{run}/tables", ["statement"])
     rejects.write.mode("append").parquet(f"{run}/rejects")
     stored = spark.read.parquet(f"{run}/tables")
     return stored.select("path", "line_no", "statement", *EXPORT_COLUMNS)

@@ -21,7 +21,7 @@ from ledgerline.plans.sql_text import (
 )
 from ledgerline.schemas import STATEMENT_FACT, STATEMENT_FACT_COLUMNS
 from ledgerline.session import new_run_dir
-from ledgerline.sources.sinks import write_csv
+from ledgerline.sources.sinks import write_csv, write_partitioned
 from ledgerline.tables import read_table
 
 STATEMENTS = ("BS", "IS", "CF")
@@ -76,7 +76,7 @@ def write_statement_tables(facts: DataFrame, out_dir: str, csv_dir: str | None =
     all three tables. The CSV copies (with a header line) are written from the
     stored Parquet, not by recomputing the joins.
     """
-    facts.write.mode("overwrite").partitionBy("stmt", "batch").parquet(out_dir)
+    write_partitioned(facts, out_dir, ["stmt", "batch"], mode="overwrite")
     if csv_dir:
         stored = read_statement_tables(facts.sparkSession, out_dir)
         write_csv(stored.select(*[c for c in STATEMENT_FACT_COLUMNS]), csv_dir, partition_by=["stmt"])

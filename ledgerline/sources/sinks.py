@@ -7,6 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "append",
+                      dynamic_overwrite: bool = False) -> None:
+    """Parquet write partitioned by ``partition_by`` with adaptive file sizing.
+
+    The ``rebalance`` hint adds one shuffle on the partition columns that
+    adaptive execution sizes at runtime: a hot partition value (say a quarter
+    holding a third of the rows) is split across tasks and small ones are
+    merged, so every task writes a few files of similar size instead of one
+    small file per partition value.
+    """
+    w = df.hint("rebalance", *partition_by).write.mode(mode)
+    if dynamic_overwrite:
+        w = w.option("partitionOverwriteMode", "dynamic")
+    w.partitionBy(*partition_by).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """CSV with a header line, '"' quoting only where needed, plain UTF-8, ISO dates."""
     w = (df.write.mode(mode).option("header", True).option("escape", '"')

@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerline.plans.archive_loads import archive_facts
 from ledgerline.schemas import STATEMENT_FACT, STATEMENT_FACT_COLUMNS
 from ledgerline.session import new_run_dir
+from ledgerline.sources.sinks import write_partitioned
 from ledgerline.tables import read_table
 
 ARCHIVE_ROW = "path string, modification_time timestamp_ntz, length bigint, content binary"
@@ -62,8 +63,7 @@ def process_archive_batch(batch: DataFrame, epoch: int, ticker: DataFrame, layou
     facts, problems = archive_facts(fresh, ticker)
     # Each archive's rows get a partition of their own so replays overwrite them.
     named = facts.withColumn("archive", archive_source_name(F.col("archive")))
-    (named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("stmt", "batch", "archive").parquet(layout.facts))
+    write_partitioned(named, layout.facts, ["stmt", "batch", "archive"], mode="overwrite", dynamic_overwrite=True)
     problems.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(layout.unusable)
     fresh.select("path", F.lit(epoch).alias("epoch")).write.mode("append").parquet(layout.ledger)
 

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.schemas import LANDED_LINE
 from ledgerline.session import new_run_dir
+from ledgerline.sources.sinks import write_partitioned
 from ledgerline.sources.landed import header_positions, tab_fields
 
 NUMBER_FIELDS = ["adsh", "tag", "version", "coreg", "ddate", "qtrs", "uom", "value"]
@@ -81,8 +82,8 @@ def ingest_batch(batch: DataFrame, epoch: int, layout: IngestLayout) -> None:
             chosen = mine.join(fresh, ["path", "arrived_at"], "left_semi")
             rows = parse_deliveries(chosen, fields)
             obs = Observation(f"ingest_{name}_{epoch}")
-            (rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("path").parquet(layout.table(name)))
+            write_partitioned(rows.observe(obs, F.count(F.lit(1)).alias("rows")), layout.table(name), ["path"],
+                              mode="overwrite", dynamic_overwrite=True)
             files = fresh.withColumn("epoch", F.lit(epoch)).withColumn("table", F.lit(name))
             files.write.mode("append").parquet(layout.ledger)
             n_files = spark.read.parquet(layout.ledger).filter(

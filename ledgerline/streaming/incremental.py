@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import new_run_dir
+from ledgerline.sources.sinks import write_partitioned
 from ledgerline.tables import read_table
 
 
@@ -20,8 +21,7 @@ def load_quarter(source: DataFrame, target: str, quarter: str, partition_column:
     quarter's previous content in place.
     """
     rows = source.filter(F.col(partition_column) == quarter)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(target))
+    write_partitioned(rows, target, [partition_column], mode="overwrite", dynamic_overwrite=True)
 
 
 def load_quarters(source: DataFrame, target: str, quarters: Sequence[str], partition_column: str = "batch") -> None:
