@@ -56,6 +56,21 @@ def archive_statement_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_statement_tables(spark, f"{run}/tables")
 
 
+def unusable_archive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives (and members) that cannot feed the statement tables, with the reason."""
+    _, problems = usable_archives(read_table(spark, tables_dir, "archives"), FACT_MEMBERS)
+    return problems
+
+
+def loaded_raw_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed archives into fresh raw tables and count the rows of each table."""
+    archives = read_table(spark, tables_dir, "archives")
+    run = new_run_dir(spark, "raw_table_counts")
+    extract_archives(archives, f"{run}/extracted").write.mode("overwrite").parquet(f"{run}/manifest")
+    load_raw_tables(spark, spark.read.parquet(f"{run}/manifest"), f"{run}/tables")
+    return raw_table_row_counts(spark, f"{run}/tables")
+
+
 # Required header columns of each member for a raw load.
 RAW_REQUIRED = {"sub.txt": ["adsh", "cik"], "num.txt": ["adsh", "tag", "value"],
                 "pre.txt": ["adsh", "tag", "stmt"], "tag.txt": ["tag"]}

@@ -89,3 +89,9 @@ def tolerant_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects.write.mode("append").parquet(f"{run}/rejects")
     stored = spark.read.parquet(f"{run}/tables")
     return stored.select("path", "line_no", "statement", *EXPORT_COLUMNS)
+
+
+def statement_export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines set aside by the tolerant loader: path, line number, text and reason."""
+    _, rejects = parse_statement_exports(read_table(spark, tables_dir, "landed_files"))
+    return rejects
