@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.ranking import global_row_number
+
 
 def _slug_identifier(text: str) -> str:
     s = re.sub(r"[ -]+", "_", str(text).lower())
@@ -70,18 +72,19 @@ def column_values(df: DataFrame, column: str, max_records: int | None = None,
     """Distinct values of ``column`` (NULL included) with their row counts.
 
     ``rank`` = 1 for the most frequent value; ties go to the smaller value,
-    NULL last. The grouping partially aggregates before the shuffle and the
-    ranking runs on the (small) table of distinct values.
+    NULL last. The grouping partially aggregates before the shuffle; ranks
+    come from a distributed sort, so many distinct values never meet in one
+    task.
     """
     if where is not None:
         df = df.filter(F.expr(where) if isinstance(where, str) else where)
     counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    # Ranking needs one global order; it runs over distinct values only.
-    ranked = counts.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("value").asc_nulls_last())))
+    order = [F.col("n").desc(), F.col("value").asc_nulls_last()]
     if max_records is not None:
-        ranked = ranked.filter(F.col("rank") <= max_records)
-    return ranked
+        # A bounded top-k: Spark keeps at most max_records rows per task.
+        top = counts.orderBy(*order).limit(max_records)
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return global_row_number(counts, order, "rank")
 
 
 def column_values_or_default(spark: SparkSession, table: str, column: str,

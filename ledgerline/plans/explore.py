@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import finite_number, in_quarter, name_matches, quarter_label, yyyymmdd_date
-from ledgerline.plans.documents import DOCUMENT_FACTS_SQL, build_json_fact_table
+from ledgerline.plans.documents import DOCUMENT_FACTS_SQL, document_fact_rows
 from ledgerline.plans.sql_text import finite_number_sql, quarter_label_sql, yyyymmdd_sql
 from ledgerline.plans.statements import STATEMENT_FACTS_SQL, _facts
 from ledgerline.tables import read_table
@@ -60,7 +60,8 @@ def explore_json_rows(facts: DataFrame, quarter: str, search: str | None) -> Dat
 def explore_json(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER,
                  search: str | None = DEFAULT_SEARCH) -> DataFrame:
     """Document facts filed in ``quarter`` for matching company names."""
-    return explore_json_rows(build_json_fact_table(spark, tables_dir), quarter, search)
+    sub, num = read_table(spark, tables_dir, "sub"), read_table(spark, tables_dir, "num")
+    return explore_json_rows(document_fact_rows(sub, num), quarter, search)
 
 
 def top_company_totals(rows: DataFrame, k: int = 10) -> DataFrame:
