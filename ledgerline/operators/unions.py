@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
+def union_all(*relations: DataFrame) -> DataFrame:
+    """Positional bag union (``UNION ALL``): columns match by position, repeats kept."""
+    out = relations[0]
+    for r in relations[1:]:
+        out = out.union(r)
+    return out
+
+
 def union_relations(relations: Mapping[str, DataFrame] | Sequence[tuple[str, DataFrame]],
                     column_override: Mapping[str, str | DataType] | None = None,
                     include: Sequence[str] = (), exclude: Sequence[str] = (),

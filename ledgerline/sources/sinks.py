@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "append",
@@ -35,3 +38,32 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """One JSON object per line; NULL fields are written, not dropped."""
     df.write.mode(mode).option("ignoreNullFields", False).json(path)
+
+
+def write_table(df: DataFrame, name: str, mode: str = "append", created_at: dt.datetime | None = None,
+                partition_by: Sequence[str] = ()) -> None:
+    """Replace (``overwrite``) or append to a catalog table, stamping ``created_at``.
+
+    The load time is passed in rather than read from the clock, so a rerun
+    writes identical rows.
+    """
+    if created_at is not None:
+        df = df.withColumn("created_at", F.lit(created_at).cast("timestamp_ntz"))
+    w = df.write.mode(mode).format("parquet")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.saveAsTable(name)
+
+
+def materialize(df: DataFrame, name: str, how: str = "view") -> DataFrame:
+    """Publish a result as a temporary ``view``, a stored ``table``, or leave it
+    ``ephemeral`` (inlined into whatever uses it). Returns the published rows."""
+    if how == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if how == "table":
+        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+        return df.sparkSession.table(name)
+    if how == "ephemeral":
+        return df
+    raise ValueError("how must be 'view', 'table' or 'ephemeral'")

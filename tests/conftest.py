@@ -16,7 +16,8 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", 8)
+    session = build_session("local[4]", 8,
+                            spark__sql__warehouse__dir=tempfile.mkdtemp(prefix="ledgerline-warehouse-"))
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-test-"))
