@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -81,14 +81,19 @@ def ingest_batch(batch: DataFrame, epoch: int, layout: IngestLayout) -> None:
             fresh = first.join(done, "path", "left_anti")
             chosen = mine.join(fresh, ["path", "arrived_at"], "left_semi")
             rows = parse_deliveries(chosen, fields)
-            obs = Observation(f"ingest_{name}_{epoch}")
-            write_partitioned(rows.observe(obs, F.count(F.lit(1)).alias("rows")), layout.table(name), ["path"],
-                              mode="overwrite", dynamic_overwrite=True)
+            write_partitioned(rows, layout.table(name), ["path"], mode="overwrite", dynamic_overwrite=True)
             files = fresh.withColumn("epoch", F.lit(epoch)).withColumn("table", F.lit(name))
             files.write.mode("append").parquet(layout.ledger)
-            n_files = spark.read.parquet(layout.ledger).filter(
-                (F.col("epoch") == epoch) & (F.col("table") == name)).select("path").distinct().count()
-            spark.createDataFrame([(epoch, name, n_files, int(obs.get.get("rows") or 0))],
+            taken = spark.read.parquet(layout.ledger).filter(
+                (F.col("epoch") == epoch) & (F.col("table") == name)).select("path").distinct()
+            n_files = taken.count()
+            n_rows = 0
+            if n_files:
+                try:
+                    n_rows = spark.read.parquet(layout.table(name)).join(taken, "path", "left_semi").count()
+                except Exception:  # header-only deliveries wrote no table yet
+                    n_rows = 0
+            spark.createDataFrame([(epoch, name, n_files, n_rows)],
                                   "epoch bigint, table string, files bigint, rows bigint") \
                 .write.mode("append").parquet(layout.progress)
     finally:
