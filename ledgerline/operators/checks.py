@@ -292,14 +292,26 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None =
             out.append(col.alias(c))
         return df.select(*out)
 
-    pa, pb = prep(a), prep(b)
-    a_minus_b = pa.subtract(pb).select(F.lit("a_minus_b").alias("which_diff"), *cols)
-    b_minus_a = pb.subtract(pa).select(F.lit("b_minus_a").alias("which_diff"), *cols)
-    return a_minus_b.unionByName(b_minus_a)
+    return _two_way_difference(prep(a), prep(b), cols)
+
+
+def _two_way_difference(a: DataFrame, b: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct rows present on one side only, tagged ``a_minus_b`` / ``b_minus_a``.
+
+    One shuffle: both sides are tagged, unioned and grouped by every column
+    (NULLs group together, as in a set difference); partial aggregation folds
+    repeated rows before the exchange.
+    """
+    tagged = (a.select(*cols, F.lit(1).alias("_in_a"), F.lit(0).alias("_in_b"))
+              .unionByName(b.select(*cols, F.lit(0).alias("_in_a"), F.lit(1).alias("_in_b"))))
+    seen = tagged.groupBy(*cols).agg(F.max("_in_a").alias("_in_a"), F.max("_in_b").alias("_in_b"))
+    one_side = seen.filter(F.col("_in_a") != F.col("_in_b"))
+    which = F.when(F.col("_in_a") == 1, F.lit("a_minus_b")).otherwise(F.lit("b_minus_a"))
+    return one_side.select(which.alias("which_diff"), *cols)
 
 
 def cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str) -> DataFrame:
     """``(value, num_rows)`` pairs present in one histogram but not the other."""
     ha = a.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("num_rows"))
     hb = b.groupBy(F.col(field).alias("value")).agg(F.count(F.lit(1)).alias("num_rows"))
-    return ha.subtract(hb).unionByName(hb.subtract(ha))
+    return _two_way_difference(ha, hb, ["value", "num_rows"]).drop("which_diff")
