@@ -30,17 +30,37 @@ def small_dir() -> str:
     return data_dir("sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck():
-    """DuckDB views over the sf0.01 tables, keyed by table name."""
+def duck_views(scale: str):
+    """A DuckDB connection with one view per table of ``scale``."""
     con = duckdb.connect()
-    base = data_dir("sf0.01")
+    base = data_dir(scale)
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    """DuckDB views over the sf0.01 tables, keyed by table name."""
+    con = duck_views("sf0.01")
     yield con
     con.close()
 
 
+@pytest.fixture(scope="session")
+def duck_by_scale():
+    cons = {}
+
+    def get(scale: str):
+        if scale not in cons:
+            cons[scale] = duck_views(scale)
+        return cons[scale]
+
+    yield get
+    for c in cons.values():
+        c.close()
+
+
 @pytest.fixture(scope="session")
 def mid_dir() -> str:
     return data_dir("sf0.01")

@@ -59,7 +59,7 @@ def test_archive_facts_match_brute_force_on_crafted_archives(spark, crafted):
     assert sum(1 for r in expected if r[7] == "Assets" and r[2] == "777" and r[10] == "2021q4") == 8
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_archive_facts_match_brute_force_on_landed_archives(spark, scale):
     base = data_dir(scale)
     table = pq.read_table(f"{base}/archives.parquet").to_pylist()

@@ -7,6 +7,7 @@ from ledgerline.plans import (
 )
 from ledgerline.streaming import auto_ingest, incremental
 from tests.bags import assert_same_bag
+from tests.conftest import data_dir
 
 PAIRS = {
     "repeated_accession_numbers": (filing_checks.repeated_accession_numbers, filing_checks.REPEATED_ACCESSION_NUMBERS_SQL),
@@ -72,11 +73,12 @@ PAIRS = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_sql(spark, duck, mid_dir, name):
+def test_job_matches_sql(spark, duck_by_scale, name, scale):
     job, sql = PAIRS[name]
-    got = [tuple(r) for r in job(spark, mid_dir).collect()]
-    assert_same_bag(got, duck.sql(sql).fetchall(), digits=9, label=name)
+    got = [tuple(r) for r in job(spark, data_dir(scale)).collect()]
+    assert_same_bag(got, duck_by_scale(scale).sql(sql).fetchall(), digits=9, label=f"{name} on {scale}")
 
 
 def test_explore_json_matches_flat_sql(spark, duck, mid_dir):
