@@ -59,6 +59,8 @@ def process_archive_batch(batch: DataFrame, epoch: int, ticker: DataFrame, layou
         done = spark.read.parquet(layout.ledger).filter(F.col("epoch") < epoch).select("path").distinct()
     except Exception:
         done = spark.createDataFrame([], "path string")
+    # The ledger holds one short row per archive file ever loaded: bounded by
+    # the number of files, not their contents, so it is broadcast.
     fresh = batch.join(F.broadcast(done), "path", "left_anti")
     facts, problems = archive_facts(fresh, ticker)
     # Each archive's rows get a partition of their own so replays overwrite them.
