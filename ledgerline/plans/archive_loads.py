@@ -100,7 +100,7 @@ RAW_TYPES = {
 }
 
 
-def _typed(column: str, text: F.Column, kind: str) -> F.Column:
+def _typed(text: F.Column, kind: str) -> F.Column:
     if kind == "date":
         return yyyymmdd_date(text)
     if kind == "double":
@@ -125,7 +125,7 @@ def read_extracted(spark: SparkSession, files: Sequence[str], header: Sequence[s
     typed = [F.col("source_file")]
     for c in wanted:
         kind = RAW_TYPES[table].get(c)
-        typed.append(_typed(c, F.col(f"_text_{c}"), kind).alias(c) if kind else F.col(f"_text_{c}").alias(c))
+        typed.append(_typed(F.col(f"_text_{c}"), kind).alias(c) if kind else F.col(f"_text_{c}").alias(c))
     unparseable = sum((F.col(f"_text_{c}").isNotNull() & F.col(c).isNull()).cast("int")
                       for c in RAW_TYPES[table]) if RAW_TYPES[table] else F.lit(0)
     return out.select(*typed, *[F.col(f"_text_{c}") for c in RAW_TYPES[table]]) \
