@@ -7,24 +7,29 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "ledgerline", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins at runtime (broadcasting only sides that
     measured below the threshold, splitting skewed partitions) and coalesces
-    small shuffle partitions. Sessions on a cluster should keep these settings
-    and raise ``shuffle_partitions`` to match the data.
+    small shuffle partitions. ``master`` and ``shuffle_partitions`` are set
+    only when given, so a session launched on a cluster keeps the master and
+    parallelism it was submitted with. Extra settings are passed as keyword
+    arguments with ``__`` for ``.`` (``spark__driver__memory="8g"``).
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
