@@ -1,6 +1,6 @@
 """SQL spellings (DuckDB dialect) of the parsing rules in ``ledgerline.functions``.
 
-They are used to write the reference SQL of the jobs, so that both sides read
+They are used to write the expected-result SQL of the jobs, so that both sides read
 text the same way.
 """
 

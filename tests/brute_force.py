@@ -1,4 +1,4 @@
-"""Small pure-Python versions of the statement rules, used as brute-force references."""
+"""Small pure-Python versions of the statement rules, used as brute-force expectations."""
 
 from __future__ import annotations
 

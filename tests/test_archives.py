@@ -11,7 +11,7 @@ from ledgerline.session import new_run_dir
 from ledgerline.tables import read_table
 from tests.bags import assert_same_bag
 from tests.conftest import data_dir
-from tests.reference_impl import archive_facts as reference_facts
+from tests.brute_force import archive_facts as brute_force_facts
 
 
 def _zip(members: dict[str, bytes]) -> bytes:
@@ -51,7 +51,7 @@ def test_archive_facts_match_brute_force_on_crafted_archives(spark, crafted):
     rows, archives, ticker = crafted
     facts, problems = archive_facts(archives, ticker)
     facts = facts.select(*STATEMENT_FACT_COLUMNS)
-    expected = reference_facts(rows, TICKERS)
+    expected = brute_force_facts(rows, TICKERS)
     assert_same_bag([tuple(r) for r in facts.collect()], expected, label="crafted archives")
     bad = {r["path"] for r in problems.collect()}
     assert bad == {"landing/a/2021q3_02.zip", "landing/a/2021q2_03.zip"}
@@ -64,7 +64,7 @@ def test_archive_facts_match_brute_force_on_landed_archives(spark, scale):
     base = data_dir(scale)
     table = pq.read_table(f"{base}/archives.parquet").to_pylist()
     tickers = [(r["ticker"], r["cik"]) for r in pq.read_table(f"{base}/ticker.parquet").to_pylist()]
-    expected = reference_facts([(r["path"], r["content"]) for r in table], tickers)
+    expected = brute_force_facts([(r["path"], r["content"]) for r in table], tickers)
     facts, _ = archive_facts(read_table(spark, base, "archives"), read_table(spark, base, "ticker"))
     facts = facts.select(*STATEMENT_FACT_COLUMNS)
     assert_same_bag([tuple(r) for r in facts.collect()], expected, label=scale)

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same bag of rows as DuckDB on the same tables."""
+"""Every job that has expected-result SQL returns the same bag of rows as DuckDB on the same tables."""
 
 import pytest
 

@@ -8,10 +8,10 @@ import pytest
 from ledgerline.plans.landed_loads import parse_statement_exports, ticker_lines
 from tests.bags import assert_same_bag
 from tests.conftest import data_dir
-from tests.reference_impl import finite, whole
+from tests.brute_force import finite, whole
 
 
-def _reference_exports(rows):
+def _python_csv_exports(rows):
     rows = set((r["path"], r["arrived_at"], r["line_no"], r["line"]) for r in rows)
     rows = [r for r in rows if r[0].startswith("exports/") and r[0].endswith(".csv")]
     latest = {}
@@ -50,7 +50,7 @@ def test_exports_match_python_csv(spark, scale):
     rows = pq.read_table(f"{base}/landed_files.parquet").to_pylist()
     lines = spark.read.parquet(f"{base}/landed_files.parquet")
     records, rejects = parse_statement_exports(lines)
-    assert_same_bag([tuple(r) for r in records.collect()], _reference_exports(rows), label=scale)
+    assert_same_bag([tuple(r) for r in records.collect()], _python_csv_exports(rows), label=scale)
     assert rejects.count() > 0
 
 
