@@ -49,3 +49,10 @@ def in_quarter(date: Column, quarter: str) -> Column:
     """
     start, end = quarter_bounds(quarter)
     return (date >= F.lit(start)) & (date < F.lit(end))
+
+
+def timestamp_ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A wall-clock timestamp literal, independent of session and machine time zones."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import timestamp_ntz_literal
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -146,7 +148,7 @@ def recency(df: DataFrame, field: str, datepart: str, interval: int, as_of: dt.d
     ``as_of`` is a parameter rather than the clock so a rerun gives the same
     answer. Empty and all-NULL groups pass.
     """
-    threshold = F.timestamp_add(datepart.upper(), F.lit(-interval), F.lit(as_of).cast("timestamp_ntz"))
+    threshold = F.timestamp_add(datepart.upper(), F.lit(-interval), timestamp_ntz_literal(as_of))
     most_recent = F.max(F.col(field))
     if ignore_time_component:
         threshold = F.to_date(threshold)

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import timestamp_ntz_literal
+
 from ledgerline.operators.ranking import global_row_number
 
 
@@ -115,8 +117,8 @@ def date_spine(spark: SparkSession, datepart: str, start_date: dt.date | dt.date
     ends, taken on truncated values, so 31 January to 1 February is one month.
     """
     unit = _UNITS[datepart.lower()]
-    start = F.lit(start_date).cast("timestamp_ntz")
-    end = F.lit(end_date).cast("timestamp_ntz")
+    start = timestamp_ntz_literal(start_date)
+    end = timestamp_ntz_literal(end_date)
     n = spark.range(1).select(F.timestamp_diff(unit, F.date_trunc(unit, start), F.date_trunc(unit, end))
                               .alias("n")).first()["n"]
     if n is None or n <= 0:

@@ -9,6 +9,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import timestamp_ntz_literal
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "append",
                       dynamic_overwrite: bool = False) -> None:
@@ -48,7 +50,7 @@ def write_table(df: DataFrame, name: str, mode: str = "append", created_at: dt.d
     writes identical rows.
     """
     if created_at is not None:
-        df = df.withColumn("created_at", F.lit(created_at).cast("timestamp_ntz"))
+        df = df.withColumn("created_at", timestamp_ntz_literal(created_at))
     w = df.write.mode(mode).format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
