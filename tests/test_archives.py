@@ -92,8 +92,9 @@ def test_raw_load_reports_each_member(spark, crafted):
     assert {r["cik"] for r in sub.collect()} == {777, 888}
 
 
-def test_raw_tables_job_rows_equal_member_lines(spark):
-    base = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_raw_tables_job_rows_equal_member_lines(spark, scale):
+    base = data_dir(scale)
     report = archive_loads.raw_tables(spark, base).collect()
     table = pq.read_table(f"{base}/archives.parquet").to_pylist()
     for r in table:
@@ -102,3 +103,14 @@ def test_raw_tables_job_rows_equal_member_lines(spark):
             lines = [ln for ln in zf.read(member).decode().splitlines()[1:] if ln != ""]
             got = [x for x in report if x["path"] == r["path"] and x["member"] == member]
             assert len(got) == 1 and got[0]["success"] and got[0]["rows"] == len(lines), (member, got)
+
+
+def test_raw_load_rejects_quarters_out_of_range(spark):
+    archive = _zip({"sub.txt": SUB_A, "num.txt": NUM_A, "pre.txt": PRE_A, "tag.txt": b"tag\nAssets\n"})
+    archives = spark.createDataFrame([("x/2008q4_00.zip", archive), ("x/2021q7_00.zip", archive),
+                                      ("x/2021q1_00.zip", archive)], "path string, content binary")
+    run = new_run_dir(spark, "test_raw_range")
+    manifest = {(r["path"], r["member"]): r for r in extract_archives(archives, f"{run}/extracted").collect()}
+    assert not manifest[("x/2008q4_00.zip", "sub.txt")]["ok"]
+    assert not manifest[("x/2021q7_00.zip", "num.txt")]["ok"]
+    assert manifest[("x/2021q1_00.zip", "num.txt")]["ok"] and manifest[("x/2021q1_00.zip", "num.txt")]["batch"] == "2021q1"

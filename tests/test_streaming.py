@@ -126,3 +126,13 @@ def test_quarter_reload_replaces_only_its_quarter(spark, small_dir):
     got = [tuple(r) for r in spark.read.parquet(target).select(*num.columns).collect()]
     expected = [tuple(r) for r in num.filter(num.batch.isin(quarters)).collect()]
     assert_same_bag(got, expected, label="quarter reloads")
+
+
+def test_two_deliveries_in_one_micro_batch_keep_the_first(spark):
+    run = new_run_dir(spark, "test_same_batch")
+    layout = auto_ingest.IngestLayout(f"{run}/out")
+    rows = DELIVERIES[2][1].to_pylist() + DELIVERIES[0][1].to_pylist()
+    batch = spark.createDataFrame(rows, auto_ingest.LANDED_LINE)
+    auto_ingest.ingest_batch(batch, 0, layout)
+    got = [tuple(r) for r in auto_ingest.read_ingested(spark, layout, "num").collect()]
+    assert_same_bag(got, EXPECTED_NUM[:2], label="same batch")
