@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import timestamp_ntz_literal
-
 from ledgerline.operators.ranking import global_row_number
 
 

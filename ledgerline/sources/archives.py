@@ -14,7 +14,6 @@ archives into the Python worker.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources import zip_members
 from ledgerline.sources.zip_members import (
-    BATCH_PATTERN, STATUS_DDL, batch_of_path, member_row_batches, member_status_batches, normalize_header,
+    BATCH_PATTERN, STATUS_DDL, member_row_batches, member_status_batches,
 )
 
 # Ship the executor-side reader by value: workers need not import the package.

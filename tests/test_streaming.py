@@ -136,3 +136,16 @@ def test_two_deliveries_in_one_micro_batch_keep_the_first(spark):
     auto_ingest.ingest_batch(batch, 0, layout)
     got = [tuple(r) for r in auto_ingest.read_ingested(spark, layout, "num").collect()]
     assert_same_bag(got, EXPECTED_NUM[:2], label="same batch")
+
+
+def test_replayed_archive_batch_is_idempotent(spark):
+    good = _zip({"sub.txt": SUB_A, "num.txt": NUM_A, "pre.txt": PRE_A})
+    batch = spark.createDataFrame([("a/2021q4_00.zip", T1, len(good), good)], archive_stream.ARCHIVE_ROW)
+    ticker = spark.createDataFrame(TICKERS, "ticker string, cik string")
+    layout = archive_stream.ArchiveStreamLayout(f"{new_run_dir(spark, 'test_archive_replay')}/out")
+    archive_stream.process_archive_batch(batch, 0, ticker, layout)
+    once = sorted(map(repr, archive_stream.read_stream_facts(spark, layout).collect()))
+    archive_stream.process_archive_batch(batch, 0, ticker, layout)
+    assert sorted(map(repr, archive_stream.read_stream_facts(spark, layout).collect())) == once
+    archive_stream.process_archive_batch(batch, 1, ticker, layout)  # a later batch naming the same path
+    assert sorted(map(repr, archive_stream.read_stream_facts(spark, layout).collect())) == once
