@@ -25,3 +25,12 @@ def global_row_number(df: DataFrame, order_by: list[Column], name: str = "row_nu
             Window.unboundedPreceding, -1)), F.lit(0)))
     out = positioned.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
     return out.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int")).drop("_part", "_pos", "_offset")
+
+
+def first_fraction_of_keys(keys: DataFrame, key: str, denominator: int = 10) -> DataFrame:
+    """The first ``n // denominator`` distinct keys in ascending order (none when
+    fewer than ``denominator``). Only the key count reaches the driver."""
+    distinct = keys.select(key).distinct()
+    n = distinct.count()
+    ranked = global_row_number(distinct, [F.col(key).asc()], "_rank")
+    return ranked.filter(F.col("_rank") <= n // denominator).select(key)
