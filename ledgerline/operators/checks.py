@@ -90,12 +90,24 @@ def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
     return out.select(*list(group_by), "count_a", "count_b", "diff_count")
 
 
-def fewer_rows_than(model: DataFrame, compare: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """Per group: the model's excess over the comparison (1 when equal, else 0)."""
+def fewer_rows_than(model: DataFrame, compare: DataFrame, group_by: Sequence[str] = (),
+                    strict: bool = False) -> DataFrame:
+    """Per group: the model's excess over the comparison (1 when equal, else 0).
+
+    A group missing from either side scores 0 unless ``strict``, which counts
+    a missing side as 0 rows and matches group keys NULL-safely.
+    """
     keys = list(group_by) or ["_one"]
     a = _group_counts(model, group_by, "count_our_model")
     b = _group_counts(compare, group_by, "count_comparison_model")
-    j = a.join(b, keys, "full")
+    if strict:
+        cond = [a[k].eqNullSafe(b[k]) for k in keys]
+        j = a.join(b, cond, "full").select(
+            *[F.coalesce(a[k], b[k]).alias(k) for k in keys],
+            F.coalesce("count_our_model", F.lit(0)).alias("count_our_model"),
+            F.coalesce("count_comparison_model", F.lit(0)).alias("count_comparison_model"))
+    else:
+        j = a.join(b, keys, "full")
     diff = F.col("count_our_model") - F.col("count_comparison_model")
     delta = (F.when(diff > 0, diff).when(diff == 0, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
     return j.select(*list(group_by), "count_our_model", "count_comparison_model",

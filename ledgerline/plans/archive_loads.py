@@ -132,10 +132,14 @@ def read_extracted(spark: SparkSession, files: Sequence[str], header: Sequence[s
         .withColumn("_unparseable", unparseable)
 
 
-def load_raw_tables(spark: SparkSession, manifest: DataFrame, tables_root: str) -> DataFrame:
+def load_raw_tables(spark: SparkSession, manifest: DataFrame, tables_root: str,
+                    strict: bool = False) -> DataFrame:
     """Append the loadable extracted members to raw tables ``sub``, ``num``, ``pre``,
     ``tag`` (partitioned by ``batch``); return rows loaded per source file and
     the count of values that did not fit their declared type.
+
+    Values that do not fit load as NULL and are counted; with ``strict`` a
+    table with any such value is not loaded and the load fails instead.
     """
     loadable = manifest.filter(F.col("ok")).select("member", "header", "target", "batch").collect()
     groups: dict[tuple[str, str], list[str]] = {}
@@ -152,6 +156,10 @@ def load_raw_tables(spark: SparkSession, manifest: DataFrame, tables_root: str)
             df = df.unionByName(p)
         obs = Observation(f"raw_{table}_{uuid.uuid4().hex[:6]}")
         df = df.observe(obs, F.sum("_unparseable").alias("unparseable"), F.count(F.lit(1)).alias("rows"))
+        if strict:
+            bad = df.filter(F.col("_unparseable") > 0).select("source_file").limit(1).collect()
+            if bad:
+                raise ValueError(f"{table}: values that do not fit their type in {bad[0]['source_file']}")
         df = df.withColumn("batch", F.regexp_extract("source_file", r"/batch=([^/]+)/", 1))
         out_cols = ["source_file", *MEMBER_COLUMNS[f"{table}.txt"], "batch"]
         write_partitioned(df.select(*out_cols), f"{tables_root}/{table}", ["batch"])

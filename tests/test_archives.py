@@ -114,3 +114,12 @@ def test_raw_load_rejects_quarters_out_of_range(spark):
     assert not manifest[("x/2008q4_00.zip", "sub.txt")]["ok"]
     assert not manifest[("x/2021q7_00.zip", "num.txt")]["ok"]
     assert manifest[("x/2021q1_00.zip", "num.txt")]["ok"] and manifest[("x/2021q1_00.zip", "num.txt")]["batch"] == "2021q1"
+
+
+def test_strict_raw_load_fails_on_values_that_do_not_fit(spark, crafted):
+    rows, archives, _ = crafted
+    run = new_run_dir(spark, "test_raw_strict")
+    manifest = extract_archives(archives, f"{run}/extracted")
+    manifest.write.parquet(f"{run}/manifest")
+    with pytest.raises(ValueError):
+        load_raw_tables(spark, spark.read.parquet(f"{run}/manifest"), f"{run}/tables", strict=True)
