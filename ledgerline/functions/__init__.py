@@ -7,7 +7,7 @@ whole-stage code generation and compose with any DataFrame.
 from ledgerline.functions.numbers import finite_number, whole_number, normalize_cik, non_negative_number
 from ledgerline.functions.dates import (
     yyyymmdd_date, filing_date, quarter_label, quarter_bounds, in_quarter, batch_of_date,
-    timestamp_ntz_literal,
+    timestamp_ntz_literal, period_text_may_fall_in,
 )
 from ledgerline.functions.keys import surrogate_key, SURROGATE_NULL
 from ledgerline.functions.safe_math import safe_add, safe_subtract, safe_divide
@@ -18,7 +18,7 @@ from ledgerline.functions.text import slugify, name_matches
 __all__ = [
     "finite_number", "whole_number", "normalize_cik", "non_negative_number",
     "yyyymmdd_date", "filing_date", "quarter_label", "quarter_bounds", "in_quarter",
-    "batch_of_date", "timestamp_ntz_literal", "surrogate_key", "SURROGATE_NULL", "safe_add", "safe_subtract",
+    "batch_of_date", "timestamp_ntz_literal", "period_text_may_fall_in", "surrogate_key", "SURROGATE_NULL", "safe_add", "safe_subtract",
     "safe_divide", "width_bucket", "url_host", "url_path", "url_parameter", "slugify",
     "name_matches",
 ]

@@ -56,3 +56,19 @@ def timestamp_ntz_literal(value: dt.datetime | dt.date) -> Column:
     if not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def period_text_may_fall_in(text: Column, quarter: str) -> Column:
+    """A cheap superset test for "this ``yyyyMMdd`` (or bare ``yyyy``) text parses to a
+    date in ``quarter``", written on the raw text so Parquet can skip row groups.
+
+    Eight-digit text sorts like the date it spells; a bare year means 1 January,
+    so it can only fall in a first quarter. Callers still apply the exact date
+    predicate afterwards.
+    """
+    start, end = quarter_bounds(quarter)
+    last = end - dt.timedelta(days=1)
+    cond = text.between(start.strftime("%Y%m%d"), last.strftime("%Y%m%d"))
+    if start.month == 1:
+        cond = cond | (text == F.lit(str(start.year)))
+    return cond

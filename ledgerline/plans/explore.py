@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import finite_number, in_quarter, name_matches, quarter_label, yyyymmdd_date
+from ledgerline.functions import (
+    finite_number, in_quarter, name_matches, period_text_may_fall_in, quarter_label, yyyymmdd_date,
+)
 from ledgerline.plans.documents import DOCUMENT_FACTS_SQL, document_fact_rows
 from ledgerline.plans.sql_text import finite_number_sql, quarter_label_sql, yyyymmdd_sql
-from ledgerline.plans.statements import STATEMENT_FACTS_SQL, _facts
+from ledgerline.plans.statements import STATEMENT_FACTS_SQL, STATEMENTS, statement_facts
 from ledgerline.tables import read_table
 
 DEFAULT_QUARTER = "2021Q3"
@@ -23,7 +25,8 @@ DEFAULT_SEARCH = "ar"
 
 def explore_raw_rows(sub: DataFrame, num: DataFrame, quarter: str, search: str | None) -> DataFrame:
     period = yyyymmdd_date(F.col("period"))
-    filings = (sub.select("adsh", "cik", "name", "form", period.alias("period"))
+    candidates = sub.filter(period_text_may_fall_in(F.col("period"), quarter))
+    filings = (candidates.select("adsh", "cik", "name", "form", period.alias("period"))
                .filter(in_quarter(F.col("period"), quarter) & name_matches(F.col("name"), search)))
     numbers = num.select("adsh", "tag", finite_number(F.col("value")).alias("value"), "uom")
     return filings.join(numbers, "adsh", "inner").select("cik", "name", "form", "period", "tag", "value", "uom")
@@ -44,10 +47,28 @@ def explore_facts_rows(facts: DataFrame, statement: str, quarter: str, search: s
                        quarter_label(F.col("filing_date")).alias("period"))
 
 
+def quarter_statement_facts(sub: DataFrame, num: DataFrame, pre: DataFrame, ticker: DataFrame,
+                            quarter: str, statements: tuple[str, ...] = STATEMENTS) -> DataFrame:
+    """Statement facts restricted early to filings whose period may fall in ``quarter``.
+
+    The text range on ``period`` reaches the Parquet scan; numbers and lines
+    are then cut down to those filings with semi joins (the filing side is
+    small, so these broadcast) before the large ``(adsh, tag)`` join. Facts of
+    other filings could only carry a date outside the quarter, so once the
+    exact date filter runs the result equals filtering the full fact table.
+    """
+    filings = sub.filter(period_text_may_fall_in(F.col("period"), quarter))
+    keys = filings.select("adsh").filter(F.col("adsh").isNotNull())
+    return statement_facts(filings, num.join(keys, "adsh", "left_semi"),
+                           pre.join(keys, "adsh", "left_semi"), ticker, statements)
+
+
 def explore_facts(spark: SparkSession, tables_dir: str, statement: str = "BS",
                   quarter: str = DEFAULT_QUARTER, search: str | None = DEFAULT_SEARCH) -> DataFrame:
     """One statement's facts in ``quarter`` for matching company names."""
-    return explore_facts_rows(_facts(spark, tables_dir), statement, quarter, search)
+    sub, num, pre, ticker = (read_table(spark, tables_dir, t) for t in ("sub", "num", "pre", "ticker"))
+    facts = quarter_statement_facts(sub, num, pre, ticker, quarter, (statement,))
+    return explore_facts_rows(facts, statement, quarter, search)
 
 
 def explore_json_rows(facts: DataFrame, quarter: str, search: str | None) -> DataFrame:
