@@ -78,11 +78,26 @@ def explore_json_rows(facts: DataFrame, quarter: str, search: str | None) -> Dat
                        quarter_label(F.col("filing_date")).alias("period"))
 
 
+def quarter_document_fact_rows(sub: DataFrame, num: DataFrame, quarter: str) -> DataFrame:
+    """Document fact rows of the companies that filed in ``quarter``.
+
+    A company's name comes from its earliest filing, so every filing of those
+    companies is kept; only companies with no filing text in the quarter (a
+    pushable range on ``filed``) are dropped, and numbers are restricted to
+    the kept filings with a semi join before the cleaning and pairing.
+    """
+    active = (sub.filter(period_text_may_fall_in(F.col("filed"), quarter))
+              .select("cik").filter(F.col("cik").isNotNull()).distinct())
+    filings = sub.join(active, "cik", "left_semi")
+    keys = filings.select("adsh").filter(F.col("adsh").isNotNull())
+    return document_fact_rows(filings, num.join(keys, "adsh", "left_semi"))
+
+
 def explore_json(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER,
                  search: str | None = DEFAULT_SEARCH) -> DataFrame:
     """Document facts filed in ``quarter`` for matching company names."""
     sub, num = read_table(spark, tables_dir, "sub"), read_table(spark, tables_dir, "num")
-    return explore_json_rows(document_fact_rows(sub, num), quarter, search)
+    return explore_json_rows(quarter_document_fact_rows(sub, num, quarter), quarter, search)
 
 
 def top_company_totals(rows: DataFrame, k: int = 10) -> DataFrame:

@@ -92,3 +92,18 @@ def test_search_text_empty_matches_null_names(spark, mid_dir):
     every = explore.explore_raw(spark, mid_dir, "2021Q3", "")
     assert every.filter("name IS NULL").count() >= 0
     assert every.count() >= explore.explore_raw(spark, mid_dir, "2021Q3", "ar").count()
+
+
+@pytest.mark.parametrize("quarter", ["2021Q1", "2021Q3", "2014Q2"])
+def test_quarter_restricted_paths_equal_full_paths(spark, mid_dir, quarter):
+    from ledgerline.plans.documents import document_fact_rows
+    from ledgerline.plans.statements import statement_facts
+    from ledgerline.tables import read_table
+
+    sub, num, pre, ticker = (read_table(spark, mid_dir, t) for t in ("sub", "num", "pre", "ticker"))
+    fast = explore.explore_json_rows(explore.quarter_document_fact_rows(sub, num, quarter), quarter, "")
+    full = explore.explore_json_rows(document_fact_rows(sub, num), quarter, "")
+    assert sorted(map(repr, fast.collect())) == sorted(map(repr, full.collect()))
+    fast = explore.explore_facts_rows(explore.quarter_statement_facts(sub, num, pre, ticker, quarter), "BS", quarter, "")
+    full = explore.explore_facts_rows(statement_facts(sub, num, pre, ticker), "BS", quarter, "")
+    assert sorted(map(repr, fast.collect())) == sorted(map(repr, full.collect()))
