@@ -34,6 +34,13 @@ def batch_of_path(path: str, first_year: int = 2009, last_year: int = 2024) -> s
     return f"{year}q{quarter}"
 
 
+def _archives(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """``(path, content)`` of each archive in a batch, converted one at a time."""
+    paths, contents = batch.column("path"), batch.column("content")
+    for i in range(batch.num_rows):
+        yield paths[i].as_py(), contents[i].as_py()
+
+
 def _member_header(zf: zipfile.ZipFile, member: str) -> list[str]:
     with zf.open(member) as fh:
         first = fh.readline()
@@ -52,7 +59,7 @@ def member_status_batches(batches: Iterator[pa.RecordBatch], members: Sequence[s
     """Per archive and member: header, ok flag and the reason it is unusable."""
     for batch in batches:
         out = {k: [] for k in ("path", "member", "ok", "reason", "header")}
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        for path, content in _archives(batch):
             try:
                 zf = zipfile.ZipFile(io.BytesIO(content or b""))
                 names = set(zf.namelist())
@@ -126,7 +133,7 @@ def member_row_batches(batches: Iterator[pa.RecordBatch], member: str,
                        columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Executor side of ``archive_member_rows``: all-text rows of one member."""
     for batch in batches:
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        for path, content in _archives(batch):
             try:
                 yield from _read_member_rows(path, content, member, columns)
             except Exception:
@@ -152,7 +159,7 @@ def extract_batches(batches: Iterator[pa.RecordBatch], out_root: str, members: S
             for k, v in zip(_MANIFEST_ARROW.names, (b, p, m, target, ok, reason, header, size)):
                 rows[k].append(v)
 
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        for path, content in _archives(batch):
             quarter = batch_of_path(path, first_year, last_year)
             if quarter is None:
                 for m in members:
