@@ -12,6 +12,7 @@ from ledgerline.functions.dates import (
 from ledgerline.functions.keys import surrogate_key, SURROGATE_NULL
 from ledgerline.functions.safe_math import safe_add, safe_subtract, safe_divide
 from ledgerline.functions.buckets import width_bucket
+from ledgerline.functions.geo import haversine_distance
 from ledgerline.functions.urls import url_host, url_path, url_parameter
 from ledgerline.functions.text import slugify, name_matches
 
@@ -19,6 +20,6 @@ __all__ = [
     "finite_number", "whole_number", "normalize_cik", "non_negative_number",
     "yyyymmdd_date", "filing_date", "quarter_label", "quarter_bounds", "in_quarter",
     "batch_of_date", "timestamp_ntz_literal", "period_text_may_fall_in", "surrogate_key", "SURROGATE_NULL", "safe_add", "safe_subtract",
-    "safe_divide", "width_bucket", "url_host", "url_path", "url_parameter", "slugify",
+    "safe_divide", "width_bucket", "haversine_distance", "url_host", "url_path", "url_parameter", "slugify",
     "name_matches",
 ]
