@@ -121,6 +121,13 @@ def landed_lines_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
     return reader.parquet(folder)
 
 
+def ingest_status(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """Files and rows taken per trigger and table (replayed triggers counted once)."""
+    progress = spark.read.parquet(layout.progress).groupBy("epoch", "table").agg(
+        F.max("files").alias("files"), F.max("rows").alias("rows"))
+    return progress.orderBy("epoch", "table")
+
+
 def read_ingested(spark: SparkSession, layout: IngestLayout, name: str) -> DataFrame:
     fields = TARGETS[name][1]
     schema = ", ".join(["line_no bigint", *[f"{f} string" for f in fields], "path string"])

@@ -73,8 +73,9 @@ def test_auto_ingest_survives_restart_and_loads_each_path_once(spark):
     subs = [tuple(r) for r in auto_ingest.read_ingested(spark, layout, "sub").collect()]
     assert subs == [("landing/a/2021q4_00_sub.txt", 2, "a-1", " 42 ", "Acme", "10-K", "20211231", "2021", "FY",
                      "20220105")]
-    progress = spark.read.parquet(layout.progress)
-    assert progress.filter("table = 'num'").groupBy().sum("files").first()[0] == 2
+    status = auto_ingest.ingest_status(spark, layout)
+    assert status.filter("table = 'num'").groupBy().sum("files").first()[0] == 2
+    assert status.filter("table = 'num'").groupBy().sum("rows").first()[0] == 3
 
 
 def test_replayed_micro_batch_is_idempotent(spark):
