@@ -91,3 +91,18 @@ def test_company_documents_nest_and_flatten(tables):
     assert sorted(e.statement_data.value for e in docs["20"].filings) == [7.0, 400.0]
     flat = flatten_documents(company_documents(sub, num)).collect()
     assert len(flat) == 4 and {r.fiscal_year for r in flat} == {2021}
+
+
+def test_fact_table_checks_are_stored(spark, small_dir):
+    from ledgerline.plans.documents import (
+        fact_table_check_violations, load_document_warehouse, store_check_report,
+    )
+    from ledgerline.tables import read_table
+
+    wh = load_document_warehouse(spark, small_dir)
+    report = {r.check: (r.failures, r.status) for r in store_check_report(
+        spark, fact_table_check_violations(spark, wh, read_table(spark, small_dir, "sub")), f"{wh.root}/t").collect()}
+    assert report["json_sec_data_adsh_not_null"] == (0, "pass")
+    assert report["json_sec_data_cik_not_null"] == (0, "pass")
+    assert report["json_sec_data_adsh_relationships"] == (0, "pass")
+    assert report["json_sec_data_adsh_unique"][1] == "fail"
