@@ -150,3 +150,19 @@ def test_replayed_archive_batch_is_idempotent(spark):
     assert sorted(map(repr, archive_stream.read_stream_facts(spark, layout).collect())) == once
     archive_stream.process_archive_batch(batch, 1, ticker, layout)  # a later batch naming the same path
     assert sorted(map(repr, archive_stream.read_stream_facts(spark, layout).collect())) == once
+
+
+def test_failed_quarter_load_keeps_previous_content(spark, small_dir):
+    import pytest
+    from pyspark.sql import functions as F
+
+    num = spark.read.parquet(f"{small_dir}/num.parquet")
+    quarter = num.select("batch").orderBy("batch").first()[0]
+    target = f"{new_run_dir(spark, 'test_failed_load')}/num"
+    incremental.load_quarter(num, target, quarter)
+    before = sorted(map(repr, spark.read.parquet(target).collect()))
+    # A source that fails while the new files are being written.
+    broken = num.withColumn("value", F.when(F.col("adsh").isNotNull(), F.raise_error(F.lit("load failed"))))
+    with pytest.raises(Exception):
+        incremental.load_quarter(broken, target, quarter)
+    assert sorted(map(repr, spark.read.parquet(target).collect())) == before
