@@ -83,8 +83,10 @@ def start_archive_stream(archive_stream: DataFrame, ticker: DataFrame, layout: A
 
 
 def landed_archives_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(ARCHIVE_ROW).option("pathGlobFilter", file_glob)
+                           max_files_per_trigger: int | None = None,
+                           max_file_age: str = "3650d") -> DataFrame:
+    # Late archives may carry old modification times; see landed_lines_stream.
+    reader = spark.readStream.schema(ARCHIVE_ROW).option("pathGlobFilter", file_glob).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

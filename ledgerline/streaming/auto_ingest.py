@@ -113,9 +113,16 @@ def start_ingest(lines_stream: DataFrame, layout: IngestLayout, available_now: b
 
 
 def landed_lines_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of landed lines from Parquet files arriving in ``folder`` (oldest first)."""
-    reader = spark.readStream.schema(LANDED_LINE).option("pathGlobFilter", file_glob)
+                        max_files_per_trigger: int | None = None,
+                        max_file_age: str = "3650d") -> DataFrame:
+    """Stream of landed lines from Parquet files arriving in ``folder`` (oldest first).
+
+    Spark's file source skips files whose modification time is more than
+    ``max_file_age`` older than the newest file taken; late deliveries can
+    carry old timestamps, so the default is ten years. The checkpoint's
+    record of seen files grows with the number of files, not their size.
+    """
+    reader = spark.readStream.schema(LANDED_LINE).option("pathGlobFilter", file_glob).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -166,3 +166,16 @@ def test_failed_quarter_load_keeps_previous_content(spark, small_dir):
     with pytest.raises(Exception):
         incremental.load_quarter(broken, target, quarter)
     assert sorted(map(repr, spark.read.parquet(target).collect())) == before
+
+
+def test_late_file_with_an_old_timestamp_is_still_ingested(spark):
+    run = new_run_dir(spark, "test_late_file")
+    landing, layout = f"{run}/landing", auto_ingest.IngestLayout(f"{run}/out")
+    _drop(landing, "new.parquet", DELIVERIES[3][1], 30 * 86400)   # taken first
+    stream = auto_ingest.landed_lines_stream(spark, landing, max_files_per_trigger=1)
+    auto_ingest.start_ingest(stream, layout).awaitTermination()
+    _drop(landing, "late.parquet", DELIVERIES[0][1], 0)           # a month older than the first
+    stream = auto_ingest.landed_lines_stream(spark, landing, max_files_per_trigger=1)
+    auto_ingest.start_ingest(stream, layout).awaitTermination()
+    got = [tuple(r) for r in auto_ingest.read_ingested(spark, layout, "num").collect()]
+    assert_same_bag(got, [EXPECTED_NUM[2], *EXPECTED_NUM[:2]], label="late file")
