@@ -25,4 +25,5 @@ def name_matches(name: Column, search: str | None) -> Column:
     """
     if not search:
         return F.lit(True)
-    return name.ilike(f"%{search}%")
+    # A backslash is ILIKE's escape character; double it so it matches itself.
+    return name.ilike("%" + search.replace("\\", "\\\\") + "%")
