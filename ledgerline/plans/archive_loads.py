@@ -164,8 +164,15 @@ def load_raw_tables(spark: SparkSession, manifest: DataFrame, tables_root: str,
         out_cols = ["source_file", *MEMBER_COLUMNS[f"{table}.txt"], "batch"]
         write_partitioned(df.select(*out_cols), f"{tables_root}/{table}", ["batch"])
         metrics = obs.get
-        stored = spark.read.parquet(f"{tables_root}/{table}").groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("rows"))
+        # Count only what this load wrote: its quarters (partition pruning) and files.
+        written = [(r["batch"], r["target"]) for r in loadable if r["member"] == f"{table}.txt"]
+        quarters = sorted({b for b, _ in written})
+        files = sorted({t for _, t in written})
+        stored = (spark.read.parquet(f"{tables_root}/{table}")
+                  .filter(F.col("batch").isin(quarters))
+                  .withColumn("_file", F.regexp_replace("source_file", "^file:", ""))
+                  .filter(F.col("_file").isin([f.removeprefix("file:") for f in files]))
+                  .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")))
         counts.append(stored.withColumn("table", F.lit(table))
                       .withColumn("unparseable", F.lit(int(metrics.get("unparseable") or 0))))
     if not counts:

@@ -84,13 +84,13 @@ def ingest_batch(batch: DataFrame, epoch: int, layout: IngestLayout) -> None:
             write_partitioned(rows, layout.table(name), ["path"], mode="overwrite", dynamic_overwrite=True)
             files = fresh.withColumn("epoch", F.lit(epoch)).withColumn("table", F.lit(name))
             files.write.mode("append").parquet(layout.ledger)
-            taken = spark.read.parquet(layout.ledger).filter(
-                (F.col("epoch") == epoch) & (F.col("table") == name)).select("path").distinct()
-            n_files = taken.count()
-            n_rows = 0
-            if n_files:
-                try:
-                    n_rows = spark.read.parquet(layout.table(name)).join(taken, "path", "left_semi").count()
+            # The paths taken by this trigger (bounded by the files in one micro-batch).
+            taken = [r["path"] for r in spark.read.parquet(layout.ledger).filter(
+                (F.col("epoch") == epoch) & (F.col("table") == name)).select("path").distinct().collect()]
+            n_files, n_rows = len(taken), 0
+            if taken:
+                try:  # partition pruning on path reads only this trigger's files
+                    n_rows = spark.read.parquet(layout.table(name)).filter(F.col("path").isin(taken)).count()
                 except Exception:  # header-only deliveries wrote no table yet
                     n_rows = 0
             spark.createDataFrame([(epoch, name, n_files, n_rows)],
