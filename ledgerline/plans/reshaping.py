@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.operators import columns, reshape, unions
 from ledgerline.plans.statements import LATEST_NUMBERS_SQL, latest_numbers

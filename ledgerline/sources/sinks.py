@@ -6,7 +6,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import timestamp_ntz_literal
 
