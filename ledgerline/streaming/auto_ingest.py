@@ -70,7 +70,13 @@ def _loaded_paths(spark: SparkSession, layout: IngestLayout, epoch: int) -> Data
 
 
 def ingest_batch(batch: DataFrame, epoch: int, layout: IngestLayout) -> None:
-    """Load one micro-batch of landed lines (idempotent for a given epoch)."""
+    """Load one micro-batch of landed lines (idempotent for a given epoch).
+
+    The deliveries to load are decided once per table: the first delivery of
+    each matching path not loaded by an earlier epoch. That list is bounded by
+    the files in one trigger, so it is collected and reused for the data
+    write, the ledger and the progress row.
+    """
     spark = batch.sparkSession
     lines = batch.select("path", "arrived_at", "line_no", "line").dropDuplicates().persist()
     try:
@@ -78,22 +84,22 @@ def ingest_batch(batch: DataFrame, epoch: int, layout: IngestLayout) -> None:
         for name, (suffix, fields) in TARGETS.items():
             mine = lines.filter(F.col("path").endswith(suffix))
             first = mine.groupBy("path").agg(F.min("arrived_at").alias("arrived_at"))
-            fresh = first.join(done, "path", "left_anti")
-            chosen = mine.join(fresh, ["path", "arrived_at"], "left_semi")
-            rows = parse_deliveries(chosen, fields)
-            write_partitioned(rows, layout.table(name), ["path"], mode="overwrite", dynamic_overwrite=True)
-            files = fresh.withColumn("epoch", F.lit(epoch)).withColumn("table", F.lit(name))
-            files.write.mode("append").parquet(layout.ledger)
-            # The paths taken by this trigger (bounded by the files in one micro-batch).
-            taken = [r["path"] for r in spark.read.parquet(layout.ledger).filter(
-                (F.col("epoch") == epoch) & (F.col("table") == name)).select("path").distinct().collect()]
-            n_files, n_rows = len(taken), 0
-            if taken:
+            fresh = [tuple(r) for r in first.join(done, "path", "left_anti").collect()]
+            n_rows = 0
+            if fresh:
+                deliveries = spark.createDataFrame(fresh, "path string, arrived_at timestamp_ntz")
+                chosen = mine.join(F.broadcast(deliveries), ["path", "arrived_at"], "left_semi")
+                write_partitioned(parse_deliveries(chosen, fields), layout.table(name), ["path"],
+                                  mode="overwrite", dynamic_overwrite=True)
+                paths = [p for p, _ in fresh]
                 try:  # partition pruning on path reads only this trigger's files
-                    n_rows = spark.read.parquet(layout.table(name)).filter(F.col("path").isin(taken)).count()
+                    n_rows = spark.read.parquet(layout.table(name)).filter(F.col("path").isin(paths)).count()
                 except Exception:  # header-only deliveries wrote no table yet
                     n_rows = 0
-            spark.createDataFrame([(epoch, name, n_files, n_rows)],
+                ledger = [(p, a, epoch, name) for p, a in fresh]
+                spark.createDataFrame(ledger, "path string, arrived_at timestamp_ntz, epoch int, table string") \
+                    .write.mode("append").parquet(layout.ledger)
+            spark.createDataFrame([(epoch, name, len(fresh), n_rows)],
                                   "epoch bigint, table string, files bigint, rows bigint") \
                 .write.mode("append").parquet(layout.progress)
     finally:
