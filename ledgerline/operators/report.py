@@ -2,26 +2,68 @@
 
 from __future__ import annotations
 
+import operator
+import re
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_OPS = {"!=": operator.ne, "<>": operator.ne, "=": operator.eq, "==": operator.eq, ">": operator.gt,
+        ">=": operator.ge, "<": operator.lt, "<=": operator.le}
 
-def check_report(checks: Mapping[str, tuple[DataFrame, Column | None]]) -> DataFrame:
-    """``(check, failures, status)`` for each named check.
 
-    Each entry maps a name to ``(violations, fail_calc)``; ``fail_calc`` is an
-    aggregate over the violations (``count(*)`` when None). Every check is
-    evaluated even when another fails; each contributes one aggregated row, so
-    only counts travel, never violating rows.
+@dataclass
+class CheckSpec:
+    """A check's violations plus how to score them.
+
+    ``fail_calc`` aggregates the violations (``count(*)`` when None); ``where``
+    filters them first. ``warn_if`` / ``error_if`` are conditions on the
+    failure count such as ``"!=0"`` or ``">10"``. With ``severity="warn"`` a
+    check never reports ``fail``.
+    """
+
+    violations: DataFrame
+    fail_calc: Column | None = None
+    where: Column | str | None = None
+    warn_if: str = "!=0"
+    error_if: str = "!=0"
+    severity: str = "error"
+
+
+def _condition(failures: Column, rule: str) -> Column:
+    m = re.fullmatch(r"\s*(!=|<>|==|=|>=|<=|>|<)\s*(-?\d+)\s*", rule)
+    if not m:
+        raise ValueError(f"condition must look like '!=0' or '>10', got {rule!r}")
+    return _OPS[m.group(1)](failures, F.lit(int(m.group(2))))
+
+
+def check_report(checks: Mapping[str, CheckSpec | tuple[DataFrame, Column | None]]) -> DataFrame:
+    """``(check, failures, status)`` for each named check; status is pass, warn or fail.
+
+    Each entry is a ``CheckSpec`` or a ``(violations, fail_calc)`` pair. Every
+    check is evaluated even when another fails; each contributes one
+    aggregated row, so only counts travel, never violating rows.
     """
     parts = []
-    for name, (violations, fail_calc) in checks.items():
-        calc = fail_calc if fail_calc is not None else F.count(F.lit(1))
-        parts.append(violations.agg(F.coalesce(calc.cast("bigint"), F.lit(0).cast("bigint")).alias("failures"))
-                     .select(F.lit(name).alias("check"), "failures"))
+    for name, spec in checks.items():
+        if not isinstance(spec, CheckSpec):
+            spec = CheckSpec(*spec)
+        if spec.severity not in ("error", "warn"):
+            raise ValueError("severity must be 'error' or 'warn'")
+        rows = spec.violations
+        if spec.where is not None:
+            rows = rows.filter(F.expr(spec.where) if isinstance(spec.where, str) else spec.where)
+        calc = spec.fail_calc if spec.fail_calc is not None else F.count(F.lit(1))
+        failures = F.col("failures")
+        error = _condition(failures, spec.error_if) if spec.severity == "error" else F.lit(False)
+        status = (F.when(error, F.lit("fail"))
+                  .when(_condition(failures, spec.warn_if), F.lit("warn"))
+                  .otherwise(F.lit("pass")))
+        parts.append(rows.agg(F.coalesce(calc.cast("bigint"), F.lit(0).cast("bigint")).alias("failures"))
+                     .select(F.lit(name).alias("check"), "failures").withColumn("status", status))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    return out
