@@ -136,17 +136,21 @@ CASH_FLOW_MEASURES = {"operating_cash": "NetCashProvidedByUsedInOperatingActivit
 
 
 def wide_statement(facts: DataFrame, stmt: str, key: Column, key_name: str,
-                   measures: dict[str, str], unit: str = "USD") -> DataFrame:
-    """One row per ``(cik, key)`` with the largest value of each measure's tag.
+                   measures: dict[str, str], unit: str = "USD", aggregate: str = "max") -> DataFrame:
+    """One row per ``(cik, key)`` with one aggregate of each measure's tag.
 
-    ``max`` is unaffected by rows repeated by the joins. Amounts are rounded
-    half away from zero to cents as ``decimal(18,2)``. The aggregation combines
-    partially on the map side, so a company with many facts is no hot spot.
+    The default ``max`` is unaffected by rows repeated by the joins (``min``
+    is too; ``sum`` and ``avg`` are not). Amounts are rounded half away from
+    zero to cents as ``decimal(18,2)``. The aggregation combines partially on
+    the map side, so a company with many facts is no hot spot.
     """
+    fns = {"max": F.max, "min": F.min, "sum": F.sum, "avg": F.avg}
+    if aggregate not in fns:
+        raise ValueError(f"aggregate must be one of {sorted(fns)}")
     tags = list(measures.values())
     rows = facts.filter((F.col("stmt") == stmt) & (F.col("unit") == unit) & F.col("cik").isNotNull()
                         & F.col("tag").isin(tags))
-    aggs = [F.max(F.when(F.col("tag") == t, F.col("value"))).alias(m) for m, t in measures.items()]
+    aggs = [fns[aggregate](F.when(F.col("tag") == t, F.col("value"))).alias(m) for m, t in measures.items()]
     wide = rows.groupBy(F.col("cik"), key.alias(key_name)).agg(*aggs)
     return wide.select("cik", key_name, *[F.round(F.col(m), 2).try_cast("decimal(18,2)").alias(m)
                                           for m in measures])

@@ -115,3 +115,15 @@ def test_document_load_can_keep_a_first_fraction(spark, small_dir):
     got = sorted(map(repr, wh.fact_rows(spark).drop("created_at").select(
         "cik", "company_name", "adsh", "filing_date", "fiscal_year", "tag", "value", "unit").collect()))
     assert got == sorted(map(repr, first_fraction(spark, small_dir).collect()))
+
+
+def test_wide_statement_aggregate_choice(tables):
+    from ledgerline.plans.statements import BALANCE_SHEET_MEASURES, wide_statement
+    from pyspark.sql import functions as F
+
+    facts = statement_facts(*tables)
+    summed = {r.cik: r for r in wide_statement(facts, "BS", F.col("filing_date"), "filing_date",
+                                               BALANCE_SHEET_MEASURES, aggregate="sum").collect()}
+    assert float(summed["20"].total_assets) == 800.0  # two tickers repeat the row
+    with pytest.raises(ValueError):
+        wide_statement(facts, "BS", F.col("filing_date"), "filing_date", BALANCE_SHEET_MEASURES, aggregate="median")
