@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 def yyyymmdd_date(text: Column) -> Column:
     """Eight-digit ``yyyyMMdd`` text as a date; anything else is NULL."""
-    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    # Year 0000 has no calendar date outside Spark's proleptic calendar.
+    return F.when(text.rlike(r"^(?!0000)[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def filing_date(text: Column) -> Column:
     """``yyyyMMdd`` as a date, else a bare ``yyyy`` as 1 January, else NULL."""
-    bare_year = F.when(text.rlike(r"^[0-9]{4}$"),
+    bare_year = F.when(text.rlike(r"^(?!0000)[0-9]{4}$"),
                        F.try_to_date(F.concat(text, F.lit("0101")), "yyyyMMdd"))
     return F.coalesce(yyyymmdd_date(text), bare_year)
 

@@ -22,13 +22,13 @@ def whole_number_sql(col: str) -> str:
 
 def yyyymmdd_sql(col: str) -> str:
     """Eight-digit yyyyMMdd text as a date, else NULL."""
-    return (f"(CASE WHEN regexp_full_match({col}, '[0-9]{{8}}') "
+    return (f"(CASE WHEN regexp_full_match({col}, '[0-9]{{8}}') AND NOT starts_with({col}, '0000') "
             f"THEN CAST(try_strptime({col}, '%Y%m%d') AS DATE) END)")
 
 
 def filing_date_sql(col: str) -> str:
     """yyyyMMdd, else a bare year as 1 January, else NULL."""
-    year = (f"(CASE WHEN regexp_full_match({col}, '[0-9]{{4}}') "
+    year = (f"(CASE WHEN regexp_full_match({col}, '[0-9]{{4}}') AND {col} <> '0000' "
             f"THEN CAST(try_strptime({col} || '0101', '%Y%m%d') AS DATE) END)")
     return f"coalesce({yyyymmdd_sql(col)}, {year})"
 
