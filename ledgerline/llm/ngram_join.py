@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import read_documents, stored, text_slices
@@ -30,8 +30,12 @@ from ledgerline.llm.shingles import Shingler, mix
 CLASS_RATIO = 1.6
 #: Fragments in which overlaps are counted.
 COUNT_FRAGMENTS = 8
-#: Bits of the sketch that bounds the difference of two sets from below.
+#: Hash slots of document ids by which texts are selected before a join.
+ID_SLOTS = 1 << 22
+#: Bits of the sketches that bound the difference of two sets from below: a short one for all documents of a bucket
+#: and a finer one for the pairs that pass it.
 SKETCH_BITS = 512
+FINE_SKETCH_BITS = 2048
 
 _U = np.uint64
 
@@ -40,58 +44,58 @@ def _size_class(size: int) -> int:
     return int(np.log(size) / np.log(CLASS_RATIO) + 1e-9)
 
 
-def _most_differing(size_class: int) -> int:
-    """Most shingles in which two linked sets can differ, the larger one being of this class."""
-    largest = int(np.ceil(CLASS_RATIO ** (size_class + 1)))
-    return 2 * largest // 9
-
-
 def fragment_keys(shingles: np.ndarray) -> np.ndarray:
     """One key for each non-empty fragment of a sorted shingle set.
 
-    Linked sets share a key: the set is cut as the sets of its own class and, for a larger partner, as those of
-    the next class if 5/4 of its size reaches it.
+    Linked sets share a key. They are cut as the class of the smaller one says, so a set is cut as its own class
+    and, for a smaller partner, as the class before if 4/5 of its size lies there.
     """
-    if not len(shingles):
+    size = len(shingles)
+    if not size:
         return np.empty(0, np.int64)
-    own = _size_class(len(shingles))
     keys = []
-    for size_class in range(own, _size_class(max(len(shingles) * 5 // 4, len(shingles))) + 1):
-        differing = _most_differing(size_class)
+    for size_class in range(_size_class(-(-size * 4 // 5)), _size_class(size) + 1):
+        # A set and a partner of up to 5/4 of its size differ in at most a quarter of the set's size.
+        differing = int(np.ceil(CLASS_RATIO ** (size_class + 1))) // 4
         # Some to spare, since hashes leave some fragments of a set empty.
-        fragments = differing + 4 + differing // 8 if differing else 1
+        fragments = differing + 3 + differing // 32 if differing else 1
         place = ((shingles >> _U(32)) * _U(fragments)) >> _U(32)
         starts = np.flatnonzero(np.diff(place, prepend=_U(fragments + 1)))
         salt = _U(size_class * 0x100000000)
         keys.append(mix(np.add.reduceat(mix(shingles), starts) + place[starts] + salt))
-        if fragments - len(starts) >= fragments - differing:
+        if fragments - len(starts) >= fragments - min(differing, size // 4):
             # Perhaps the only fragments that agree are empty ones; these sets meet under a key of their own.
             keys.append(mix(np.array([salt + _U(fragments)], _U)))
     return np.concatenate(keys).view(np.int64)
 
 
-def _sketch(shingles: np.ndarray) -> bytes:
+def _sketch(shingles: np.ndarray, size: int) -> bytes:
     """Parity of the number of shingles that fall on each bit."""
-    bits = np.bincount((shingles & _U(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    bits = np.bincount((shingles & _U(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingler = Shingler()
+    seen: set[bytes] = set()
     for batch in batches:
         for start, end in text_slices(batch.column(1)):
             rows = batch.slice(start, end - start)
             sets = shingler(rows.column(1))
-            keys = [fragment_keys(s) for s in sets]
-            sketches = np.frombuffer(b"".join(map(_sketch, sets)), np.int64)
+            set_keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+            # A set that this task has met before needs no keys of its own: its copy leads to the same documents.
+            keys = []
+            for key, shingles in zip(set_keys, sets):
+                keys.append(fragment_keys(shingles if key not in seen else shingles[:0]))
+                seen.add(key)
+            sketches = [np.frombuffer(b"".join(_sketch(s, bits) for s in sets), np.int64) for bits in (SKETCH_BITS, FINE_SKETCH_BITS)]
             lists = lambda values, ends: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
             yield pa.record_batch([
                 rows.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                         pa.binary()),
+                pa.array(set_keys, pa.binary()),
                 lists(np.concatenate(keys), np.cumsum([0, *map(len, keys)])),
-                lists(sketches, np.arange(len(sets) + 1) * (SKETCH_BITS // 64)),
-            ], names=["doc_id", "n_shingles", "set_key", "fragments", "sketch"])
+                *(lists(s, np.arange(len(sets) + 1) * (len(s) // len(sets))) for s in sketches),
+            ], names=["doc_id", "n_shingles", "set_key", "fragments", "sketch", "fine_sketch"])
 
 
 def _counted_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,18 +113,24 @@ def _counted_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             ], names=["doc_id", "fragment", "shingles"])
 
 
-def _may_link(n: Column, other_n: Column, sketch: str, other_sketch: str) -> Column:
+def _may_link(n: Column, other_n: Column, sketch: str, other_sketch: str, bits: int = SKETCH_BITS) -> Column:
     """False only for pairs below the similarity: sizes too far apart, or sketches that differ in more bits
     than linked sets differ in shingles."""
-    differing = F.expr(" + ".join(f"bit_count({sketch}[{i}] ^ {other_sketch}[{i}])" for i in range(SKETCH_BITS // 64)))
+    differing = F.expr(" + ".join(f"bit_count({sketch}[{i}] ^ {other_sketch}[{i}])" for i in range(bits // 64)))
     return (5 * F.least(n, other_n) >= 4 * F.greatest(n, other_n)) & (9 * differing <= n + other_n)
 
 
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the candidate pairs ``a, b, a_size, b_size`` whose similarity is at least 0.8."""
-    pairs = stored(pairs, "ngram-pairs")
+def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the candidate pairs ``a, b`` whose similarity is at least 0.8."""
+    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"{name}_size"),
+                                        F.col("fine_sketch").alias(f"{name}_sketch"))
+    pairs = stored(stored(pairs, "ngram-candidates").join(side("a"), "a").join(side("b"), "b").filter(_may_link(
+        F.col("a_size"), F.col("b_size"), "a_sketch", "b_sketch", FINE_SKETCH_BITS)).select("a", "b", "a_size", "b_size"), "ngram-pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    fragments = stored(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+    # Texts are long, so most others are left out before the join moves any. The table for that has ID_SLOTS rows at most.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    near = texts.withColumn("slot", slot).join(F.broadcast(wanted.select(slot.alias("slot")).distinct()), "slot", "left_semi")
+    fragments = stored(near.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(
         _counted_fragments, "doc_id long, fragment int, shingles array<long>"), "ngram-fragments")
     overlaps = (pairs.join(fragments.withColumnsRenamed({"doc_id": "a", "shingles": "a_shingles"}), "a")
                 .join(fragments.withColumnsRenamed({"doc_id": "b", "shingles": "b_shingles"}), ["b", "fragment"])
@@ -140,33 +150,36 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     features = stored(texts.mapInArrow(_features, "doc_id long, n_shingles long, set_key binary, fragments array<long>, "
-                                                  "sketch array<long>"), "ngram-features")
+                                                  "sketch array<long>, fine_sketch array<long>"), "ngram-features")
     # Documents with equal sets form one class, known by its smallest id; only classes are compared.
     classes = stored(features.filter("set_key is not null and doc_id is not null")
-                     .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "ngram-classes")
-    members = features.join(classes, ["set_key", "doc_id"], "left_semi").dropDuplicates(["set_key", "doc_id"])
-    sketches = members.select("doc_id", "n_shingles", "sketch")
+                     .groupBy("set_key").agg(F.min("doc_id").alias("class_id")), "ngram-classes")
+    class_of = features.select("doc_id", "set_key").join(classes, "set_key").select("doc_id", "class_id")
+    sketches = features.select("doc_id", "n_shingles", "sketch", "fine_sketch").dropDuplicates(["doc_id"])
 
     # Buckets: classes that agree in a whole fragment. Most fragments occur once and end here.
-    placed = members.select("doc_id", F.explode("fragments").alias("key"))
-    shared = placed.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).filter("pivot < last")
-    buckets = stored(placed.join(shared.select("key", "pivot"), "key").select("key", "pivot", "doc_id").distinct(),
+    bucket = Window.partitionBy("key")
+    shared = lambda rows, name: rows.withColumns({"pivot": F.min(name).over(bucket), "last": F.max(name).over(bucket)}).filter("pivot < last")
+    met = stored(shared(features.filter("doc_id is not null").select("doc_id", F.explode("fragments").alias("key")), "doc_id")
+                 .select("key", "doc_id"), "ngram-fragment-keys")
+    # Near copies share many fragments, so many buckets have the same members. One of them is enough; its key is a
+    # hash of the members.
+    together = F.xxhash64(F.bit_xor(F.xxhash64("doc_id")).over(bucket), F.count("doc_id").over(bucket), "pivot", "last")
+    buckets = stored(shared(met.join(class_of, "doc_id").select("key", F.col("class_id").alias("doc_id")).distinct(), "doc_id")
+                     .select(together.alias("key"), "pivot", "doc_id").groupBy("key", "pivot", "doc_id").agg(F.count(F.lit(1)).alias("fragments")),
                      "ngram-buckets")
     seen = stored(sketches.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "ngram-sketches")
-    sides = lambda name: seen.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"{name}_size"),
-                                     F.col("sketch").alias(f"{name}_sketch"))
-    possible = _may_link(F.col("a_size"), F.col("b_size"), "a_sketch", "b_sketch")
-
-    first = (buckets.filter("pivot < doc_id").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
-             .join(sides("a"), "a").join(sides("b"), "b").filter(possible).select("a", "b", "a_size", "b_size"))
-    links = stored(_linked(first, texts), "ngram-links")
+    # Each document is first compared with the one that leads most of its buckets.
+    first = (buckets.filter("pivot < doc_id").groupBy("doc_id", "pivot").agg(F.sum("fragments").alias("fragments"))
+             .groupBy(F.col("doc_id").alias("b")).agg(F.max(F.struct("fragments", "pivot"))["pivot"].alias("a")))
+    links = stored(_linked(first, seen, texts), "ngram-links")
     found = connected_components(links)
 
     # Buckets that still hold several components: compare all pairs of different components. The largest
     # component of a bucket is compared with the others, never with itself.
     labelled = stored(buckets.join(found, buckets["doc_id"] == found["node"], "left")
                       .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-                      .join(seen, "doc_id"), "ngram-labelled")
+                      .join(seen.drop("fine_sketch"), "doc_id"), "ngram-labelled")
     largest = (labelled.groupBy("key", "component").count()
                .groupBy("key").agg(F.max(F.struct("count", "component")).alias("top"), F.count(F.lit(1)).alias("components"))
                .filter("components > 1").select("key", F.col("top.component").alias("largest")))
@@ -177,15 +190,12 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
             .filter((F.col("a_component") != F.col("b_component"))
                     & ((F.col("b_component") == F.col("largest")) | (F.col("a_doc_id") < F.col("b_doc_id")))
                     & _may_link(F.col("a_n_shingles"), F.col("b_n_shingles"), "a_sketch", "b_sketch"))
-            .select(F.least("a_doc_id", "b_doc_id").alias("a"), F.greatest("a_doc_id", "b_doc_id").alias("b"),
-                    F.when(F.col("a_doc_id") < F.col("b_doc_id"), F.col("a_n_shingles")).otherwise(F.col("b_n_shingles")).alias("a_size"),
-                    F.when(F.col("a_doc_id") < F.col("b_doc_id"), F.col("b_n_shingles")).otherwise(F.col("a_n_shingles")).alias("b_size"))
-            .distinct())
-    more = _linked(rest, texts)
+            .select(F.least("a_doc_id", "b_doc_id").alias("a"), F.greatest("a_doc_id", "b_doc_id").alias("b")).distinct())
+    more = _linked(rest, seen, texts)
     components = connected_components(links.unionAll(more))
 
-    labels = classes.join(components, classes["doc_id"] == components["node"], "left").select(
-        "set_key", F.coalesce("component", "doc_id").alias("component_id"))
+    labels = classes.join(components, classes["class_id"] == components["node"], "left").select(
+        "set_key", F.coalesce("component", "class_id").alias("component_id"))
     return features.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
