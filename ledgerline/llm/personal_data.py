@@ -120,7 +120,7 @@ def learn_patterns(texts: DataFrame, text_col: str = "text") -> dict[str, tuple[
 
     # Without a digit or an at sign there is neither a seed nor another identifier.
     relevant = texts.select(F.col(text_col).cast("string").alias("text")).filter(F.col("text").rlike("[0-9@]"))
-    edges = relevant.mapInArrow(graph, "pattern string, value string, seed string").distinct()
+    edges = stored(relevant.mapInArrow(graph, "pattern string, value string, seed string").distinct(), "personal-data-contexts")
     # A pattern belongs to the kind that most of its seeds have; patterns with too few seeds never count.
     seeds = edges.filter("seed is not null").groupBy("pattern", "seed").count()
     kinds = (seeds.groupBy("pattern").agg(F.max(F.struct("count", "seed")).alias("top"))
