@@ -250,9 +250,12 @@ def mutually_exclusive_ranges(df: DataFrame, lower_bound: Column | str, upper_bo
 
 
 def sequential_values(df: DataFrame, column: str, interval: int = 1, group_by: Sequence[str] = (),
-                      bucket_size: int = 1 << 16) -> DataFrame:
+                      bucket_size: int = 1 << 16, unit: str | None = None) -> DataFrame:
     """Rows whose value differs from the previous row's value plus ``interval``.
 
+    For dates and timestamps, ``unit`` (such as ``HOUR``, ``DAY`` or ``MONTH``) is what the
+    interval counts, by the calendar.
+
     Rows are ordered by the value inside each group; first rows pass, and a
     repeated value fails because its predecessor is its twin. Output: the group
     columns, the value and ``previous_<column>``.
@@ -264,7 +267,8 @@ def sequential_values(df: DataFrame, column: str, interval: int = 1, group_by: S
     keys = list(group_by)
     v = F.col(column)
     prev_name = f"previous_{column}"
-    b = df.select(*keys, v).withColumn("_bucket", F.floor(v / F.lit(bucket_size)))
+    bucket = F.year(v) * 12 + F.month(v) if unit else F.floor(v / F.lit(bucket_size))
+    b = df.select(*keys, v).withColumn("_bucket", bucket)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(column)
     b = b.withColumn("_prev_in_bucket", F.lag(v).over(inside))
     tops = b.groupBy(*keys, "_bucket").agg(F.max(v).alias("_bucket_max"))
@@ -274,7 +278,8 @@ def sequential_values(df: DataFrame, column: str, interval: int = 1, group_by: S
     previous = F.when(v.isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_bucket_max")))
     out = joined.withColumn(prev_name, previous)
-    return (out.filter(F.col(prev_name).isNotNull() & (v != F.col(prev_name) + F.lit(interval)))
+    following = F.timestamp_add(unit, F.lit(interval), F.col(prev_name)) if unit else F.col(prev_name) + F.lit(interval)
+    return (out.filter(F.col(prev_name).isNotNull() & (v != following))
             .select(*keys, column, prev_name))
 
 

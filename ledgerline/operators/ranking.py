@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import new_run_dir
+
 
 def global_row_number(df: DataFrame, order_by: list[Column], name: str = "row_number") -> DataFrame:
     """Add ``name`` = 1..n following ``order_by`` (which should be a total order).
 
     A window with no partition key would move every row into one task. Here
-    the rows are range-partitioned by the order (a distributed sort), each
-    row gets its position inside its partition, and a table with one row per
-    partition supplies the offsets; that table's size is bounded by the
-    partition count, so it is broadcast.
+    the rows are sorted across partitions and stored once with their partition
+    number. Positions inside each partition and the partition sizes both come
+    from that copy, so they always fit together.
     """
-    ordered = df.orderBy(*order_by).withColumn("_part", F.spark_partition_id())
-    # Positions inside each range partition, in the same order.
+    path = new_run_dir(df.sparkSession, "row-numbers")
+    df.orderBy(*order_by).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    ordered = df.sparkSession.read.parquet(path)
     inside = Window.partitionBy("_part").orderBy(*order_by)
-    positioned = ordered.withColumn("_pos", F.row_number().over(inside))
-    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    out = positioned.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    return out.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int")).drop("_part", "_pos", "_offset")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy("_part").count().select(
+        "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    return (ordered.withColumn("_pos", F.row_number().over(inside)).join(offsets, "_part")
+            .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int")).select(*df.columns, name))
 
 
 def first_fraction_of_keys(keys: DataFrame, key: str, denominator: int = 10) -> DataFrame:

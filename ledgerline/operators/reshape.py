@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,18 +69,21 @@ def unpivot(df: DataFrame, exclude: Sequence[str] = (), remove: Sequence[str] =
 
 
 def column_values(df: DataFrame, column: str, max_records: int | None = None,
-                  where: Column | str | None = None) -> DataFrame:
+                  where: Column | str | None = None, order_by: Mapping[str, Column] | None = None) -> DataFrame:
     """Distinct values of ``column`` (NULL included) with their row counts.
 
     ``rank`` = 1 for the most frequent value; ties go to the smaller value,
-    NULL last. The grouping partially aggregates before the shuffle; ranks
+    NULL last. ``order_by`` ranks by other aggregates of the rows instead, highest
+    first, and returns them by name: ``{"last_batch": F.max("batch")}``. The grouping partially aggregates before the shuffle; ranks
     come from a distributed sort, so many distinct values never meet in one
     task.
     """
     if where is not None:
         df = df.filter(F.expr(where) if isinstance(where, str) else where)
-    counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    order = [F.col("n").desc(), F.col("value").asc_nulls_last()]
+    grouped = df.groupBy(F.col(column).alias("value"))
+    figures = order_by or {"n": F.count(F.lit(1))}
+    counts = grouped.agg(*(figure.alias(name) for name, figure in figures.items()))
+    order = [*(F.col(name).desc() for name in figures), F.col("value").asc_nulls_last()]
     if max_records is not None:
         # A bounded top-k: Spark keeps at most max_records rows per task.
         top = counts.orderBy(*order).limit(max_records)

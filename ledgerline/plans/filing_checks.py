@@ -275,3 +275,18 @@ SELECT * FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
 UNION ALL
 SELECT * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
 """
+
+
+def days_without_filings_before(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which filings were accepted although none was on the day before."""
+    text = F.substring("accepted", 1, 10)
+    day = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    days = read_table(spark, tables_dir, "sub").select(day.alias("accepted_on")).filter("accepted_on is not null").distinct()
+    return checks.sequential_values(days, "accepted_on", unit="DAY")
+
+
+DAYS_WITHOUT_FILINGS_BEFORE_SQL = """
+WITH d AS (SELECT DISTINCT try_cast(substr(accepted, 1, 10) AS DATE) AS accepted_on FROM sub),
+p AS (SELECT accepted_on, lag(accepted_on) OVER (ORDER BY accepted_on) AS previous_accepted_on FROM d WHERE accepted_on IS NOT NULL)
+SELECT accepted_on, previous_accepted_on FROM p WHERE accepted_on <> previous_accepted_on + 1
+"""

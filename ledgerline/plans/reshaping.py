@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import columns, reshape, unions
 from ledgerline.plans.statements import LATEST_NUMBERS_SQL, latest_numbers
@@ -48,6 +49,18 @@ FROM num GROUP BY uom
 """
 
 
+def elements_by_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Element names of reported numbers, most recently delivered first."""
+    return reshape.column_values(read_table(spark, tables_dir, "num"), "tag", order_by={"last_batch": F.max("batch")})
+
+
+ELEMENTS_BY_LATEST_DELIVERY_SQL = """
+SELECT tag AS value, max(batch) AS last_batch,
+       CAST(row_number() OVER (ORDER BY max(batch) DESC, tag ASC NULLS LAST) AS INTEGER) AS rank
+FROM num GROUP BY tag
+"""
+
+
 def lines_per_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per filing, the number of presentation lines on each main statement."""
     pre = read_table(spark, tables_dir, "pre")

@@ -2,8 +2,7 @@
 
 A ZIP cannot be split, so one archive is read by one task. The executor-side
 code is deliberately small: it opens the archive, normalises the member's
-header and hands the rest of the stream to Arrow's CSV reader, which parses
-it in bounded blocks. Everything after that (typing, joins, writes) is plain
+header and splits the lines into fields in bounded blocks. Everything after that (typing, joins, writes) is plain
 DataFrame work.
 
 Archives arrive as a DataFrame with at least ``path`` and ``content`` (the
@@ -38,12 +37,12 @@ MEMBER_COLUMNS = {
 }
 
 
-def batch_column(path: F.Column, first_year: int = 2009, last_year: int = 2024) -> F.Column:
-    """``yyyyqN`` named in a file name (lower case), NULL when absent or out of range."""
+def batch_column(path: F.Column) -> F.Column:
+    """``yyyyqN`` named in a file name (lower case), NULL when absent."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     year = F.regexp_extract(name, BATCH_PATTERN, 1)
     quarter = F.regexp_extract(name, BATCH_PATTERN, 2)
-    valid = (year != "") & year.cast("int").between(first_year, last_year) & quarter.cast("int").between(1, 4)
+    valid = (year != "") & quarter.cast("int").between(1, 4)
     return F.when(valid, F.concat(year, F.lit("q"), quarter))
 
 
@@ -84,9 +83,5 @@ def usable_archives(archives: DataFrame, members: Sequence[str],
     """
     status = archive_member_status(archives, members, required)
     bad = status.filter(~F.col("ok")).select("path", "member", "reason")
-    # The status table has one small row per archive and member: its size is
-    # bounded by the number of archive files, never by their contents, so it
-    # is broadcast instead of shuffling archive bytes.
-    bad_paths = F.broadcast(bad.select("path").distinct())
-    ok = archives.join(bad_paths, "path", "left_anti")
+    ok = archives.join(bad.select("path").distinct(), "path", "left_anti")
     return ok, bad

@@ -63,10 +63,11 @@ def quoted_field_count(line: Column, sep: str = ",") -> tuple[Column, Column]:
     Quoted fields (a quote right after a separator or the line start, up to
     the closing quote right before a separator or the line end) are emptied
     before counting separators; any quote left over means the line is not
-    well quoted.
+    well quoted. The possessive repeats match a field of any length without
+    recursion.
     """
     s = sep.replace("\\", "\\\\")
-    unquoted = F.regexp_replace(line, f'(^|{s})"(?:[^"]|"")*"(?={s}|$)', "$1")
+    unquoted = F.regexp_replace(line, f'(^|{s})"(?:[^"]++|"")*+"(?={s}|$)', "$1")
     fields = F.size(F.split(unquoted, s, -1))
     well_quoted = F.instr(unquoted, '"') == 0
     return fields, well_quoted

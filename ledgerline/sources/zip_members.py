@@ -95,51 +95,31 @@ STATUS_DDL = "path string, member string, ok boolean, reason string, header stri
 
 
 def _read_member_rows(path: str, content: bytes, member: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    import pyarrow.csv as pacsv
+    """All lines but the header and empty ones, in blocks of bounded size.
 
-    zf = zipfile.ZipFile(io.BytesIO(content))
-    with zf.open(member) as fh:
+    A line with too few fields has NULL for the missing ones, and surplus fields are ignored, so no line is lost.
+    Of columns that repeat a name, the first counts.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as zf, zf.open(member) as fh:
         header = normalize_header(fh.readline().decode("utf-8", errors="replace").rstrip("\r\n").split("\t"))
-        # Unnamed or repeated header fields get placeholder names so they can be skipped.
-        seen: set[str] = set()
-        names = []
-        for i, h in enumerate(header):
-            names.append(h if h and h not in seen else f"_ignored_{i}")
-            seen.add(h)
-        reader = pacsv.open_csv(
-            fh,
-            read_options=pacsv.ReadOptions(column_names=names, block_size=_BLOCK_SIZE, use_threads=False),
-            parse_options=pacsv.ParseOptions(delimiter="\t", quote_char=False, double_quote=False,
-                                             escape_char=False, newlines_in_values=False,
-                                             ignore_empty_lines=True,
-                                             invalid_row_handler=lambda row: "skip"),
-            convert_options=pacsv.ConvertOptions(
-                column_types={n: pa.string() for n in names}, strings_can_be_null=True,
-                null_values=[""], include_columns=list(columns), include_missing_columns=True,
-                check_utf8=False))
-        for block in reader:
-            n = block.num_rows
-            if n == 0:
-                continue
-            arrays = [pa.array([path] * n, pa.string())]
-            for c in columns:
-                col = block.column(c)
-                arrays.append(col if col.type == pa.string() else col.cast(pa.string()))
-            yield pa.RecordBatch.from_arrays(arrays, names=["archive", *columns])
-    zf.close()
+        places = [header.index(c) if c in header else len(header) for c in columns]
+        while lines := fh.readlines(_BLOCK_SIZE):
+            rows = [line.rstrip("\r\n").split("\t") for line in (b.decode("utf-8", errors="replace") for b in lines) if line.rstrip("\r\n")]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([path] * len(rows), pa.string()),
+                 *(pa.array([(row[i] or None) if i < len(row) else None for row in rows], pa.string()) for i in places)],
+                names=["archive", *columns])
 
 
 def member_row_batches(batches: Iterator[pa.RecordBatch], member: str,
                        columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Executor side of ``archive_member_rows``: all-text rows of one member."""
+    """Executor side of ``archive_member_rows``: all-text rows of one member.
+
+    Unusable archives are excluded by their status before this runs, so any error here fails the task.
+    """
     for batch in batches:
         for path, content in _archives(batch):
-            try:
-                yield from _read_member_rows(path, content, member, columns)
-            except Exception:
-                # Unusable archives are excluded by their status before this
-                # runs; a failure here only affects the archive at hand.
-                continue
+            yield from _read_member_rows(path, content, member, columns)
 
 
 _MANIFEST_ARROW = pa.schema([("batch", pa.string()), ("path", pa.string()), ("member", pa.string()),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -22,7 +22,8 @@ from ledgerline.plans.archive_loads import archive_facts
 from ledgerline.schemas import STATEMENT_FACT, STATEMENT_FACT_COLUMNS
 from ledgerline.session import new_run_dir
 from ledgerline.sources.sinks import write_partitioned
-from ledgerline.tables import read_table
+from ledgerline.streaming.auto_ingest import FILES_PER_TRIGGER, NO_AGE_LIMIT
+from ledgerline.tables import read_if_written, read_table
 
 ARCHIVE_ROW = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
@@ -49,19 +50,17 @@ class ArchiveStreamLayout:
 
 
 def archive_source_name(path: F.Column) -> F.Column:
-    """File name of an archive without its extension, used as a partition value."""
-    return F.regexp_extract(path, r"([^/]+?)(\.[^./]*)?$", 1)
+    """Partition value of an archive: a digest of its full path, since file names repeat across folders."""
+    return F.md5(path)
 
 
 def process_archive_batch(batch: DataFrame, epoch: int, ticker: DataFrame, layout: ArchiveStreamLayout) -> None:
     spark = batch.sparkSession
-    try:
-        done = spark.read.parquet(layout.ledger).filter(F.col("epoch") < epoch).select("path").distinct()
-    except Exception:
-        done = spark.createDataFrame([], "path string")
-    # The ledger holds one short row per archive file ever loaded: bounded by
-    # the number of files, not their contents, so it is broadcast.
-    fresh = batch.join(F.broadcast(done), "path", "left_anti")
+    done = read_if_written(spark, layout.ledger, "path string, epoch int").filter(F.col("epoch") < epoch)
+    # Of several deliveries under one path, the first counts.
+    delivery = Window.partitionBy("path").orderBy("modification_time", "length", F.xxhash64("content"))
+    fresh = (batch.join(done.select("path").distinct(), "path", "left_anti")
+             .withColumn("_delivery", F.row_number().over(delivery)).filter("_delivery = 1").drop("_delivery"))
     facts, problems = archive_facts(fresh, ticker)
     # Each archive's rows get a partition of their own so replays overwrite them.
     named = facts.withColumn("archive", archive_source_name(F.col("archive")))
@@ -83,13 +82,9 @@ def start_archive_stream(archive_stream: DataFrame, ticker: DataFrame, layout: A
 
 
 def landed_archives_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                           max_files_per_trigger: int | None = None,
-                           max_file_age: str = "3650d") -> DataFrame:
-    # Late archives may carry old modification times; see landed_lines_stream.
-    reader = spark.readStream.schema(ARCHIVE_ROW).option("pathGlobFilter", file_glob).option("maxFileAge", max_file_age)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+                           max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    reader = spark.readStream.schema(ARCHIVE_ROW).option("pathGlobFilter", file_glob).option("maxFileAge", NO_AGE_LIMIT)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 def read_stream_facts(spark: SparkSession, layout: ArchiveStreamLayout) -> DataFrame:

@@ -22,9 +22,14 @@ from ledgerline.schemas import LANDED_LINE
 from ledgerline.session import new_run_dir
 from ledgerline.sources.sinks import write_partitioned
 from ledgerline.sources.landed import header_positions, tab_fields
+from ledgerline.tables import read_if_written
 
 NUMBER_FIELDS = ["adsh", "tag", "version", "coreg", "ddate", "qtrs", "uom", "value"]
 FILING_FIELDS = ["adsh", "cik", "name", "form", "period", "fy", "fp", "filed"]
+#: Most files that one trigger takes.
+FILES_PER_TRIGGER = 1000
+#: The file source skips files that are this much older than the newest one taken; a thousand years is never.
+NO_AGE_LIMIT = "365000d"
 TARGETS = {"num": ("num.txt", NUMBER_FIELDS), "sub": ("sub.txt", FILING_FIELDS)}
 
 
@@ -63,10 +68,8 @@ def parse_deliveries(lines: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def _loaded_paths(spark: SparkSession, layout: IngestLayout, epoch: int) -> DataFrame:
-    try:
-        return spark.read.parquet(layout.ledger).filter(F.col("epoch") < epoch).select("path").distinct()
-    except Exception:  # nothing loaded yet
-        return spark.createDataFrame([], "path string")
+    ledger = read_if_written(spark, layout.ledger, "path string, epoch int")
+    return ledger.filter(F.col("epoch") < epoch).select("path").distinct()
 
 
 def ingest_batch(batch: DataFrame, epoch: int, layout: IngestLayout) -> None:
@@ -92,10 +95,9 @@ def ingest_batch(batch: DataFrame, epoch: int, layout: IngestLayout) -> None:
                 write_partitioned(parse_deliveries(chosen, fields), layout.table(name), ["path"],
                                   mode="overwrite", dynamic_overwrite=True)
                 paths = [p for p, _ in fresh]
-                try:  # partition pruning on path reads only this trigger's files
-                    n_rows = spark.read.parquet(layout.table(name)).filter(F.col("path").isin(paths)).count()
-                except Exception:  # header-only deliveries wrote no table yet
-                    n_rows = 0
+                # Partition pruning on path reads only this trigger's files; header-only ones leave no table.
+                n_rows = read_if_written(spark, layout.table(name), "line_no bigint, path string").filter(
+                    F.col("path").isin(paths)).count()
                 ledger = [(p, a, epoch, name) for p, a in fresh]
                 spark.createDataFrame(ledger, "path string, arrived_at timestamp_ntz, epoch int, table string") \
                     .write.mode("append").parquet(layout.ledger)
@@ -119,19 +121,15 @@ def start_ingest(lines_stream: DataFrame, layout: IngestLayout, available_now: b
 
 
 def landed_lines_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                        max_files_per_trigger: int | None = None,
-                        max_file_age: str = "3650d") -> DataFrame:
+                        max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream of landed lines from Parquet files arriving in ``folder`` (oldest first).
 
-    Spark's file source skips files whose modification time is more than
-    ``max_file_age`` older than the newest file taken; late deliveries can
-    carry old timestamps, so the default is ten years. The checkpoint's
-    record of seen files grows with the number of files, not their size.
+    A backlog is taken in triggers of at most ``max_files_per_trigger`` files. Files are taken whatever their
+    age, since late deliveries can carry old timestamps. The checkpoint's record of seen files grows with the
+    number of files, not their size.
     """
-    reader = spark.readStream.schema(LANDED_LINE).option("pathGlobFilter", file_glob).option("maxFileAge", max_file_age)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(LANDED_LINE).option("pathGlobFilter", file_glob).option("maxFileAge", NO_AGE_LIMIT)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 def ingest_status(spark: SparkSession, layout: IngestLayout) -> DataFrame:

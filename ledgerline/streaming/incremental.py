@@ -18,9 +18,13 @@ def load_quarter(source: DataFrame, target: str, quarter: str, partition_column:
     Dynamic partition overwrite stages the new files and swaps only the
     partitions written at commit, so other quarters stay untouched, a rerun
     gives the same table, and a load that fails before its commit leaves the
-    quarter's previous content in place.
+    quarter's previous content in place. A quarter without source rows ends up
+    empty in the target, too; a dynamic overwrite would write nothing for it.
     """
     rows = source.filter(F.col(partition_column) == quarter)
+    if rows.isEmpty():
+        rows.drop(partition_column).limit(0).write.mode("overwrite").parquet(f"{target}/{partition_column}={quarter}")
+        return
     write_partitioned(rows, target, [partition_column], mode="overwrite", dynamic_overwrite=True)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 FILING_TABLES = ("sub", "num", "pre", "tag", "ticker", "archives", "landed_files")
@@ -14,3 +15,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows stored at ``path``, or none when nothing has been written there yet. Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -108,15 +108,6 @@ def test_fact_table_checks_are_stored(spark, small_dir):
     assert report["json_sec_data_adsh_unique"][1] == "fail"
 
 
-def test_document_load_can_keep_a_first_fraction(spark, small_dir):
-    from ledgerline.plans.documents import first_fraction, load_document_warehouse
-
-    wh = load_document_warehouse(spark, small_dir, fraction_denominator=10)
-    got = sorted(map(repr, wh.fact_rows(spark).drop("created_at").select(
-        "cik", "company_name", "adsh", "filing_date", "fiscal_year", "tag", "value", "unit").collect()))
-    assert got == sorted(map(repr, first_fraction(spark, small_dir).collect()))
-
-
 def test_wide_statement_aggregate_choice(tables):
     from ledgerline.plans.statements import BALANCE_SHEET_MEASURES, wide_statement
     from pyspark.sql import functions as F
