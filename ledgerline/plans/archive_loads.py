@@ -24,7 +24,7 @@ from ledgerline.sources.archives import (
     ARCHIVE_MEMBERS, MEMBER_COLUMNS, archive_member_rows, batch_column, usable_archives,
 )
 from ledgerline.sources.zip_members import extract_batches
-from ledgerline.tables import read_table
+from ledgerline.tables import read_if_written, read_table
 
 FACT_MEMBERS = ("sub.txt", "num.txt", "pre.txt")
 FACT_MEMBER_COLUMNS = {"sub.txt": ["adsh", "cik", "name", "period", "fy", "fp"],
@@ -112,7 +112,9 @@ def _typed(text: F.Column, kind: str) -> F.Column:
 
 def read_extracted(spark: SparkSession, files: Sequence[str], header: Sequence[str], table: str) -> DataFrame:
     """Extracted TSV files sharing one header layout, typed by header name."""
-    schema = StructType([StructField(h if h else f"_c{i}", StringType(), True) for i, h in enumerate(header)])
+    # Of columns that repeat a name, the first counts.
+    schema = StructType([StructField(h if h and h not in header[:i] else f"_c{i}", StringType(), True)
+                         for i, h in enumerate(header)])
     df = (spark.read.schema(schema).option("header", True).option("sep", "\t").option("quote", "")
           .option("mode", "PERMISSIVE").csv(list(files)))
     cols = [F.col("_metadata.file_path").alias("source_file")]
@@ -132,6 +134,11 @@ def read_extracted(spark: SparkSession, files: Sequence[str], header: Sequence[s
         .withColumn("_unparseable", unparseable)
 
 
+def member_place(file: F.Column) -> F.Column:
+    """Quarter, folder and name of an extracted member: unique, and the same however the file system is addressed."""
+    return F.regexp_extract(file, r"([^/]+/[^/]+/[^/]+)$", 1)
+
+
 def load_raw_tables(spark: SparkSession, manifest: DataFrame, tables_root: str,
                     strict: bool = False) -> DataFrame:
     """Append the loadable extracted members to raw tables ``sub``, ``num``, ``pre``,
@@ -154,6 +161,8 @@ def load_raw_tables(spark: SparkSession, manifest: DataFrame, tables_root: str,
         df = parts[0]
         for p in parts[1:]:
             df = df.unionByName(p)
+        if df.isEmpty():  # header lines only
+            continue
         obs = Observation(f"raw_{table}_{uuid.uuid4().hex[:6]}")
         df = df.observe(obs, F.sum("_unparseable").alias("unparseable"), F.count(F.lit(1)).alias("rows"))
         if strict:
@@ -170,8 +179,7 @@ def load_raw_tables(spark: SparkSession, manifest: DataFrame, tables_root: str,
         files = sorted({t for _, t in written})
         stored = (spark.read.parquet(f"{tables_root}/{table}")
                   .filter(F.col("batch").isin(quarters))
-                  .withColumn("_file", F.regexp_replace("source_file", "^file:", ""))
-                  .filter(F.col("_file").isin([f.removeprefix("file:") for f in files]))
+                  .filter(member_place(F.col("source_file")).isin(["/".join(f.split("/")[-3:]) for f in files]))
                   .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")))
         counts.append(stored.withColumn("table", F.lit(table))
                       .withColumn("unparseable", F.lit(int(metrics.get("unparseable") or 0))))
@@ -187,11 +195,8 @@ def raw_table_row_counts(spark: SparkSession, tables_root: str) -> DataFrame:
     """Row count of each raw table after a load."""
     parts = []
     for table in ("sub", "num", "pre", "tag"):
-        try:
-            parts.append(spark.read.parquet(f"{tables_root}/{table}")
-                         .agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(table)))
-        except Exception:
-            parts.append(spark.createDataFrame([(0, table)], "rows bigint, table string"))
+        parts.append(read_if_written(spark, f"{tables_root}/{table}", "source_file string")
+                     .agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(table)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -212,8 +217,8 @@ def raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded.write.mode("overwrite").parquet(f"{run}/load_counts")
     raw_table_row_counts(spark, f"{run}/tables").write.mode("overwrite").parquet(f"{run}/table_counts")
     per_file = spark.read.parquet(f"{run}/load_counts").select(
-        F.regexp_replace("source_file", "^file:", "").alias("_file"), "rows")
-    report = manifest.withColumn("_file", F.regexp_replace("target", "^file:", "")).join(
+        member_place(F.col("source_file")).alias("_file"), "rows")
+    report = manifest.withColumn("_file", member_place(F.col("target"))).join(
         per_file, "_file", "left")
     name_batch = F.lower(F.regexp_extract(F.regexp_extract("path", r"([^/]*)$", 1), r"(\d{4}[qQ]\d)", 1))
     return report.select(

@@ -153,7 +153,9 @@ def extract_batches(batches: Iterator[pa.RecordBatch], out_root: str, members: S
                     add(quarter, path, m, None, False, f"archive cannot be opened: {type(exc).__name__}", None, 0)
                 continue
             stem = path.rsplit("/", 1)[-1].rsplit(".", 1)[0]
-            folder = f"{root}/batch={quarter}/{stem}-{uuid.uuid4().hex[:8]}"
+            # A name that needs no escaping in any kind of path, and that no other archive has.
+            place = f"batch={quarter}/{re.sub(r'[^A-Za-z0-9._-]', '_', stem)}-{uuid.uuid4().hex}"
+            folder = f"{root}/{place}"
             filesystem.create_dir(folder, recursive=True)
             for m in members:
                 if m not in names:
@@ -176,7 +178,7 @@ def extract_batches(batches: Iterator[pa.RecordBatch], out_root: str, members: S
                     add(quarter, path, m, None, False, f"member damaged: {type(exc).__name__}", None, 0)
                     continue
                 missing = [c for c in required.get(m, ()) if c not in header]
-                add(quarter, path, m, target, not missing,
+                add(quarter, path, m, f"{out_root}/{place}/{m}", not missing,
                     f"header lacks {','.join(missing)}" if missing else None, "\t".join(header), size)
             zf.close()
         yield pa.RecordBatch.from_pydict(rows, schema=_MANIFEST_ARROW)

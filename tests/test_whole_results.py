@@ -7,6 +7,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ranking import global_row_number
+from ledgerline.plans.archive_loads import loaded_raw_table_counts, raw_tables
 from ledgerline.plans.documents import company_document_parts, company_documents, document_variants, flatten_documents
 from ledgerline.plans.filing_checks import DAYS_WITHOUT_FILINGS_BEFORE_SQL, days_without_filings_before
 from ledgerline.plans.reshaping import ELEMENTS_BY_LATEST_DELIVERY_SQL, elements_by_latest_delivery
@@ -19,11 +20,12 @@ from tests.bags import assert_same_bag
 ARCHIVE = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
 
-def archive(value, extra=""):
+def archive(value, extra="", **replaced):
     members = {
         "sub.txt": "adsh\tcik\tname\tform\tperiod\tfy\tfp\tfiled\na1\t7\tCo\t10-K\t20201231\t2020\tFY\t20210201\n",
         "num.txt": f"adsh\ttag\tversion\tcoreg\tddate\tqtrs\tuom\tvalue\na1\tAssets\tv\t\t20201231\t0\tUSD\t{value}\n{extra}",
         "pre.txt": "adsh\treport\tline\tstmt\ttag\tversion\tplabel\na1\t1\t1\tBS\tAssets\tv\tAssets\n"}
+    members |= {f"{name}.txt": text for name, text in replaced.items()}
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as file:
         for name, text in members.items():
@@ -89,3 +91,15 @@ def test_a_very_large_company_is_stored_in_parts(spark):
 def test_ordered_values_and_days(spark, mid_dir, duck):
     for job, sql in ((elements_by_latest_delivery, ELEMENTS_BY_LATEST_DELIVERY_SQL), (days_without_filings_before, DAYS_WITHOUT_FILINGS_BEFORE_SQL)):
         assert_same_bag([tuple(r) for r in job(spark, mid_dir).collect()], duck.sql(sql).fetchall())
+
+
+def test_raw_load_of_odd_members(spark, tmp_path):
+    rows = [("p/2021q4 (1).zip", None, 1, archive(5, num="adsh\ttag\tvalue\ttag\na1\tAssets\t5\tsecond\n", pre="adsh\ttag\tstmt\n")),
+            ("p/2021q3.zip", None, 1, archive(6, pre="adsh\ttag\tstmt\n"))]
+    spark.createDataFrame(rows, ARCHIVE).write.parquet(str(tmp_path / "archives.parquet"))
+    report = {(r["path"], r["member"]): (r["success"], r["rows"]) for r in raw_tables(spark, str(tmp_path)).collect()}
+    for path, *_ in rows:
+        assert report[path, "sub.txt"] == report[path, "num.txt"] == (True, 1) and report[path, "pre.txt"] == (True, 0)
+        assert report[path, "tag.txt"] == (False, 0)
+    counts = {r["table"]: r["rows"] for r in loaded_raw_table_counts(spark, str(tmp_path)).collect()}
+    assert counts == {"sub": 2, "num": 2, "pre": 0, "tag": 0}
