@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from ledgerline.llm.byte_alphabet import byte_characters, piece_pattern
 from ledgerline.llm.common import read_documents, text_slices
 
 #: Distinct pieces that a task keeps encoded; beyond that it starts afresh, so memory stays bounded.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 500_000
 PIECES_PER_CALL = 5_000
 
 
@@ -67,12 +67,14 @@ class ByteBPE:
         self._bytes = {i: bytes(byte_of[c] for c in token) for token, i in self._tokenizer.get_vocab().items()}
         #: piece -> (token ids, character offsets within the piece)
         self._known: dict[str, tuple[tuple[int, ...], tuple[tuple[int, int], ...]]] = {}
+        self._written: dict[str, tuple[int, str, bytes]] = {}
 
     def pieces(self, texts: list[str | None]) -> list[list[str]]:
         """Split each text and make sure that all pieces are known."""
         split = [self._find(t) if t else [] for t in texts]
         if len(self._known) > REMEMBERED_PIECES:
             self._known.clear()
+            self._written.clear()
         new = [p for p in dict.fromkeys(p for pieces in split for p in pieces) if p not in self._known]
         for at in range(0, len(new), PIECES_PER_CALL):
             self._learn(new[at:at + PIECES_PER_CALL])
@@ -105,7 +107,17 @@ class ByteBPE:
     def ids(self, pieces: list[str]) -> list[int]:
         return [i for piece in pieces for i in self._known[piece][0]]
 
-    def decode(self, ids: list[int]) -> bytes:
+    def written(self, pieces: list[str]) -> tuple[int, str, bytes]:
+        """Number of tokens, their decimal ids joined by blanks, and the bytes they decode to."""
+        known = self._written
+        for piece in pieces:
+            if piece not in known:
+                ids = self._known[piece][0]
+                known[piece] = (len(ids), " ".join(map(str, ids)), self.decode(ids))
+        parts = [known[piece] for piece in pieces]
+        return sum(n for n, _, _ in parts), " ".join([ids for _, ids, _ in parts]), b"".join([data for _, _, data in parts])
+
+    def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self._bytes.__getitem__, ids))
 
 
@@ -168,16 +180,15 @@ def round_trip(documents: DataFrame, ranks: dict[bytes, int], id_col: str = "doc
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBPE(tokenizer_json)
-        decimal = {i: str(i) for i in range(max(bpe._bytes, default=-1) + 1)}
         for batch in batches:
             for start, end in text_slices(batch.column(1)):
                 rows = batch.slice(start, end - start)
                 counts, encoded, decoded = [], [], []
                 for pieces in bpe.pieces(rows.column(1).to_pylist()):
-                    ids = bpe.ids(pieces)
-                    counts.append(len(ids))
-                    encoded.append(hashlib.sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
-                    decoded.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
+                    count, ids, data = bpe.written(pieces)
+                    counts.append(count)
+                    encoded.append(hashlib.sha256(ids.encode()).hexdigest())
+                    decoded.append(hashlib.sha256(data).hexdigest())
                 yield pa.record_batch([rows.column(0), pa.array(counts, pa.int64()), pa.array(encoded, pa.string()),
                                        pa.array(decoded, pa.string())],
                                       names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])

@@ -32,6 +32,7 @@ def test_ids_equal_the_rank_library(ranks):
         ids = own.ids(own.pieces([text])[0])
         assert ids == library.encode_ordinary(text), repr(text)
         assert own.decode(ids) == text.encode()
+        assert own.written(own.pieces([text])[0]) == (len(ids), " ".join(map(str, ids)), text.encode())
 
 
 def test_offsets_and_round_trip(spark, ranks):
