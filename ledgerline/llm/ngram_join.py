@@ -33,7 +33,8 @@ COUNT_FRAGMENTS = 8
 #: Hash slots of document ids by which texts are selected before a join.
 ID_SLOTS = 1 << 22
 #: Bits of the sketches that bound the difference of two sets from below: a short one for all documents of a bucket
-#: and a finer one for the pairs that pass it.
+#: and a finer one for the pairs that pass it. The finer one has at least one bit per shingle, so that it tells
+#: long documents apart as well as short ones.
 SKETCH_BITS = 512
 FINE_SKETCH_BITS = 2048
 
@@ -75,6 +76,11 @@ def _sketch(shingles: np.ndarray, size: int) -> bytes:
     return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
+def _fine_bits(shingles: np.ndarray) -> int:
+    """Length of a set's finer sketch, a power of two."""
+    return max(FINE_SKETCH_BITS, 1 << len(shingles).bit_length())
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingler = Shingler()
     seen: set[bytes] = set()
@@ -88,13 +94,13 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for key, shingles in zip(set_keys, sets):
                 keys.append(fragment_keys(shingles if key not in seen else shingles[:0]))
                 seen.add(key)
-            sketches = [np.frombuffer(b"".join(_sketch(s, bits) for s in sets), np.int64) for bits in (SKETCH_BITS, FINE_SKETCH_BITS)]
-            lists = lambda values, ends: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
+            sketches = [[np.frombuffer(_sketch(s, bits(s)), np.int64) for s in sets] for bits in (lambda s: SKETCH_BITS, _fine_bits)]
+            lists = lambda parts: pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()),
+                                                           pa.array(np.concatenate(parts), pa.int64()))
             yield pa.record_batch([
                 rows.column(0), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(set_keys, pa.binary()),
-                lists(np.concatenate(keys), np.cumsum([0, *map(len, keys)])),
-                *(lists(s, np.arange(len(sets) + 1) * (len(s) // len(sets))) for s in sketches),
+                lists(keys), *map(lists, sketches),
             ], names=["doc_id", "n_shingles", "set_key", "fragments", "sketch", "fine_sketch"])
 
 
@@ -113,11 +119,24 @@ def _counted_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             ], names=["doc_id", "fragment", "shingles"])
 
 
-def _may_link(n: Column, other_n: Column, sketch: str, other_sketch: str, bits: int = SKETCH_BITS) -> Column:
+def _may_link(n: Column, other_n: Column, differing_bits: Column) -> Column:
     """False only for pairs below the similarity: sizes too far apart, or sketches that differ in more bits
     than linked sets differ in shingles."""
-    differing = F.expr(" + ".join(f"bit_count({sketch}[{i}] ^ {other_sketch}[{i}])" for i in range(bits // 64)))
-    return (5 * F.least(n, other_n) >= 4 * F.greatest(n, other_n)) & (9 * differing <= n + other_n)
+    return (5 * F.least(n, other_n) >= 4 * F.greatest(n, other_n)) & (9 * differing_bits <= n + other_n)
+
+
+def _differing_bits(sketch: str, other: str) -> Column:
+    """Bits in which two short sketches differ."""
+    return F.expr(" + ".join(f"bit_count({sketch}[{i}] ^ {other}[{i}])" for i in range(SKETCH_BITS // 64)))
+
+
+def _differing_fine_bits(sketch: str, other: str) -> Column:
+    """Bits in which two finer sketches differ. Of sets of similar size, one sketch may be twice as long as the
+    other; its halves, one laid over the other, are the sketch of half the length."""
+    width = F.least(F.size(sketch), F.size(other))
+    word = lambda column, i: F.get(column, i).bitwiseXOR(F.coalesce(F.get(column, i + width), F.lit(0)))
+    return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), lambda total, i: total + F.bit_count(
+        word(sketch, i).bitwiseXOR(word(other, i))))
 
 
 def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -125,7 +144,7 @@ def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFram
     side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"{name}_size"),
                                         F.col("fine_sketch").alias(f"{name}_sketch"))
     pairs = stored(stored(pairs, "ngram-candidates").join(side("a"), "a").join(side("b"), "b").filter(_may_link(
-        F.col("a_size"), F.col("b_size"), "a_sketch", "b_sketch", FINE_SKETCH_BITS)).select("a", "b", "a_size", "b_size"), "ngram-pairs")
+        F.col("a_size"), F.col("b_size"), _differing_fine_bits("a_sketch", "b_sketch"))).select("a", "b", "a_size", "b_size"), "ngram-pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select(F.col("b").alias("doc_id"))).distinct()
     # Texts are long, so most others are left out before the join moves any. The table for that has ID_SLOTS rows at most.
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
@@ -189,7 +208,7 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
     rest = (side("a").filter("a_component != largest").join(side("b").drop("largest"), "key")
             .filter((F.col("a_component") != F.col("b_component"))
                     & ((F.col("b_component") == F.col("largest")) | (F.col("a_doc_id") < F.col("b_doc_id")))
-                    & _may_link(F.col("a_n_shingles"), F.col("b_n_shingles"), "a_sketch", "b_sketch"))
+                    & _may_link(F.col("a_n_shingles"), F.col("b_n_shingles"), _differing_bits("a_sketch", "b_sketch")))
             .select(F.least("a_doc_id", "b_doc_id").alias("a"), F.greatest("a_doc_id", "b_doc_id").alias("b")).distinct())
     more = _linked(rest, seen, texts)
     components = connected_components(links.unionAll(more))

@@ -42,6 +42,8 @@ def test_components_of_edited_copies(spark):
     for base in (sentence(rng, 250), sentence(rng, 25), sentence(rng, 9)):
         texts += [edited(rng, base, rng.randrange(8)) for _ in range(40)]
     texts += [sentence(rng, 4) + " " + line for _ in range(20)] + ["a b c d e", "A b c d e", "a b c d e f", "a b"]
+    long = sentence(rng, 4120)
+    texts += [edited(rng, long, edits) for edits in range(0, 400, 80)] + [" ".join(long.split()[:4080]), sentence(rng, 4120)]
     rng.shuffle(texts)
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_components(documents).collect()}
