@@ -27,8 +27,6 @@ _BREAKS = frozenset(
 
 _MARKUP = re.compile(r"<!--|<[!?/]?([A-Za-z][A-Za-z0-9]*)?+[^<>]*+>")
 _END = {name: re.compile(f"</{name}", re.IGNORECASE) for name in _HIDDEN}
-_BLANKS = re.compile(r"[^\S\n]+")
-_LINE_ENDS = re.compile(r" ?\n[ \n]*")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([A-Za-z0-9._:-]+)", re.IGNORECASE)
 
 
@@ -47,8 +45,8 @@ def page_text(html: str) -> str:
             at = end.start() if end else len(html)
         elif name in _BREAKS:
             parts.append("\n")
-    text = unescape("".join([*parts, html[at:]]))
-    return _LINE_ENDS.sub("\n", _BLANKS.sub(" ", text.replace("\r", "\n"))).strip()
+    text = unescape("".join([*parts, html[at:]])).replace("\r", "\n")
+    return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
 def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
@@ -88,7 +86,7 @@ def _record(kind: str, source: dict, content_type: str, block: bytes) -> dict:
 
 
 def _one_line(value: str) -> str:
-    return re.sub(r"\s*[\r\n]+\s*", " ", value)
+    return re.sub(r"\s*[\r\n]+\s*", " ", value) if "\n" in value or "\r" in value else value
 
 
 def derive(source: dict) -> list[dict]:
