@@ -27,6 +27,18 @@ def _class_of(category: str) -> str:
     return "".join(ranges)
 
 
+# White space as Unicode defines it; the ``re`` module's own \\s also has four control characters.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def chunk_pattern() -> re.Pattern[str]:
+    """A coarse split at white space: each run of other characters with one blank before it, then white space.
+
+    No piece of ``piece_pattern`` lies in two chunks, so the pieces of a text are those of its chunks.
+    """
+    return re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+
 def piece_pattern() -> re.Pattern[str]:
     """The split pattern of byte-level BPE: contractions, then runs of letters, of numbers and of
     other characters, each with one blank before it, then white space.
@@ -34,7 +46,5 @@ def piece_pattern() -> re.Pattern[str]:
     Written for the ``re`` module, which has no ``\\p`` classes but is faster than those that do.
     """
     letters, numbers = _class_of("L"), _class_of("N")
-    # White space as Unicode defines it; the module's own \\s also has four control characters.
-    space = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{space}{letters}{numbers}]+"
-                      f"|[{space}]+(?![^{space}])|[{space}]+")
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{SPACE}{letters}{numbers}]+"
+                      f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from ledgerline.llm.byte_alphabet import byte_characters, piece_pattern
-from ledgerline.llm.common import read_documents, text_slices
+from ledgerline.llm.common import Remembered, read_documents, text_slices
 
 #: Distinct pieces that a task keeps encoded; beyond that it starts afresh, so memory stays bounded.
 REMEMBERED_PIECES = 500_000
@@ -67,15 +67,15 @@ class ByteBPE:
         self._bytes = {i: bytes(byte_of[c] for c in token) for token, i in self._tokenizer.get_vocab().items()}
         #: piece -> (token ids, character offsets within the piece)
         self._known: dict[str, tuple[tuple[int, ...], tuple[tuple[int, int], ...]]] = {}
-        self._written: dict[str, tuple[int, str, bytes]] = {}
+        self._written_ids = Remembered(lambda piece: " ".join(map(str, self._known[piece][0])))
+        self._written_bytes = Remembered(lambda piece: self.decode(self._known[piece][0]))
 
     def pieces(self, texts: list[str | None]) -> list[list[str]]:
         """Split each text and make sure that all pieces are known."""
         split = [self._find(t) if t else [] for t in texts]
         if len(self._known) > REMEMBERED_PIECES:
             self._known.clear()
-            self._written.clear()
-        new = [p for p in dict.fromkeys(p for pieces in split for p in pieces) if p not in self._known]
+        new = list(set().union(*split).difference(self._known))
         for at in range(0, len(new), PIECES_PER_CALL):
             self._learn(new[at:at + PIECES_PER_CALL])
         return split
@@ -109,13 +109,8 @@ class ByteBPE:
 
     def written(self, pieces: list[str]) -> tuple[int, str, bytes]:
         """Number of tokens, their decimal ids joined by blanks, and the bytes they decode to."""
-        known = self._written
-        for piece in pieces:
-            if piece not in known:
-                ids = self._known[piece][0]
-                known[piece] = (len(ids), " ".join(map(str, ids)), self.decode(ids))
-        parts = [known[piece] for piece in pieces]
-        return sum(n for n, _, _ in parts), " ".join([ids for _, ids, _ in parts]), b"".join([data for _, _, data in parts])
+        ids = " ".join(map(self._written_ids.__getitem__, pieces))
+        return ids.count(" ") + 1 if ids else 0, ids, b"".join(map(self._written_bytes.__getitem__, pieces))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self._bytes.__getitem__, ids))

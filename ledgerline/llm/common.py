@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,3 +51,20 @@ def text_slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[in
         size += length
     if start < len(column):
         yield start, len(column)
+
+
+class Remembered(dict):
+    """Results of ``compute`` by text, for texts that come again and again. Memory stays bounded: long texts are
+    computed each time, and a full memory starts afresh."""
+
+    def __init__(self, compute: Callable, entries: int = 500_000, longest: int = 100):
+        super().__init__()
+        self._compute, self._entries, self._longest = compute, entries, longest
+
+    def __missing__(self, text: str):
+        result = self._compute(text)
+        if len(text) <= self._longest:
+            if len(self) >= self._entries:
+                self.clear()
+            self[text] = result
+        return result

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.byte_alphabet import byte_characters, piece_pattern
-from ledgerline.llm.byte_bpe import REMEMBERED_PIECES, vocabulary_path
-from ledgerline.llm.common import read_documents, text_slices
+from ledgerline.llm.byte_alphabet import byte_characters, chunk_pattern, piece_pattern
+from ledgerline.llm.byte_bpe import vocabulary_path
+from ledgerline.llm.common import Remembered, read_documents, text_slices
 
 Merges = dict[tuple[str, str], int]
 
@@ -71,29 +71,26 @@ class TokenCounter:
         self._merges: Merges = {pair: rank for rank, pair in enumerate(pairs)}
         added = sorted((t["content"] for t in rules["added_tokens"]), key=len, reverse=True)
         self._added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
-        self._find = piece_pattern().findall
+        self._chunks = chunk_pattern().findall
+        self._pieces = piece_pattern().findall
         self._characters = byte_characters()
-        self._known: dict[str, int] = {}
+        self._piece_counts = Remembered(self._count_piece)
+        self._chunk_counts = Remembered(self._count_chunk)
 
     def _count_piece(self, piece: str) -> int:
         return count_after_merges([self._characters[b] for b in piece.encode()], self._merges)
 
+    def _count_chunk(self, chunk: str) -> int:
+        return sum(map(self._piece_counts.__getitem__, self._pieces(chunk)))
+
     def __call__(self, text: str | None) -> int:
         if not text:
             return 0
-        known = self._known
         total, at = 0, 0
-        for part in [*self._added.finditer(text), None]:
-            pieces = self._find(text, at, part.start() if part else len(text)) if at or part else self._find(text)
-            for piece in pieces:
-                if piece not in known:
-                    if len(known) >= REMEMBERED_PIECES:
-                        known.clear()
-                    known[piece] = self._count_piece(piece)
-                total += known[piece]
-            if part:
-                total, at = total + 1, part.end()
-        return total
+        for added in self._added.finditer(text):
+            total += 1 + sum(map(self._chunk_counts.__getitem__, self._chunks(text, at, added.start())))
+            at = added.end()
+        return total + sum(map(self._chunk_counts.__getitem__, self._chunks(text, at)))
 
 
 def token_counts(documents: DataFrame, tokenizer_json: str, limit: int = 512, id_col: str = "doc_id",
