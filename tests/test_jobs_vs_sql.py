@@ -3,7 +3,8 @@
 import pytest
 
 from ledgerline.plans import (
-    coverage, derived_columns, documents, explore, filing_checks, landed_loads, reshaping, statements,
+    company_figures, coverage, derived_columns, documents, explore, filing_checks, landed_loads, load_audit, reshaping,
+    statements,
 )
 from ledgerline.streaming import auto_ingest, incremental
 from tests.bags import assert_same_bag
@@ -70,6 +71,12 @@ PAIRS = {
     "ticker_file_scan": (landed_loads.ticker_file_scan, landed_loads.TICKER_FILE_SCAN_SQL),
     "incremental_quarter_load": (incremental.incremental_quarter_load, incremental.INCREMENTAL_QUARTER_LOAD_SQL),
     "auto_ingest": (auto_ingest.auto_ingest, auto_ingest.AUTO_INGEST_NUMBERS_SQL),
+    "annual_fundamentals": (company_figures.annual_fundamentals, company_figures.ANNUAL_FUNDAMENTALS_SQL),
+    "restated_numbers": (company_figures.restated_numbers, company_figures.RESTATED_NUMBERS_SQL),
+    "standalone_quarters": (company_figures.standalone_quarters, company_figures.STANDALONE_QUARTERS_SQL),
+    "presented_statements": (company_figures.presented_statements, company_figures.PRESENTED_STATEMENTS_SQL),
+    "fact_load_audit": (load_audit.fact_load_audit, load_audit.FACT_LOAD_AUDIT_SQL),
+    "statement_facts_per_table": (load_audit.statement_facts_per_table, load_audit.STATEMENT_FACTS_PER_TABLE_SQL),
 }
 
 
