@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgerline.functions import name_matches
 from ledgerline.plans import (
     company_figures, coverage, derived_columns, documents, explore, filing_checks, landed_loads, load_audit, reshaping,
     statements,
@@ -95,10 +96,10 @@ def test_explore_json_matches_flat_sql(spark, duck, mid_dir):
     assert_same_bag(got, duck.sql(explore.EXPLORE_JSON_FLAT_SQL).fetchall(), digits=9, label="explore_json")
 
 
-def test_search_text_empty_matches_null_names(spark, mid_dir):
-    every = explore.explore_raw(spark, mid_dir, "2021Q3", "")
-    assert every.filter("name IS NULL").count() >= 0
-    assert every.count() >= explore.explore_raw(spark, mid_dir, "2021Q3", "ar").count()
+def test_search_text_empty_matches_null_names(spark):
+    names = spark.createDataFrame([(None,), ("Bar Inc",), ("Foo",)], "name string")
+    assert names.filter(name_matches(names["name"], "")).count() == 3
+    assert [r["name"] for r in names.filter(name_matches(names["name"], "AR")).collect()] == ["Bar Inc"]
 
 
 @pytest.mark.parametrize("quarter", ["2021Q1", "2021Q3", "2014Q2"])
