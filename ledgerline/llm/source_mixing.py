@@ -2,7 +2,8 @@
 
 Each source gets a target by its weight. Every document of a source is taken as many whole times as the
 target holds the whole source. What is missing is filled by Pareto sampling: documents are ranked by
-random odds divided by their odds of being included, and taken in that order until the target is reached.
+random odds divided by their odds of being included, and taken in that order. Those that no longer fit are passed
+over, until none fits.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from ledgerline.llm.common import read_documents, stored, word_count
 MOST_REPEATS = 3
 #: Ranks of a source are divided into so many bins; only the one in which the target is reached is sorted.
 RANK_BINS = 4096
-#: After the last document that fits, so many more are picked by size to close the gap.
-CLOSING_PICKS = 3
 #: Documents under this many words carry little context; their odds fall in proportion.
 FULL_ODDS_WORDS = 50
 
@@ -59,6 +58,32 @@ def _rank(seed: int) -> Column:
     return odds / (1 + odds)
 
 
+def _next_stretch(ranked: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The next documents of each source that are taken in a row: ``source, gap, after, until, left``.
+
+    Of the documents ranked behind ``after``, those of at most ``gap`` words are taken up to the rank ``until``; the next
+    one would exceed the gap, of which ``left`` words remain. Sources in which nothing fits have no row.
+    """
+    same_source = F.col("l.source").eqNullSafe(F.col("r.source"))
+    fitting = (ranked.alias("l").join(gaps.alias("r"), same_source).filter("words <= gap and (after is null or rank > after)")
+               .select("l.*", "r.gap", "r.after"))
+    # The bin in which a source's running total passes the gap, and the total and the last rank before that bin.
+    earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = (fitting.groupBy("source", "gap", "after", "bin").agg(F.sum("words").alias("words"), F.max("rank").alias("top"))
+            .withColumns({"before": F.coalesce(F.sum("words").over(earlier), F.lit(0)), "passed": F.max("top").over(earlier)})
+            .filter("before < gap").groupBy("source").agg(F.max(F.struct("bin", "before", "passed", "gap", "after")).alias("cut"))
+            .select("source", "cut.*"))
+    # Within that bin, the last document that still fits.
+    running = Window.partitionBy("source").orderBy("rank")
+    last = (fitting.alias("l").join(bins.alias("r"), same_source & (F.col("l.bin") == F.col("r.bin")))
+            .select("l.source", "l.rank", "l.words", "r.before", "r.gap")
+            .withColumn("taken", F.col("before") + F.sum("words").over(running)).filter("taken <= gap")
+            .groupBy("source").agg(F.max(F.struct("rank", "taken")).alias("last")))
+    return bins.alias("l").join(last.alias("r"), same_source, "left").select(
+        "l.source", "l.gap", "l.after", F.coalesce("r.last.rank", "l.passed").alias("until"),
+        (F.col("l.gap") - F.coalesce("r.last.taken", "l.before")).alias("left"))
+
+
 def mix_sources(documents: DataFrame, seed: int = 7, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
     """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies``.
@@ -67,9 +92,10 @@ def mix_sources(documents: DataFrame, seed: int = 7, id_col: str = "doc_id", tex
     source is, and never to fill up. Rows that share an id and size are taken alike. The result depends only
     on the rows and the seed. Other columns are left out.
     """
-    rows = stored(documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                                   word_count(F.col(text_col)).alias("size")), "source-sizes")
-    targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
+    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    rows = stored(rows.groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("rows"))
+                  .withColumn("words", F.col("size") * F.col("rows")), "source-sizes")
+    targets = stored(source_targets(rows.groupBy("source").agg(F.sum("words").alias("source_size")))
                      .withColumn("whole", F.when(F.col("source_size") > 0, F.least(
                          F.lit(MOST_REPEATS), F.floor(F.col("target") / F.col("source_size")))).otherwise(0))
                      .withColumn("missing", F.when(F.col("whole") < MOST_REPEATS,
@@ -77,50 +103,27 @@ def mix_sources(documents: DataFrame, seed: int = 7, id_col: str = "doc_id", tex
                      "source-targets")
     ranked = (rows.withColumn("rank", F.struct(_rank(seed).alias("p"), "doc_id", "size"))
               .withColumn("bin", F.floor(F.col("rank.p") * RANK_BINS)))
-    same_source = F.col("l.source").eqNullSafe(F.col("r.source"))
 
-    # The bin in which a source's running total passes what is missing, and the total before that bin.
-    earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = (ranked.groupBy("source", "bin").agg(F.sum("size").alias("words"))
-            .withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0))).alias("l")
-            .join(targets.alias("r"), same_source).filter("before <= missing")
-            .groupBy("l.source").agg(F.max(F.struct("bin", "before", "missing")).alias("cut"))
-            .select("source", "cut.*"))
-    # Within that bin, the last document that still fits.
-    running = Window.partitionBy("source").orderBy("rank")
-    last = (ranked.alias("l").join(bins.alias("r"), same_source & (F.col("l.bin") == F.col("r.bin")))
-            .select("l.source", "l.rank", "l.size", "r.before", "r.missing")
-            .withColumn("taken", F.col("before") + F.sum("size").over(running)).filter("taken <= missing")
-            .groupBy("source").agg(F.max(F.struct("rank", "taken")).alias("last")))
-    cuts = stored(bins.alias("l").join(last.alias("r"), same_source, "left").select(
-        "l.source", "l.bin", F.col("r.last.rank").alias("last_rank"),
-        (F.col("missing") - F.coalesce(F.col("r.last.taken"), F.col("before"))).alias("gap")), "source-cuts")
-
-    chosen = (ranked.alias("l").join(cuts.alias("r"), same_source, "left")
-              .select("l.*", "r.gap", F.coalesce((F.col("l.bin") < F.col("r.bin")) | (
-                  (F.col("l.bin") == F.col("r.bin")) & (F.col("l.rank") <= F.col("r.last_rank"))),
-                  F.lit(False)).alias("extra")))
-    # Close each gap with the largest documents that still fit into it, one after the other.
-    picks = None
-    for _ in range(CLOSING_PICKS):
-        open_rows = chosen.filter(~F.col("extra") & (F.col("size") > 0))
-        if picks is not None:
-            used = picks.groupBy("source").agg(F.sum("words").alias("words"))
-            open_rows = (open_rows.alias("l").join(used.alias("r"), same_source, "left")
-                         .select("l.*", (F.col("gap") - F.coalesce("r.words", F.lit(0))).alias("left"))
-                         .drop("gap").withColumnRenamed("left", "gap").alias("l")
-                         .join(picks.alias("r"), same_source & (F.col("l.rank") == F.col("r.rank")), "left_anti"))
-        # Rows that share a rank are taken together, so they must fit together.
-        best = (open_rows.filter("size <= gap").groupBy("source", "rank").agg(F.sum("size").alias("words"), F.max("gap").alias("gap"))
-                .filter("words <= gap").groupBy("source").agg(F.max(F.struct("words", "rank")).alias("best"))
-                .select("source", "best.rank", "best.words"))
-        best = stored(best, "source-picks")
-        picks = best if picks is None else picks.unionAll(best)
-    picked = (chosen.alias("l").join(picks.alias("r"), same_source & F.col("l.rank").eqNullSafe(F.col("r.rank")), "left")
-              .select("l.doc_id", "l.source", "l.size", (F.col("extra") | F.col("r.words").isNotNull()).alias("extra")))
-    return (picked.alias("l").join(targets.alias("r"), same_source)
-            .select("l.doc_id", "l.source", "l.size", "r.source_size", "r.target",
-                    (F.col("r.whole") + F.col("extra").cast("long")).alias("copies")))
+    # Each stretch takes at least one document, and the gap shrinks quickly, so a few stretches are enough.
+    filling = ranked.filter("size > 0").select("source", "rank", "bin", "words")
+    gaps = targets.select("source", F.col("missing").cast("double").alias("gap"),
+                          F.lit(None).cast(ranked.schema["rank"].dataType).alias("after"))
+    stretches = stored(_next_stretch(filling, gaps), "source-stretches")
+    latest = stretches
+    while not latest.isEmpty():
+        latest = stored(_next_stretch(filling, latest.select("source", F.col("left").alias("gap"), F.col("until").alias("after"))),
+                        "source-stretches")
+        stretches = stretches.unionAll(latest)
+    by_source = stretches.groupBy("source").agg(F.collect_list(F.struct("gap", "after", "until")).alias("stretches"))
+
+    same_source = F.col("l.source").eqNullSafe(F.col("r.source"))
+    plan = targets.alias("l").join(by_source.alias("r"), same_source, "left").select("l.*", "r.stretches")
+    extra = F.exists("r.stretches", lambda s: (F.col("l.words") <= s["gap"]) & (F.col("l.rank") <= s["until"])
+                     & (s["after"].isNull() | (F.col("l.rank") > s["after"])))
+    return (ranked.alias("l").join(plan.alias("r"), same_source)
+            .select("l.doc_id", "l.source", "l.size", "r.source_size", "r.target", "l.rows",
+                    (F.col("r.whole") + F.coalesce((F.col("l.size") > 0) & extra, F.lit(False)).cast("long")).alias("copies"))
+            .withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).drop("rows", "row"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

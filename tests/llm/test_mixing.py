@@ -41,3 +41,21 @@ def test_mix_comes_near_its_targets(spark):
         assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 0.01 * own[0]["target"] + 3
     again = {r["doc_id"]: r["copies"] for r in mix_sources(documents.repartition(7)).collect()}
     assert again == {r["doc_id"]: r["copies"] for r in mix}
+
+
+def test_long_documents_do_not_end_the_fill(spark):
+    rng = random.Random(2)
+    sizes = [5] * 300 + [400] * 12 + [1500]
+    rows = [(i, " ".join(["w"] * size), source) for source in "abc" for i, size in enumerate(sizes, 1000 * ord(source))]
+    rows += [(7, "w w w w", "a")] * 3
+    rng.shuffle(rows)
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(3):
+        mix = mix_sources(documents, seed).collect()
+        assert sorted((r["doc_id"], r["size"]) for r in mix) == sorted((i, len(text.split())) for i, text, _ in rows)
+        for source in "abc":
+            own = [r for r in mix if r["source"] == source]
+            left = own[0]["target"] - sum(r["size"] * r["copies"] for r in own)
+            fewest = min(r["copies"] for r in own)
+            # Nothing that was left out would still fit; the three rows with one id count together.
+            assert left >= 0 and all(r["size"] * (3 if r["doc_id"] == 7 else 1) > left for r in own if r["copies"] == fewest)
