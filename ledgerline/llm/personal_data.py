@@ -39,6 +39,8 @@ _NO_DIGITS = re.compile(r"[^0-9]+")
 # A word with a digit or an at sign, from its first character on.
 _IDENTIFIER = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+")
 _MARKS = "\"'`.,;:!?()[]{}<>"
+# Between two groups of one identifier: a blank, or the four capitals of a bank code.
+_JOINT = re.compile(r"\x20(?:[A-Z]{4}\x20)?")
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -92,18 +94,45 @@ def _contexts(text: str, start: int, end: int) -> list[str]:
     return patterns + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
-def _other_identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterator[Span]:
-    """Identifier-like words of at least four characters that no known form touches."""
+def _groups(text: str, known: list[tuple[str, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+    """Identifier-like words that no known form touches, as ``start, end`` without marks and the end with them.
+    Words with digits that only a blank separates are groups of one run."""
     taken = sorted((s, e) for _, s, e in known)
-    at = 0
+    at, run = 0, []
     for match in _IDENTIFIER.finditer(text):
         word = match[0].rstrip(_MARKS)
         start = match.start() + len(word) - len(word.lstrip(_MARKS))
         end = match.start() + len(word)
         while at < len(taken) and taken[at][1] <= start:
             at += 1
-        if end - start >= 4 and not (at < len(taken) and taken[at][0] < end):
-            yield start, end
+        if start >= end or at < len(taken) and taken[at][0] < end:
+            continue
+        digits = not _NO_DIGITS.fullmatch(word)
+        # A comma or full stop ends an identifier; a bracket does not.
+        if run and not (digits and text[run[-1][2] - 1] not in "\"'`.,;:!?" and _JOINT.fullmatch(text, run[-1][2], match.start())):
+            yield run
+            run = []
+        run.append((start, end, match.end()))
+        if not digits:
+            yield run
+            run = []
+    if run:
+        yield run
+
+
+def _other_identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, list[str]]]:
+    """Strings of at least four characters that may be identifiers, with their patterns. From each group of a run,
+    first all that follows in the run, then the group alone with the patterns that only it has."""
+    for run in _groups(text, known):
+        for start, end, word_end in run:
+            seen = []
+            for stop in dict.fromkeys((run[-1][1], end)):
+                # An area code keeps its opening bracket.
+                first = start - (text[start - 1:start] == "(" and ")" in text[start:min(stop, word_end)])
+                if stop - first >= 4:
+                    patterns = [p for p in _contexts(text, first, stop) if p not in seen]
+                    seen += patterns
+                    yield first, stop, patterns
 
 
 def learn_patterns(texts: DataFrame, text_col: str = "text") -> dict[str, tuple[str, float]]:
@@ -114,7 +143,8 @@ def learn_patterns(texts: DataFrame, text_col: str = "text") -> dict[str, tuple[
             for text in batch.column(0).to_pylist():
                 known = known_forms(text)
                 edges += [(p, text[s:e], kind) for kind, s, e in known for p in _contexts(text, s, e)]
-                edges += [(p, text[s:e], None) for s, e in _other_identifiers(text, known) for p in _contexts(text, s, e)]
+                # Long series of numbers are told apart by their beginning.
+                edges += [(p, text[s:min(e, s + 80)], None) for s, e, patterns in _other_identifiers(text, known) for p in patterns]
             yield pa.record_batch([pa.array([e[k] for e in edges], pa.string()) for k in range(3)],
                                   names=["pattern", "value", "seed"])
 
@@ -147,10 +177,12 @@ def find_spans(text: str, patterns: dict[str, tuple[str, float]]) -> list[tuple[
     known = known_forms(text)
     spans = [(*span, False) for span in known]
     if patterns:
-        for start, end in _other_identifiers(text, known):
-            hits = [patterns[p] for p in _contexts(text, start, end) if p in patterns]
+        at = 0
+        for start, end, own in _other_identifiers(text, known):
+            hits = [patterns[p] for p in own if p in patterns] if start >= at else []
             if hits:
                 spans.append((max(hits, key=lambda h: h[1])[0], start, end, True))
+                at = end
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

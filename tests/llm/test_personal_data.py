@@ -49,3 +49,12 @@ def test_contexts_reveal_other_identifiers(spark):
 
 def test_touching_spans_are_replaced_once():
     assert redacted("x 4111 1111 1111 1111@b.com y", {}) == "x [card] y"
+
+
+def test_identifiers_in_groups_are_found_whole():
+    patterns = {"call me _": ("phone", 1.0), "desk 2 _": ("phone", 0.9)}
+    for text, want in {"call me DE89 3704 0044 0532 today": ["DE89 3704 0044 0532"], "call me (555) 010-9923.": ["(555) 010-9923"],
+                       "call me GB29 NWBK 6016 1331 now": ["GB29 NWBK 6016 1331"], "at desk 2 (555) 010-9923": ["(555) 010-9923"],
+                       "call me 555/0199, 2024 was fine": ["555/0199"], "call me 12 a@b.com": [], "call me 5 or 6": []}.items():
+        assert [text[s:e] for _, s, e, learned in find_spans(text, patterns) if learned] == want, text
+    assert len(find_spans("call me" + " 1" * 50_000, patterns)) == 1
