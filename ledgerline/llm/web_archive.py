@@ -25,7 +25,7 @@ _BREAKS = frozenset(
     "address article aside blockquote body br dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html li main nav ol option p pre section table td th title tr ul".split())
 
-_MARKUP = re.compile(r"<!--|<[!?/]?([A-Za-z][A-Za-z0-9]*)?+[^<>]*+>")
+_MARKUP = re.compile(r"<!--|<(?=[A-Za-z/!?])[!?/]?([A-Za-z][A-Za-z0-9]*)?+[^<>]*+>")
 _END = {name: re.compile(f"</{name}", re.IGNORECASE) for name in _HIDDEN}
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([A-Za-z0-9._:-]+)", re.IGNORECASE)
 
@@ -40,6 +40,8 @@ def page_text(html: str) -> str:
         if match[0] == "<!--":
             end = html.find("-->", at)
             at = len(html) if end < 0 else end + 3
+        elif name == "svg" and match[0].endswith("/>"):
+            continue  # a drawing without content; the other hidden elements cannot close themselves
         elif name in _END and match[0][1] != "/":
             end = _END[name].search(html, at)
             at = end.start() if end else len(html)

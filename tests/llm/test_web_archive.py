@@ -32,3 +32,9 @@ def test_broken_markup():
     assert page_text("a < b <i>c</i> <script>x") == "a < b c"
     assert page_text("<" * 200_000 + "a" * 200_000) is not None
     assert split_response(b"plain") == ("", [], b"plain")
+
+
+def test_text_beside_empty_drawings_and_bare_signs():
+    assert page_text('a <svg width="1"/>b<svg><text>hidden</text></svg> c <SVG /> d') == "a b c d"
+    assert page_text("x < 5 and y > 3, <b>z</b> <3 >") == "x < 5 and y > 3, z <3 >"
+    assert page_text("a<script src='x'/>hidden</script>b<!DOCTYPE html><?xml?></ p>c") == "abc"
