@@ -13,10 +13,10 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_documents, stored
+from ledgerline.llm.common import read_documents, stored, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -24,10 +24,9 @@ KINDS = ("email", "ip", "card", "phone")
 LEAST_SEEDS = 3
 LEAST_SCORE = 0.8
 SCORING_ROUNDS = 3
-#: Size limit of the model: the patterns with the most seeds are kept.
-MOST_PATTERNS = 100_000
 
 Span = tuple[int, int]
+_PATTERNS = "map<string, struct<kind: string, score: double>>"
 
 _MAIL_NAME = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)])) + "._%+-"
 _MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -135,8 +134,8 @@ def _other_identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterator
                     yield first, stop, patterns
 
 
-def learn_patterns(texts: DataFrame, text_col: str = "text") -> dict[str, tuple[str, float]]:
-    """Patterns with a high score: pattern -> (kind, score). Copies of a string count once for a pattern."""
+def learn_patterns(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Patterns with a high score: ``pattern, kind, score``, stored. Copies of a string count once for a pattern."""
     def graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             edges = []
@@ -167,13 +166,13 @@ def learn_patterns(texts: DataFrame, text_col: str = "text") -> dict[str, tuple[
             values = edges.join(beliefs, ["value", "kind"], "left").withColumn(
                 "belief", F.coalesce("given", "believed", F.lit(0.0)))
         scores = stored(values.groupBy("pattern").agg(F.avg("belief").alias("score")), "personal-data-scores")
-    best = (scores.filter(F.col("score") >= LEAST_SCORE).join(kinds, "pattern")
-            .orderBy(F.desc("seeds"), "pattern").limit(MOST_PATTERNS))
-    return {r["pattern"]: (r["kind"], r["score"]) for r in best.collect()}
+    return stored(scores.filter(F.col("score") >= LEAST_SCORE).join(kinds, "pattern").select("pattern", "kind", "score"),
+                  "personal-data-patterns")
 
 
 def find_spans(text: str, patterns: dict[str, tuple[str, float]]) -> list[tuple[str, int, int, bool]]:
-    """All spans ``(kind, start, end, learned)`` in code points, end exclusive, by kind and position."""
+    """All spans ``(kind, start, end, learned)`` in code points, end exclusive, by kind and position. ``patterns`` has
+    kind and score of the learned patterns, at least of those that occur in the text."""
     known = known_forms(text)
     spans = [(*span, False) for span in known]
     if patterns:
@@ -186,27 +185,54 @@ def find_spans(text: str, patterns: dict[str, tuple[str, float]]) -> list[tuple[
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
-def personal_spans(text: Column, patterns: dict[str, tuple[str, float]]) -> Column:
-    """Personal data in each whole text as an array of ``kind, start, end, learned``; empty for a NULL text."""
+def _with_own_patterns(documents: DataFrame, patterns: DataFrame, text_col: str) -> DataFrame:
+    """Add ``_patterns``: those of the learned patterns that occur in the text, as a map to kind and score."""
+    if patterns.isEmpty():
+        return documents.withColumn("_patterns", F.lit(None).cast(_PATTERNS))
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in text_slices(batch.column(1)):
+                rows = [(key, p) for key, text in zip(*(c.to_pylist() for c in batch.slice(start, end - start).columns))
+                        for p in {p for *_, own in _other_identifiers(text, known_forms(text)) for p in own}]
+                yield pa.record_batch([pa.array([r[k] for r in rows], pa.string()) for k in range(2)], names=["_text", "pattern"])
+
+    # Copies of a text have the same patterns, so texts are known by their digest.
+    digest = F.sha2(F.col(text_col).cast("string"), 256)
+    found = (documents.select(digest.alias("_text"), F.col(text_col).cast("string").alias("text")).filter(F.col("text").rlike("[0-9@]"))
+             .mapInArrow(contexts, "_text string, pattern string").join(patterns, "pattern").distinct())
+    own = stored(found.groupBy("_text").agg(F.map_from_entries(F.collect_list(
+        F.struct("pattern", F.struct("kind", "score")))).cast(_PATTERNS).alias("_patterns")), "personal-data-matches")
+    return documents.withColumn("_text", digest).join(own, "_text", "left").drop("_text")
+
+
+def _own(patterns: list | None) -> dict[str, tuple[str, float]]:
+    return {pattern: (hit["kind"], hit["score"]) for pattern, hit in patterns or ()}
+
+
+def with_personal_spans(documents: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``spans``: the personal data in each whole text as an array of ``kind, start, end, learned``; empty for a
+    NULL text."""
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, learned: boolean>>")
-    def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         fields = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("learned", pa.bool_())])
-        for batch in batches:
-            yield pa.array([[dict(zip(("kind", "start", "end", "learned"), s)) for s in find_spans(t.as_py() or "", patterns)]
-                            for t in batch], pa.list_(fields))
+        for texts, own in batches:
+            yield pa.array([[dict(zip(("kind", "start", "end", "learned"), s)) for s in find_spans(t.as_py() or "", _own(p.as_py()))]
+                            for t, p in zip(texts, own)], pa.list_(fields))
 
-    return spans(text)
+    return _with_own_patterns(documents, patterns, text_col).withColumn("spans", spans(text_col, "_patterns")).drop("_patterns")
 
 
-def redact(text: Column, patterns: dict[str, tuple[str, float]]) -> Column:
-    """Each text with its personal data replaced by the kind in brackets, such as ``[email]``. Spans that touch
-    are replaced together, under the kind of the first. NULL stays NULL."""
+def redact(documents: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
+    """Replace the personal data in each text by its kind in brackets, such as ``[email]``. Spans that touch are
+    replaced together, under the kind of the first. NULL stays NULL."""
     @F.arrow_udf("string")
-    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([None if t.as_py() is None else redacted(t.as_py(), patterns) for t in batch], pa.string())
+    def clean(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, own in batches:
+            yield pa.array([None if t.as_py() is None else redacted(t.as_py(), _own(p.as_py())) for t, p in zip(texts, own)], pa.string())
 
-    return clean(text)
+    return (_with_own_patterns(documents, patterns, text_col).withColumn(text_col, clean(text_col, "_patterns"))
+            .select(*documents.columns))
 
 
 def redacted(text: str, patterns: dict[str, tuple[str, float]]) -> str:
@@ -222,7 +248,7 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document: counts per kind of the known forms, a digest of their positions, and all
     spans, learned ones included, as ``kind:start:end``."""
     documents = read_documents(spark, tables_dir)
-    spans = documents.select("doc_id", personal_spans(F.col("text"), learn_patterns(documents)).alias("all_spans"))
+    spans = with_personal_spans(documents.select("doc_id", "text"), learn_patterns(documents)).withColumnRenamed("spans", "all_spans")
     listed = lambda column: F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     known = F.filter("all_spans", lambda s: ~s["learned"])
     of_kind = lambda kind: F.filter(known, lambda s: s["kind"] == kind)

@@ -26,7 +26,7 @@ def operators(ranks):
         "counts": lambda d: token_counts.token_counts(d, rules),
         "statistics": decision_list.text_statistics,
         "near_duplicates": ngram_join.near_duplicate_components,
-        "personal_data": lambda d: d.withColumn("spans", personal_data.personal_spans(F.col("text"), personal_data.learn_patterns(d))),
+        "personal_data": lambda d: personal_data.with_personal_spans(d, personal_data.learn_patterns(d)),
         "quality": lambda d: d.withColumn("q", compression_classifier.compression_score(F.col("text"), compression_classifier.fit_compression_model(
             d, d.select("doc_id", (F.col("doc_id") % 2).alias("quality"))))),
     }

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ledgerline.llm.personal_data import find_spans, known_forms, learn_patterns, redact, redacted
+from ledgerline.llm.personal_data import find_spans, known_forms, learn_patterns, redact, redacted, with_personal_spans
 
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -42,8 +42,9 @@ def test_contexts_reveal_other_identifiers(spark):
     unseen = "Now call me 555/0199-23 after lunch, see chapter page 1000-7 of it"
     documents = spark.createDataFrame([(t,) for t in [*texts, unseen, None, ""]], "text string")
     patterns = learn_patterns(documents)
-    assert [(k, unseen[s:e], learned) for k, s, e, learned in find_spans(unseen, patterns)] == [("phone", "555/0199-23", True)]
-    clean = [r[0] for r in documents.select(redact(F.col("text"), patterns)).collect()]
+    spans = with_personal_spans(documents, patterns).filter(F.col("text") == unseen).first()["spans"]
+    assert [(k, unseen[s:e], learned) for k, s, e, learned in spans] == [("phone", "555/0199-23", True)]
+    clean = [r[0] for r in redact(documents, patterns).collect()]
     assert "Now call me [phone] after lunch, see chapter page 1000-7 of it" in clean and clean.count(None) == 1
 
 
@@ -58,3 +59,12 @@ def test_identifiers_in_groups_are_found_whole():
                        "call me 555/0199, 2024 was fine": ["555/0199"], "call me 12 a@b.com": [], "call me 5 or 6": []}.items():
         assert [text[s:e] for _, s, e, learned in find_spans(text, patterns) if learned] == want, text
     assert len(find_spans("call me" + " 1" * 50_000, patterns)) == 1
+
+
+def test_any_number_of_patterns_is_used(spark):
+    count = 100_001
+    patterns = spark.range(count).select(F.concat(F.lit("key "), "id", F.lit(" _")).alias("pattern"), F.lit("phone").alias("kind"),
+                                         F.lit(1.0).alias("score"))
+    documents = spark.createDataFrame([(f"key {i} x-{i}-77 end",) for i in (0, 5, 5, count - 1)] + [("key no x-1-77 end",)], "text string")
+    clean = sorted(r[0] for r in redact(documents, patterns).collect())
+    assert clean == ["key 0 [phone] end", f"key {count - 1} [phone] end", "key 5 [phone] end", "key 5 [phone] end", "key no x-1-77 end"]
