@@ -89,11 +89,13 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch.slice(start, end - start)
             sets = shingler(rows.column(1))
             set_keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            # A set that this task has met before needs no keys of its own: its copy leads to the same documents.
+            # A set that this task has met before needs no keys of its own: its copy leads to the same documents. Rows
+            # without an id lead to none.
             keys = []
-            for key, shingles in zip(set_keys, sets):
-                keys.append(fragment_keys(shingles if key not in seen else shingles[:0]))
-                seen.add(key)
+            for has_id, key, shingles in zip(rows.column(0).is_valid().to_pylist(), set_keys, sets):
+                keys.append(fragment_keys(shingles if has_id and key not in seen else shingles[:0]))
+                if has_id:
+                    seen.add(key)
             sketches = [[np.frombuffer(_sketch(s, bits(s)), np.int64) for s in sets] for bits in (lambda s: SKETCH_BITS, _fine_bits)]
             lists = lambda parts: pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()),
                                                            pa.array(np.concatenate(parts), pa.int64()))

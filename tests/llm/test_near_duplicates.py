@@ -51,9 +51,20 @@ def test_components_of_edited_copies(spark):
 
 
 def test_odd_rows(spark):
-    documents = odd_documents(spark).filter("doc_id is not null")
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_components(documents).collect()}
-    assert got == brute_force({r["doc_id"]: r["text"] for r in documents.collect()}.items())
+    rng = random.Random(5)
+    text = sentence(rng, 80)
+    more = [(None, text), (901, text), (900, text + " end"), (None, sentence(rng, 9))]
+    documents = odd_documents(spark).select("doc_id", "text")
+    documents = spark.createDataFrame(more, documents.schema).unionAll(documents).coalesce(1)
+    rows = [tuple(r) for r in documents.collect()]
+    want = brute_force({i: t for i, t in rows if i is not None}.items())
+    result = near_duplicate_components(documents).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in result if r["doc_id"] is not None} == want
+    # Rows without an id belong to the documents with the same text, and link nothing themselves.
+    same = {t: want[i][1] for i, t in rows if i is not None and t and t.split()}
+    key = lambda c: (c is None, c)
+    assert sorted((r["component_id"] for r in result if r["doc_id"] is None), key=key) == sorted(
+        (same.get(t) for i, t in rows if i is None), key=key)
 
 
 def test_components_of_a_long_chain(spark):
