@@ -27,12 +27,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one row of those that repeat it.
-    Rows without an id stay."""
-    groups = near_duplicate_components(docs)
-    kept = docs.join(groups.filter("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = docs.groupBy("doc_id").count().filter("doc_id is not null and count > 1")
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    Documents that share an id are told apart by their texts. Rows without an id stay."""
+    repeated = stored(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).filter("doc_id is not null and _rows > 1"),
+                      "corpus-repeated-ids")
+    keyed = docs.join(repeated, "doc_id", "left").withColumn(
+        "_key", F.when(F.col("_rows").isNull(), F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", "text")))
+    groups = near_duplicate_components(keyed, "_key").select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    members = stored(keyed.filter("_key is not null").select("_key", "doc_id").distinct().join(groups, "_key"), "corpus-groups")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key"))["_key"].alias("_first"))
+    kept = keyed.join(members.join(first, "component_id").filter("_key != _first").select("_key"), "_key", "left_anti")
+    return kept.filter("_rows is null").unionByName(kept.filter("_rows is not null").dropDuplicates(["_key"])).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
