@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -74,17 +75,16 @@ class _Side:
     """Sizes of a vocabulary's tokens, and which of them begin with a blank, by id."""
 
     def __init__(self, tokens: dict[int, bytes]):
-        self.bytes = tokens
-        self.sizes = np.zeros(max(tokens) + 1, np.int64)
-        self.spaced = np.zeros(len(self.sizes), bool)
-        for i, token in tokens.items():
-            self.sizes[i], self.spaced[i] = len(token), token[:1] == b" "
+        self.bytes = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.size = [len(token) for token in self.bytes]
+        self._sizes = np.array(self.size)
+        self._spaced = np.array([token[:1] == b" " for token in self.bytes])
 
     def ends(self, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """The end of each token in bytes, and those ends that a token with a blank follows."""
         own = np.array(ids)
-        ends = np.cumsum(self.sizes[own])
-        return ends, ends[:-1][self.spaced[own[1:]]]
+        ends = np.cumsum(self._sizes[own])
+        return ends, ends[:-1][self._spaced[own[1:]]]
 
 
 class TokenAligner:
@@ -93,28 +93,31 @@ class TokenAligner:
     def __init__(self, a: ByteLevelTokens, b: PieceTokens):
         self._encode_a, self._encode_b = a.encode, b.encode
         self._a, self._b = _Side(a.bytes), _Side(b.bytes)
-        self.width = len(self._b.sizes)
+        self.width = len(self._b.size)
         self._known: dict[tuple, tuple[str, int, bytes]] = {}
 
     def _aligned(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int, bytes]:
         """Groups of a window as text, their number, and the links. Both sides cover the same bytes."""
-        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        left_a, left_b = len(self._a.bytes[a[0]]), len(self._b.bytes[b[0]])
+        size_a, size_b, width = self._a.size, self._b.size, self.width
+        token_a, token_b = a[0], b[0]
+        end_a, end_b, next_a, next_b = size_a[token_a], size_b[token_b], 1, 1
+        text, group_b, links, groups = str(token_a), str(token_b), [token_a * width + token_b], 1
         while True:
-            links.append(a[i] * self.width + b[j])
-            step = min(left_a, left_b)
-            left_a, left_b = left_a - step, left_b - step
-            if not left_a and not left_b:
-                groups.append(",".join(map(str, a[first_a:i + 1])) + "|" + ",".join(map(str, b[first_b:j + 1])))
-                first_a, first_b = i + 1, j + 1
-            if not left_a:
-                i += 1
-                if i == len(a):
-                    return ";".join(groups), len(groups), np.array(links, np.int64).tobytes()
-                left_a = len(self._a.bytes[a[i]])
-            if not left_b:
-                j += 1
-                left_b = len(self._b.bytes[b[j]])
+            if end_a < end_b:
+                token_a = a[next_a]
+                end_a, next_a = end_a + size_a[token_a], next_a + 1
+                text = f"{text},{token_a}"
+            elif end_b < end_a:
+                token_b = b[next_b]
+                end_b, next_b = end_b + size_b[token_b], next_b + 1
+                group_b = f"{group_b},{token_b}"
+            elif next_a == len(a):
+                return f"{text}|{group_b}", groups, array("q", links).tobytes()
+            else:
+                token_a, token_b = a[next_a], b[next_b]
+                end_a, end_b, next_a, next_b = end_a + size_a[token_a], end_b + size_b[token_b], next_a + 1, next_b + 1
+                text, group_b, groups = f"{text}|{group_b};{token_a}", str(token_b), groups + 1
+            links.append(token_a * width + token_b)
 
     def __call__(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray] | None]:
         """For each text the number of tokens of both sides, the number of groups, the groups as text and all links; None
