@@ -10,19 +10,15 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from ledgerline.llm.byte_alphabet import byte_characters, piece_pattern
+from ledgerline.llm.byte_alphabet import byte_characters
 from ledgerline.llm.common import read_documents, text_slices
 
-#: Distinct pieces that a task keeps encoded; beyond that it starts afresh, so memory stays bounded.
-REMEMBERED_PIECES = 500_000
-PIECES_PER_CALL = 5_000
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
@@ -42,7 +38,7 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, ...]:
 
 
 def tokenizer_of(ranks: dict[bytes, int]) -> Tokenizer:
-    """A tokenizer for single pieces with the vocabulary and merge order of ``ranks``.
+    """A tokenizer with the vocabulary and merge order of ``ranks``.
 
     Tokens that no merge produces are reached only as whole pieces, which the model looks up first.
     """
@@ -52,73 +48,32 @@ def tokenizer_of(ranks: dict[bytes, int]) -> Tokenizer:
               and len(parts := _last_merge(token, ranks)) == 2]
     tokenizer = Tokenizer(models.BPE({spell(t): r for t, r in ranks.items()},
                                      [(spell(a), spell(b)) for a, b in merges], ignore_merges=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
     return tokenizer
 
 
 class ByteBPE:
-    """Encodes texts piece by piece. Each distinct piece is merged once and then remembered."""
+    """Encodes whole texts, and writes ids as decimal text and as the bytes they stand for."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._find = piece_pattern().findall
         byte_of = {c: b for b, c in enumerate(byte_characters())}
-        self._bytes = {i: bytes(byte_of[c] for c in token) for token, i in self._tokenizer.get_vocab().items()}
-        #: piece -> (token ids, character offsets within the piece)
-        self._known: dict[str, tuple[tuple[int, ...], tuple[tuple[int, int], ...]]] = {}
-        self._written: dict[str, tuple[int, str, bytes]] = {}
-
-    def pieces(self, texts: list[str | None]) -> list[list[str]]:
-        """Split each text and make sure that all pieces are known."""
-        split = [self._find(t) if t else [] for t in texts]
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-            self._written.clear()
-        new = [p for p in dict.fromkeys(p for pieces in split for p in pieces) if p not in self._known]
-        for at in range(0, len(new), PIECES_PER_CALL):
-            self._learn(new[at:at + PIECES_PER_CALL])
-        return split
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode distinct pieces in one call, as the words of one text that is split already."""
-        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids, offsets, of = encoding.ids, encoding.offsets, encoding.word_ids
-        start = 0
-        for i in range(1, len(ids) + 1):
-            if i == len(ids) or of[i] != of[start]:
-                self._known[pieces[of[start]]] = (tuple(ids[start:i]), tuple(offsets[start:i]))
-                start = i
-
-    def tokens(self, pieces: list[str]) -> tuple[list[int], list[int], list[int]]:
-        """Ids, and the characters from start to end (exclusive) that hold each token's bytes."""
-        ids: list[int] = []
-        starts: list[int] = []
-        ends: list[int] = []
-        at = 0
-        for piece in pieces:
-            own, offsets = self._known[piece]
-            ids.extend(own)
-            starts.extend(at + s for s, _ in offsets)
-            ends.extend(at + e for _, e in offsets)
-            at += len(piece)
-        return ids, starts, ends
-
-    def ids(self, pieces: list[str]) -> list[int]:
-        return [i for piece in pieces for i in self._known[piece][0]]
-
-    def written(self, pieces: list[str]) -> tuple[int, str, bytes]:
-        """Number of tokens, their decimal ids joined by blanks, and the bytes they decode to."""
-        known = self._written
-        for piece in pieces:
-            if piece not in known:
-                ids = self._known[piece][0]
-                known[piece] = (len(ids), " ".join(map(str, ids)), self.decode(ids))
-        parts = [known[piece] for piece in pieces]
-        return sum(n for n, _, _ in parts), " ".join([ids for _, ids, _ in parts]), b"".join([data for _, _, data in parts])
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self._bytes.__getitem__, ids))
+        vocabulary = {i: bytes(byte_of[c] for c in token) for token, i in self._tokenizer.get_vocab().items()}
+        self._bytes = [vocabulary.get(i, b"") for i in range(max(vocabulary, default=-1) + 1)]
+        self._decimal = list(map(str, range(len(self._bytes))))
+
+    def ids(self, texts: list[str | None]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
+
+    def tokens(self, texts: list[str | None]) -> list[tuple[list[int], list[int], list[int]]]:
+        """For each text its ids, and the characters from start to end (exclusive) that hold each token's bytes."""
+        encodings = self._tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+        return [(e.ids, [start for start, _ in e.offsets], [end for _, end in e.offsets]) for e in encodings]
+
+    def written(self, ids: list[int]) -> tuple[str, bytes]:
+        """The decimal ids joined by blanks, and the bytes that the ids decode to."""
+        return " ".join(map(self._decimal.__getitem__, ids)), b"".join(map(self._bytes.__getitem__, ids))
 
 
 ENCODED_SCHEMA = "doc_id long, token_ids array<int>, starts array<int>, ends array<int>"
@@ -139,7 +94,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_col: str = "d
         for batch in batches:
             for start, end in text_slices(batch.column(1)):
                 rows = batch.slice(start, end - start)
-                encoded = [bpe.tokens(p) for p in bpe.pieces(rows.column(1).to_pylist())]
+                encoded = bpe.tokens(rows.column(1).to_pylist())
                 yield pa.record_batch([rows.column(0), *(pa.array([e[k] for e in encoded], pa.list_(pa.int32()))
                                                          for k in range(3))],
                                       names=["doc_id", "token_ids", "starts", "ends"])
@@ -184,10 +139,10 @@ def round_trip(documents: DataFrame, ranks: dict[bytes, int], id_col: str = "doc
             for start, end in text_slices(batch.column(1)):
                 rows = batch.slice(start, end - start)
                 counts, encoded, decoded = [], [], []
-                for pieces in bpe.pieces(rows.column(1).to_pylist()):
-                    count, ids, data = bpe.written(pieces)
-                    counts.append(count)
-                    encoded.append(hashlib.sha256(ids.encode()).hexdigest())
+                for ids in bpe.ids(rows.column(1).to_pylist()):
+                    text, data = bpe.written(ids)
+                    counts.append(len(ids))
+                    encoded.append(hashlib.sha256(text.encode()).hexdigest())
                     decoded.append(hashlib.sha256(data).hexdigest())
                 yield pa.record_batch([rows.column(0), pa.array(counts, pa.int64()), pa.array(encoded, pa.string()),
                                        pa.array(decoded, pa.string())],

@@ -28,11 +28,10 @@ def random_texts(n):
 def test_ids_equal_the_rank_library(ranks):
     own = ByteBPE(tokenizer_of(ranks).to_str())
     library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    for text in random_texts(3000):
-        ids = own.ids(own.pieces([text])[0])
-        assert ids == library.encode_ordinary(text), repr(text)
-        assert own.decode(ids) == text.encode()
-        assert own.written(own.pieces([text])[0]) == (len(ids), " ".join(map(str, ids)), text.encode())
+    texts = [*random_texts(3000), " " * 9_000 + "a", "\n \n" * 5_000 + " b", "a" * 9_000, "a. " * 5_000, "", None]
+    for text, ids in zip(texts, own.ids(texts)):
+        assert ids == library.encode_ordinary(text or ""), repr(text)[:100]
+        assert own.written(ids) == (" ".join(map(str, ids)), (text or "").encode())
 
 
 def test_offsets_and_round_trip(spark, ranks):
