@@ -25,10 +25,10 @@ PIECE_BYTES = 2048
 DICTIONARY_BYTES = 112 << 10
 LEVEL = 3
 #: Bounds of the training sample: labelled texts of each class for the dictionaries and for the
-#: curve, and the longest text taken into the sample. Scoring has no such bounds.
+#: curve, and the pieces taken from a text; a text with more gives pieces from all over it. Scoring has no such bounds.
 DICTIONARY_TEXTS = 1200
 CALIBRATION_TEXTS = 2000
-MAX_SAMPLE_TEXT_BYTES = 64 << 10
+SAMPLE_PIECES = 8
 
 
 def _pieces(text: str) -> list[bytes]:
@@ -36,6 +36,14 @@ def _pieces(text: str) -> list[bytes]:
     return [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
 
 
+def _sampled(text: Column) -> Column:
+    """The text, or ``SAMPLE_PIECES`` pieces at equal distances from a longer one."""
+    length = F.length(text)
+    spread = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PIECES - 1)), lambda i: F.substring(
+        text, F.floor(i * (length - PIECE_BYTES) / (SAMPLE_PIECES - 1)).cast("int") + 1, F.lit(PIECE_BYTES)))
+    return F.when(length <= SAMPLE_PIECES * PIECE_BYTES, text).otherwise(F.array_join(spread, ""))
+
+
 def _dictionary(texts: list[str]) -> bytes:
     pieces = [p for t in texts for p in _pieces(t)]
     try:
@@ -105,9 +113,8 @@ def fit_compression_model(documents: DataFrame, labels: DataFrame, label: str =
         part = known.filter(F.col("_label") == value).orderBy(order, "_id").limit(per_class)
         chosen = part if chosen is None else chosen.unionAll(part)
     # At most 2 * per_class ids, so this side is always small enough to broadcast.
-    rows = (documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-            .filter((F.octet_length("_text") > 0) & (F.octet_length("_text") <= MAX_SAMPLE_TEXT_BYTES))
-            .join(F.broadcast(chosen), "_id").select("_id", "_text", "_label", order.alias("_order")).collect())
+    rows = (documents.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text")).filter("_text != ''")
+            .join(F.broadcast(chosen), "_id").select("_id", _sampled(F.col("_text")).alias("_text"), "_label", order.alias("_order")).collect())
     rows.sort(key=lambda r: (r["_order"], r["_id"], r["_text"]))
     texts = {v: [r["_text"] for r in rows if r["_label"] == v] for v in (0, 1)}
     if not texts[0] or not texts[1]:

@@ -14,19 +14,20 @@ from math import log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import WORD_PATTERN, held_out, read_documents, stored
+from ledgerline.llm.common import WORD_PATTERN, free_names, held_out, read_documents, stored
 from ledgerline.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
 
-#: What rules may test, each a ratio or a count over the statistics of ``text_statistics``.
+#: What rules may test, each a ratio or a count over the statistics of ``text_statistics``. A ratio is NULL for a text
+#: without words, which counts as 0.
 FEATURES = {
-    "symbols_per_word": "n_symbols / n_words",
-    "capitals_per_character": "n_capitals / word_chars",
-    "marks_per_word": "n_marks / n_words",
-    "characters_per_word": "word_chars / n_words",
-    "repeated_share": "n_repeat_words / n_words",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "capitals_per_character": "try_divide(n_capitals, word_chars)",
+    "marks_per_word": "try_divide(n_marks, n_words)",
+    "characters_per_word": "try_divide(word_chars, n_words)",
+    "repeated_share": "try_divide(n_repeat_words, n_words)",
     "duplicate_lines": "cast(n_dup_lines as double)",
 }
 
@@ -49,36 +50,36 @@ def text_statistics(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     without = lambda characters: F.length(F.translate(text, characters, ""))
-    lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD_PATTERN))
+    words, lines, windows, ordered, at = free_names(documents, "_words", "_lines", "_windows", "_ordered", "_at")
     counted = documents.withColumns({
-        "_words": F.filter(F.split(text, r"[\x20\x09-\x0D]+", -1), lambda word: word != ""),
-        "_lines": lines,
+        words: F.filter(F.split(text, r"[\x20\x09-\x0D]+", -1), lambda word: word != ""),
+        lines: F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD_PATTERN)),
         "word_chars": without(" \t\n\x0b\f\r").cast("long"),
         "n_symbols": (F.length(text) - without(SYMBOLS)).cast("long"),
         "n_capitals": (F.length(text) - without("ABCDEFGHIJKLMNOPQRSTUVWXYZ")).cast("long"),
         "n_marks": (F.length(text) - without("!?")).cast("long"),
     })
     # One hash for each window; words at the end that start no whole window are cut off.
-    windows = F.slice(
-        F.transform("_words", lambda word, i: F.xxhash64(word, *(F.get("_words", i + k) for k in range(1, WINDOW_WORDS)))),
-        1, F.greatest(F.size("_words") - (WINDOW_WORDS - 1), F.lit(0)))
+    hashed = F.slice(
+        F.transform(words, lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, WINDOW_WORDS)))),
+        1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
     counted = counted.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "_windows": windows,
-    }).drop("_words", "_lines")
+        "n_words": F.size(words).cast("long"),
+        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+        windows: hashed,
+    }).drop(words, lines)
     # Most texts repeat no window. In the others, sorting brings equal windows together.
-    counted = counted.withColumn("_sorted", F.when(
-        F.size(F.array_distinct("_windows")) < F.size("_windows"),
-        F.array_sort(F.transform("_windows", lambda window, i: F.struct(window.alias("window"), i.alias("at")))))).drop("_windows")
-    repeated = F.filter("_sorted", lambda entry, i: F.coalesce(
-        (entry["window"] == F.get("_sorted", i - 1)["window"]) | (entry["window"] == F.get("_sorted", i + 1)["window"]),
-        entry["window"] == F.get("_sorted", i - 1)["window"], entry["window"] == F.get("_sorted", i + 1)["window"]))
-    counted = counted.withColumn("_at", F.array_sort(F.transform(repeated, lambda entry: entry["at"]))).drop("_sorted")
+    counted = counted.withColumn(ordered, F.when(
+        F.size(F.array_distinct(windows)) < F.size(windows),
+        F.array_sort(F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("at")))))).drop(windows)
+    repeated = F.filter(ordered, lambda entry, i: F.coalesce(
+        (entry["window"] == F.get(ordered, i - 1)["window"]) | (entry["window"] == F.get(ordered, i + 1)["window"]),
+        entry["window"] == F.get(ordered, i - 1)["window"], entry["window"] == F.get(ordered, i + 1)["window"]))
+    counted = counted.withColumn(at, F.array_sort(F.transform(repeated, lambda entry: entry["at"]))).drop(ordered)
     # Each window adds its words up to the start of the next repeated window.
-    covered = F.transform("_at", lambda at, i: F.least(F.lit(WINDOW_WORDS), F.coalesce(F.get("_at", i + 1) - at, F.lit(WINDOW_WORDS))))
+    covered = F.transform(at, lambda place, i: F.least(F.lit(WINDOW_WORDS), F.coalesce(F.get(at, i + 1) - place, F.lit(WINDOW_WORDS))))
     return counted.withColumn("n_repeat_words", F.coalesce(
-        F.aggregate(covered, F.lit(0).cast("long"), lambda total, n: total + n), F.lit(0)).cast("long")).drop("_at")
+        F.aggregate(covered, F.lit(0).cast("long"), lambda total, n: total + n), F.lit(0)).cast("long")).drop(at)
 
 
 def fails_base_rules() -> Column:
@@ -154,7 +155,7 @@ def learn_decision_list(labelled: DataFrame) -> list[Rule]:
     """Rules for bad documents, in the order in which they apply.
 
     ``labelled`` has the columns of ``text_statistics``, ``doc_id`` and a boolean ``bad``; rows with a NULL label are
-    ignored. Two thirds of the rows grow rules, the others prune them. Without bad or without good rows there is
+    ignored, and texts without words are learned from like others. Two thirds of the rows grow rules, the others prune them. Without bad or without good rows there is
     nothing to tell apart and the list is empty.
     """
     rows = stored(labelled.filter("bad is not null").select(
@@ -177,7 +178,7 @@ def learn_decision_list(labelled: DataFrame) -> list[Rule]:
 
 
 def verdict(rules: list[Rule]) -> Column:
-    """False from the first rule that covers a document, else true."""
+    """False from the first rule that covers a document, else true. Takes texts without words, too."""
     column = None
     for rule in rules:
         column = F.when(covers(rule), False) if column is None else column.when(covers(rule), False)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_documents, stored, text_slices
+from ledgerline.llm.common import free_names, read_documents, stored, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -138,14 +138,15 @@ def learn_patterns(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Patterns with a high score: ``pattern, kind, score``, stored. Copies of a string count once for a pattern."""
     def graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            edges = []
-            for text in batch.column(0).to_pylist():
-                known = known_forms(text)
-                edges += [(p, text[s:e], kind) for kind, s, e in known for p in _contexts(text, s, e)]
-                # Long series of numbers are told apart by their beginning.
-                edges += [(p, text[s:min(e, s + 80)], None) for s, e, patterns in _other_identifiers(text, known) for p in patterns]
-            yield pa.record_batch([pa.array([e[k] for e in edges], pa.string()) for k in range(3)],
-                                  names=["pattern", "value", "seed"])
+            for start, end in text_slices(batch.column(0)):
+                edges = []
+                for text in batch.column(0).slice(start, end - start).to_pylist():
+                    known = known_forms(text)
+                    edges += [(p, text[s:e], kind) for kind, s, e in known for p in _contexts(text, s, e)]
+                    # Long series of numbers are told apart by their beginning.
+                    edges += [(p, text[s:min(e, s + 80)], None) for s, e, patterns in _other_identifiers(text, known) for p in patterns]
+                yield pa.record_batch([pa.array([e[k] for e in edges], pa.string()) for k in range(3)],
+                                      names=["pattern", "value", "seed"])
 
     # Without a digit or an at sign there is neither a seed nor another identifier.
     relevant = texts.select(F.col(text_col).cast("string").alias("text")).filter(F.col("text").rlike("[0-9@]"))
@@ -185,25 +186,26 @@ def find_spans(text: str, patterns: dict[str, tuple[str, float]]) -> list[tuple[
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
-def _with_own_patterns(documents: DataFrame, patterns: DataFrame, text_col: str) -> DataFrame:
-    """Add ``_patterns``: those of the learned patterns that occur in the text, as a map to kind and score."""
+def _with_own_patterns(documents: DataFrame, patterns: DataFrame, text_col: str) -> tuple[DataFrame, str]:
+    """Add those of the learned patterns that occur in the text, as a map to kind and score; also return the column's name."""
+    digests, column = free_names(documents, "_text", "_patterns")
     if patterns.isEmpty():
-        return documents.withColumn("_patterns", F.lit(None).cast(_PATTERNS))
+        return documents.withColumn(column, F.lit(None).cast(_PATTERNS)), column
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in text_slices(batch.column(1)):
                 rows = [(key, p) for key, text in zip(*(c.to_pylist() for c in batch.slice(start, end - start).columns))
                         for p in {p for *_, own in _other_identifiers(text, known_forms(text)) for p in own}]
-                yield pa.record_batch([pa.array([r[k] for r in rows], pa.string()) for k in range(2)], names=["_text", "pattern"])
+                yield pa.record_batch([pa.array([r[k] for r in rows], pa.string()) for k in range(2)], names=["digest", "pattern"])
 
     # Copies of a text have the same patterns, so texts are known by their digest.
     digest = F.sha2(F.col(text_col).cast("string"), 256)
-    found = (documents.select(digest.alias("_text"), F.col(text_col).cast("string").alias("text")).filter(F.col("text").rlike("[0-9@]"))
-             .mapInArrow(contexts, "_text string, pattern string").join(patterns, "pattern").distinct())
-    own = stored(found.groupBy("_text").agg(F.map_from_entries(F.collect_list(
-        F.struct("pattern", F.struct("kind", "score")))).cast(_PATTERNS).alias("_patterns")), "personal-data-matches")
-    return documents.withColumn("_text", digest).join(own, "_text", "left").drop("_text")
+    found = (documents.select(digest.alias("digest"), F.col(text_col).cast("string").alias("text")).filter(F.col("text").rlike("[0-9@]"))
+             .mapInArrow(contexts, "digest string, pattern string").join(patterns, "pattern").distinct())
+    own = stored(found.groupBy(F.col("digest").alias(digests)).agg(F.map_from_entries(F.collect_list(
+        F.struct("pattern", F.struct("kind", "score")))).cast(_PATTERNS).alias(column)), "personal-data-matches")
+    return documents.withColumn(digests, digest).join(own, digests, "left").drop(digests), column
 
 
 def _own(patterns: list | None) -> dict[str, tuple[str, float]]:
@@ -220,7 +222,8 @@ def with_personal_spans(documents: DataFrame, patterns: DataFrame, text_col: str
             yield pa.array([[dict(zip(("kind", "start", "end", "learned"), s)) for s in find_spans(t.as_py() or "", _own(p.as_py()))]
                             for t, p in zip(texts, own)], pa.list_(fields))
 
-    return _with_own_patterns(documents, patterns, text_col).withColumn("spans", spans(text_col, "_patterns")).drop("_patterns")
+    matched, own = _with_own_patterns(documents, patterns, text_col)
+    return matched.withColumn("spans", spans(text_col, own)).drop(own)
 
 
 def redact(documents: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
@@ -231,8 +234,8 @@ def redact(documents: DataFrame, patterns: DataFrame, text_col: str = "text") ->
         for texts, own in batches:
             yield pa.array([None if t.as_py() is None else redacted(t.as_py(), _own(p.as_py())) for t, p in zip(texts, own)], pa.string())
 
-    return (_with_own_patterns(documents, patterns, text_col).withColumn(text_col, clean(text_col, "_patterns"))
-            .select(*documents.columns))
+    matched, own = _with_own_patterns(documents, patterns, text_col)
+    return matched.withColumn(text_col, clean(text_col, own)).select(*documents.columns)
 
 
 def redacted(text: str, patterns: dict[str, tuple[str, float]]) -> str:

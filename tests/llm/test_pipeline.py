@@ -3,12 +3,13 @@
 import random
 
 import corpus_pipeline
-from tests.llm.rows import odd_documents, sentence
+from tests.llm.rows import no_documents, odd_documents, sentence
 
 
 def test_stages_take_odd_rows(spark, mid_dir):
-    documents = odd_documents(spark).cache()
-    for name, stage in corpus_pipeline.STAGES[1:-1]:
+    # The last columns have the names that the stages give to columns of their own.
+    documents = odd_documents(spark).selectExpr("*", *(f"1 as {c}" for c in "_id _rows _key _copies _copy _score _text _patterns".split())).cache()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
         out = stage(spark, documents, mid_dir)
         assert out.columns == documents.columns and out.count() > 0, name
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, documents, mid_dir).collect()
@@ -27,3 +28,8 @@ def test_different_texts_with_one_id_stay(spark, mid_dir):
 def test_all_stages(spark, small_dir):
     rows = corpus_pipeline.run(spark, small_dir).collect()
     assert rows and all(r["n_tokens"] >= 0 for r in rows)
+
+
+def test_stages_take_an_empty_table(spark, mid_dir):
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, no_documents(spark), mid_dir).collect() == [], name

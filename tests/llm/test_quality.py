@@ -7,8 +7,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import held_out
-from ledgerline.llm.compression_classifier import document_quality
-from ledgerline.llm.decision_list import covers, document_rules, learn_decision_list, text_statistics, verdict
+from ledgerline.llm.compression_classifier import compression_score, document_quality, fit_compression_model
+from ledgerline.llm.decision_list import Condition, covers, document_rules, learn_decision_list, text_statistics, verdict
 from tests.llm.rows import odd_documents
 
 
@@ -60,3 +60,24 @@ def test_learned_rules(spark):
     assert table.filter("bad is not null").filter(verdict(rules) == F.col("bad")).count() == 0
     assert table.filter(covers(rules[0])).count() > 0
     assert learn_decision_list(table.filter("not bad")) == [] and learn_decision_list(table.limit(0)) == []
+
+
+def test_rules_on_texts_without_words(spark):
+    # One ratio in two rules and both bounds in one rule: Spark then computes the ratio for every row.
+    rules = [(Condition("symbols_per_word", True, 0.5),), (Condition("symbols_per_word", True, 0.1), Condition("symbols_per_word", False, 0.3))]
+    rows = [(0, None), (1, ""), (2, " \n"), (3, "# a"), (4, "a b c d #"), (5, "a b")]
+    statistics = text_statistics(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, _words string"))
+    assert {r["doc_id"]: r["kept"] for r in statistics.withColumn("kept", verdict(rules)).collect()} == {
+        0: True, 1: True, 2: True, 3: True, 4: False, 5: True} and "_words" in statistics.columns
+    assert learn_decision_list(statistics.withColumn("bad", F.col("doc_id") < 3)) == []
+
+
+def test_a_model_from_long_texts_only(spark):
+    rng = random.Random(9)
+    text = lambda words: " ".join(rng.choice(words) for _ in range(30_000))
+    kinds = "alpha beta gamma delta".split(), "win cash now free".split()
+    rows = [(i, text(kinds[i % 2]), 1 - i % 2) for i in range(24)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = fit_compression_model(table, table.select("doc_id", "quality"))
+    scored = table.withColumn("score", compression_score(F.col("text"), model)).collect()
+    assert all((r["score"] > 0.5) == (r["quality"] == 1) for r in scored)
