@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_bpe import read_ranks, round_trip, vocabulary_path
-from ledgerline.llm.common import read_documents, stored
+from ledgerline.llm.common import free_names, read_documents, stored
 from ledgerline.llm.compression_classifier import compression_score, fit_quality_model
 from ledgerline.llm.ngram_join import near_duplicate_components
 from ledgerline.llm.personal_data import learn_patterns, redact
@@ -21,22 +21,25 @@ QUALITY_THRESHOLD = 0.3
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the compression classifier rejects."""
-    score = compression_score(F.col("text"), fit_quality_model(spark, tables_dir))
-    return docs.withColumn("_score", score).filter(F.col("_score") >= QUALITY_THRESHOLD).drop("_score")
+    (score,) = free_names(docs, "_score")
+    scored = docs.withColumn(score, compression_score(F.col("text"), fit_quality_model(spark, tables_dir)))
+    return scored.filter(F.col(score) >= QUALITY_THRESHOLD).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one row of those that repeat it.
     Documents that share an id are told apart by their texts. Rows without an id stay."""
-    repeated = stored(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).filter("doc_id is not null and _rows > 1"),
+    rows, key = free_names(docs, "_rows", "_key")
+    repeated = stored(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias(rows)).filter(F.col("doc_id").isNotNull() & (F.col(rows) > 1)),
                       "corpus-repeated-ids")
     keyed = docs.join(repeated, "doc_id", "left").withColumn(
-        "_key", F.when(F.col("_rows").isNull(), F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", "text")))
-    groups = near_duplicate_components(keyed, "_key").select(F.col("doc_id").alias("_key"), "component_id").distinct()
-    members = stored(keyed.filter("_key is not null").select("_key", "doc_id").distinct().join(groups, "_key"), "corpus-groups")
-    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key"))["_key"].alias("_first"))
-    kept = keyed.join(members.join(first, "component_id").filter("_key != _first").select("_key"), "_key", "left_anti")
-    return kept.filter("_rows is null").unionByName(kept.filter("_rows is not null").dropDuplicates(["_key"])).select(*docs.columns)
+        key, F.when(F.col(rows).isNull(), F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", "text")))
+    groups = near_duplicate_components(keyed, key).select(F.col("doc_id").alias(key), "component_id").distinct()
+    members = stored(keyed.filter(F.col(key).isNotNull()).select(key, "doc_id").distinct().join(groups, key), "corpus-groups")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", key))[key].alias("first"))
+    others = members.join(first, "component_id").filter(F.col(key) != F.col("first")).select(key)
+    kept = keyed.join(others, key, "left_anti")
+    return kept.filter(F.col(rows).isNull()).unionByName(kept.filter(F.col(rows).isNotNull()).dropDuplicates([key])).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,9 +50,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source reaches its target share. Rows that share an id, or have none,
     are taken alike."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_id")
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"])).filter("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns))
+    key, copies, copy = free_names(docs, "_id", "_copies", "_copy")
+    taken = mix_sources(docs).groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(copies))
+    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken[key])).filter(F.col(copies) > 0)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies)))).select(*docs.columns))
 
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
