@@ -10,6 +10,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html import unescape
 
@@ -25,8 +26,12 @@ _BREAKS = frozenset(
     "address article aside blockquote body br dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html li main nav ol option p pre section table td th title tr ul".split())
 
-_MARKUP = re.compile(r"<!--|<(?=[A-Za-z/!?])[!?/]?([A-Za-z][A-Za-z0-9]*)?+[^<>]*+>")
+# A tag ends at the first > outside the quoted values of its attributes.
+_MARKUP = re.compile(r"""<!--|<(?=[A-Za-z/!?])[!?/]?([A-Za-z][A-Za-z0-9]*)?+(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+>""")
 _END = {name: re.compile(f"</{name}", re.IGNORECASE) for name in _HIDDEN}
+_MARKED_UP = re.compile(r"text/html|[^;]*\bxml\b", re.IGNORECASE)
+_PLAIN = re.compile(r"text/|application/(?:[^;]*\+)?json\b", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]+)[^\r\n]*\r?\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([A-Za-z0-9._:-]+)", re.IGNORECASE)
 
 
@@ -47,8 +52,12 @@ def page_text(html: str) -> str:
             at = end.start() if end else len(html)
         elif name in _BREAKS:
             parts.append("\n")
-    text = unescape("".join([*parts, html[at:]])).replace("\r", "\n")
-    return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
+    return _tidy(unescape("".join([*parts, html[at:]])))
+
+
+def _tidy(text: str) -> str:
+    """Lines that have a word, with single blanks between words."""
+    return "\n".join(filter(None, (" ".join(line.split()) for line in text.replace("\r", "\n").split("\n"))))
 
 
 def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
@@ -62,6 +71,53 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, value in fields], body
 
 
+def _without_chunks(body: bytes) -> bytes:
+    """The data of a chunked body; a body that isn't chunked after all stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK_SIZE.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def _inflated(body: bytes, encoding: str) -> bytes:
+    """The uncompressed body. Archives often store it uncompressed already, though the header is still there; a body
+    that was cut off gives its beginning. Encodings that Python cannot undo give nothing."""
+    if encoding in ("gzip", "x-gzip", "deflate"):
+        # Window sizes for a header of either kind, and for none.
+        for window in (47, -15) if encoding == "deflate" or body[:2] == b"\x1f\x8b" else ():
+            parts, rest = [], body
+            try:
+                while rest:
+                    member = zlib.decompressobj(window)
+                    parts.append(member.decompress(rest))
+                    rest = member.unused_data
+            except zlib.error:
+                if not parts:
+                    continue
+            return b"".join(parts)
+        return body
+    return b"" if encoding in ("br", "zstd", "compress") else body
+
+
+def response_text(fields: list[tuple[str, str]], body: bytes) -> str:
+    """Text of a response: the visible text of a page, or the lines of plain text. Empty for images and other types."""
+    header = {name.lower(): value for name, value in reversed(fields)}
+    content_type = header.get("content-type", "")
+    marked_up = not content_type or _MARKED_UP.match(content_type)
+    if not marked_up and not _PLAIN.match(content_type):
+        return ""
+    if "chunked" in header.get("transfer-encoding", "").lower():
+        body = _without_chunks(body)
+    for encoding in reversed(header.get("content-encoding", "").lower().split(",")):
+        body = _inflated(body, encoding.strip())
+    text = _decoded(body, content_type)
+    return page_text(text) if marked_up else _tidy(text)
+
+
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -95,8 +151,7 @@ def derive(source: dict) -> list[dict]:
     """The metadata record and the conversion record of one response."""
     status, fields, body = split_response(source["block"] or b"")
     source = source | {"payload_digest": source["payload_digest"] or digest(body)}
-    content_type = next((value for name, value in fields if name.lower() == "content-type"), "")
-    text = page_text(_decoded(body, content_type))
+    text = response_text(fields, body)
     conversion = _record("conversion", source, "text/plain; charset=utf-8", text.encode())
     about = [("source-payload-digest", source["payload_digest"]), ("source-status", status or None),
              *((f"source-header-{name}", value) for name, value in fields), ("conversion-record", conversion["record_id"]),
@@ -116,7 +171,8 @@ def derived_records(responses: DataFrame) -> DataFrame:
     record in ``record``, ready to be appended to an archive file.
 
     ``responses`` has ``record_id``, ``target_uri``, ``date`` (text), ``payload_digest`` (computed when NULL) and
-    ``block``, the HTTP response as stored. A NULL or empty block gives an empty text. Rows without a ``record_id`` have
+    ``block``, the HTTP response as stored, chunked and compressed bodies included. A NULL or empty block, an image and the like
+    give an empty text. Rows without a ``record_id`` have
     nothing to refer to and are left out; repeated rows give repeated records. Other columns are ignored.
     """
     columns = ["record_type", "record_id", "refers_to", "target_uri", "date", "source_digest", "source_headers", "block_digest",
