@@ -3,20 +3,19 @@
 ``archive_statement_facts`` reads the ``sub``, ``num`` and ``pre`` members of
 every usable archive straight from the ZIP bytes and applies the statement
 rules within each archive. ``raw_tables`` first extracts every member to one
-folder per quarter (with a manifest), then loads the extracted files with
-Spark's own CSV reader, which splits large files across tasks.
+folder per quarter (with a manifest), then loads the extracted files as lines
+of text, which Spark splits across tasks however large a file is.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerline.functions import finite_number, whole_number, yyyymmdd_date
+from ledgerline.functions import finite_number, yyyymmdd_date
 from ledgerline.plans.statements import read_statement_tables, statement_facts, write_statement_tables
 from ledgerline.session import new_run_dir
 from ledgerline.sources.sinks import write_partitioned
@@ -40,10 +39,13 @@ def archive_facts(archives: DataFrame, ticker: DataFrame) -> tuple[DataFrame, Da
     path follows the declared columns as ``archive``.
     """
     ok, problems = usable_archives(archives, FACT_MEMBERS)
-    sub, num, pre = (archive_member_rows(ok, m, FACT_MEMBER_COLUMNS[m]) for m in FACT_MEMBERS)
-    num = num.withColumn("batch", batch_column(F.col("archive")))
-    facts = statement_facts(sub, num, pre, ticker, scope=("archive",))
-    return facts, problems
+    return facts_of_usable(ok, ticker), problems
+
+
+def facts_of_usable(archives: DataFrame, ticker: DataFrame) -> DataFrame:
+    """Statement facts of archives that are known to be usable."""
+    sub, num, pre = (archive_member_rows(archives, m, FACT_MEMBER_COLUMNS[m]) for m in FACT_MEMBERS)
+    return statement_facts(sub, num.withColumn("batch", batch_column(F.col("archive"))), pre, ticker, scope=("archive",))
 
 
 def archive_statement_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +77,9 @@ def loaded_raw_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 RAW_REQUIRED = {"sub.txt": ["adsh", "cik"], "num.txt": ["adsh", "tag", "value"],
                 "pre.txt": ["adsh", "tag", "stmt"], "tag.txt": ["tag"]}
 MANIFEST_DDL = ("batch string, path string, member string, target string, ok boolean, "
-                "reason string, header string, bytes bigint")
+                "reason string, header string, header_line string, header_repeats bigint, bytes bigint")
+
+
 def extract_archives(archives: DataFrame, out_root: str, members: Sequence[str] = ARCHIVE_MEMBERS,
                      required: dict | None = None, first_year: int = 2009, last_year: int = 2024) -> DataFrame:
     """Expand every member to ``out_root/batch=<yyyyqN>/<archive>/<member>``.
@@ -83,7 +87,8 @@ def extract_archives(archives: DataFrame, out_root: str, members: Sequence[str]
     Runs on executors, one task per archive, writing through Arrow's file
     systems (local, HDFS or object stores). Returns the manifest: one row per
     archive and member with the target file, whether it is loadable and why
-    not, its normalised header and its size. Call an action on it once.
+    not, its normalised header, its header line as written and how often that line
+    comes again as data, and its size. Call an action on it once.
     """
     req = dict(required if required is not None else RAW_REQUIRED)
     mem = list(members)
@@ -93,45 +98,48 @@ def extract_archives(archives: DataFrame, out_root: str, members: Sequence[str]
 
 # Declared types of the raw tables; other columns load as text.
 RAW_TYPES = {
-    "sub": {"cik": "bigint", "period": "date", "filed": "date", "fy": "int"},
-    "num": {"ddate": "date", "qtrs": "int", "value": "double"},
-    "pre": {"report": "int", "line": "int"},
+    "sub": {"cik": "bigint", "period": "date", "filed": "date"},
+    "num": {"ddate": "date", "value": "double"},
+    "pre": {},
     "tag": {},
 }
+_LOAD_COUNTS = "source_file string, rows bigint, typed_values bigint, unparseable bigint"
 
 
 def _typed(text: F.Column, kind: str) -> F.Column:
+    text = F.trim(text)
     if kind == "date":
         return yyyymmdd_date(text)
     if kind == "double":
         return finite_number(text)
-    if kind == "int":
-        return whole_number(text)
-    return F.trim(text).try_cast(kind)
+    return F.when(text.rlike("^[0-9]+$"), text.try_cast(kind))
 
 
-def read_extracted(spark: SparkSession, files: Sequence[str], header: Sequence[str], table: str) -> DataFrame:
-    """Extracted TSV files sharing one header layout, typed by header name."""
+def read_extracted(files: DataFrame, header: str, table: str) -> DataFrame:
+    """Data lines of extracted members that share one header, typed by header name.
+
+    ``files`` is their part of the manifest. Every line with a character counts, also one of blanks and tabs only. ``unfit`` lists
+    the columns whose text does not fit their declared type, which load as NULL; it is NULL where all fit.
+    """
+    spark, members = files.sparkSession, files.select("target", "header_line", "header_repeats").collect()
+    # The header line is left out by its text. Where it comes again further down, it is data and is added from the manifest.
+    own = {m["header_line"] for m in members}
+    lines = (spark.read.option("lineSep", "\n").text([m["target"] for m in members])
+             .select(F.col("_metadata.file_path").alias("source_file"), F.regexp_replace("value", "\r+$", "").alias("line"))
+             .filter((F.col("line") != "") & ~F.col("line").isin(*own)))
+    if repeated := [(m["target"], m["header_line"], m["header_repeats"]) for m in members if m["header_repeats"]]:
+        again = spark.createDataFrame(repeated, "source_file string, line string, n long")
+        lines = lines.unionAll(again.select("source_file", "line", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).drop("col"))
     # Of columns that repeat a name, the first counts.
-    schema = StructType([StructField(h if h and h not in header[:i] else f"_c{i}", StringType(), True)
-                         for i, h in enumerate(header)])
-    df = (spark.read.schema(schema).option("header", True).option("sep", "\t").option("quote", "")
-          .option("mode", "PERMISSIVE").csv(list(files)))
-    cols = [F.col("_metadata.file_path").alias("source_file")]
-    wanted = MEMBER_COLUMNS[f"{table}.txt"]
-    present = set(schema.fieldNames())
-    for c in wanted:
-        text = F.nullif(F.col(f"`{c}`"), F.lit("")) if c in present else F.lit(None).cast("string")
-        cols.append(text.alias(f"_text_{c}"))
-    out = df.select(*cols)
-    typed = [F.col("source_file")]
-    for c in wanted:
-        kind = RAW_TYPES[table].get(c)
-        typed.append(_typed(F.col(f"_text_{c}"), kind).alias(c) if kind else F.col(f"_text_{c}").alias(c))
-    unparseable = sum((F.col(f"_text_{c}").isNotNull() & F.col(c).isNull()).cast("int")
-                      for c in RAW_TYPES[table]) if RAW_TYPES[table] else F.lit(0)
-    return out.select(*typed, *[F.col(f"_text_{c}") for c in RAW_TYPES[table]]) \
-        .withColumn("_unparseable", unparseable)
+    fields, names = F.split("line", "\t", -1), header.split("\t")
+    text = lines.select("source_file", *(
+        (F.nullif(F.get(fields, names.index(c)), F.lit("")) if c in names else F.lit(None).cast("string")).alias(c)
+        for c in MEMBER_COLUMNS[f"{table}.txt"]))
+    kinds = RAW_TYPES[table]
+    typed = {c: _typed(F.col(c), kind) for c, kind in kinds.items()}
+    unfit = F.array_compact(F.array(*(F.when((F.trim(c) != "") & value.isNull(), c) for c, value in typed.items()), F.lit(None).cast("string")))
+    return text.select("source_file", *(typed[c].alias(c) if c in typed else c for c in text.columns[1:]),
+                       F.when(F.size(unfit) > 0, unfit).alias("unfit"))
 
 
 def member_place(file: F.Column) -> F.Column:
@@ -139,56 +147,44 @@ def member_place(file: F.Column) -> F.Column:
     return F.regexp_extract(file, r"([^/]+/[^/]+/[^/]+)$", 1)
 
 
-def load_raw_tables(spark: SparkSession, manifest: DataFrame, tables_root: str,
-                    strict: bool = False) -> DataFrame:
-    """Append the loadable extracted members to raw tables ``sub``, ``num``, ``pre``,
-    ``tag`` (partitioned by ``batch``); return rows loaded per source file and
-    the count of values that did not fit their declared type.
+def load_raw_tables(spark: SparkSession, manifest: DataFrame, tables_root: str, strict: bool = False) -> DataFrame:
+    """Append the loadable extracted members to raw tables ``sub``, ``num``, ``pre``, ``tag`` (partitioned by ``batch``).
 
-    Values that do not fit load as NULL and are counted; with ``strict`` a
-    table with any such value is not loaded and the load fails instead.
+    Returns, for each source file with rows, ``table``, the rows loaded, the non-empty values in typed columns
+    (``typed_values``) and those among them that did not fit and loaded as NULL (``unparseable``). With ``strict`` a table with
+    any such value is not loaded and the load fails instead.
     """
-    loadable = manifest.filter(F.col("ok")).select("member", "header", "target", "batch").collect()
-    groups: dict[tuple[str, str], list[str]] = {}
-    for r in loadable:
-        groups.setdefault((r["member"], r["header"]), []).append(r["target"])
-    counts = []
-    for table in ("sub", "num", "pre", "tag"):
-        parts = [read_extracted(spark, files, header.split("\t"), table)
-                 for (member, header), files in sorted(groups.items()) if member == f"{table}.txt"]
-        if not parts:
-            continue
-        df = parts[0]
-        for p in parts[1:]:
-            df = df.unionByName(p)
-        if df.isEmpty():  # header lines only
+    manifest = manifest.filter("ok")
+    layouts = [tuple(r) for r in manifest.select("member", "header").distinct().orderBy("member", "header").collect()]
+    counts = spark.createDataFrame([], f"table string, {_LOAD_COUNTS}")
+    for table in RAW_TYPES:
+        own = manifest.filter(F.col("member") == f"{table}.txt")
+        parts = [read_extracted(own.filter(F.col("header") == header), header, table) for member, header in layouts if member == f"{table}.txt"]
+        rows = reduce(DataFrame.unionByName, parts) if parts else None
+        if rows is None or rows.isEmpty():  # header lines only
             continue
-        obs = Observation(f"raw_{table}_{uuid.uuid4().hex[:6]}")
-        df = df.observe(obs, F.sum("_unparseable").alias("unparseable"), F.count(F.lit(1)).alias("rows"))
-        if strict:
-            bad = df.filter(F.col("_unparseable") > 0).select("source_file").limit(1).collect()
-            if bad:
-                raise ValueError(f"{table}: values that do not fit their type in {bad[0]['source_file']}")
-        df = df.withColumn("batch", F.regexp_extract("source_file", r"/batch=([^/]+)/", 1))
-        out_cols = ["source_file", *MEMBER_COLUMNS[f"{table}.txt"], "batch"]
-        write_partitioned(df.select(*out_cols), f"{tables_root}/{table}", ["batch"])
-        metrics = obs.get
-        # Count only what this load wrote: its quarters (partition pruning) and files.
-        written = [(r["batch"], r["target"]) for r in loadable if r["member"] == f"{table}.txt"]
-        quarters = sorted({b for b, _ in written})
-        files = sorted({t for _, t in written})
-        stored = (spark.read.parquet(f"{tables_root}/{table}")
-                  .filter(F.col("batch").isin(quarters))
-                  .filter(member_place(F.col("source_file")).isin(["/".join(f.split("/")[-3:]) for f in files]))
-                  .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")))
-        counts.append(stored.withColumn("table", F.lit(table))
-                      .withColumn("unparseable", F.lit(int(metrics.get("unparseable") or 0))))
-    if not counts:
-        return spark.createDataFrame([], "source_file string, rows bigint, table string, unparseable bigint")
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        if strict and (bad := rows.filter("unfit is not null").select("source_file").first()):
+            raise ValueError(f"{table}: values that do not fit their type in {bad[0]}")
+        write_partitioned(rows.withColumn("batch", F.regexp_extract("source_file", r"/batch=([^/]+)/", 1)), f"{tables_root}/{table}", ["batch"])
+        # Counts come from the stored table, but only from what this load wrote: its quarters (partition pruning) and files.
+        quarters = [r["batch"] for r in own.select("batch").distinct().collect()]
+        unfit = F.coalesce(F.size("unfit"), F.lit(0))
+        typed = sum((F.col(c).isNotNull().cast("int") for c in RAW_TYPES[table]), unfit) if RAW_TYPES[table] else F.lit(0)
+        stored = (spark.read.parquet(f"{tables_root}/{table}").filter(F.col("batch").isin(quarters))
+                  .join(own.select(member_place(F.col("target")).alias("place")), member_place(F.col("source_file")) == F.col("place"), "left_semi")
+                  .groupBy("source_file").agg(F.count("*").alias("rows"), F.sum(typed).alias("typed_values"), F.sum(unfit).alias("unparseable")))
+        counts = counts.unionByName(stored.withColumn("table", F.lit(table)))
+    return counts
+
+
+def raw_table_unparseable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed archives into fresh raw tables and report, per table, how many values did not fit their type."""
+    run = new_run_dir(spark, "raw_table_unparseable")
+    extract_archives(read_table(spark, tables_dir, "archives"), f"{run}/extracted").write.parquet(f"{run}/manifest")
+    loaded = load_raw_tables(spark, spark.read.parquet(f"{run}/manifest"), f"{run}/tables")
+    tables = spark.createDataFrame([(t,) for t in RAW_TYPES], "table_name string")
+    return tables.join(loaded, F.col("table_name") == F.col("table"), "left").groupBy("table_name").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("typed_values", "unparseable")))
 
 
 def raw_table_row_counts(spark: SparkSession, tables_root: str) -> DataFrame:

@@ -6,6 +6,7 @@ to Python workers by value, so executors need not have the package installed.
 
 from __future__ import annotations
 
+import codecs
 import io
 import re
 import uuid
@@ -124,7 +125,8 @@ def member_row_batches(batches: Iterator[pa.RecordBatch], member: str,
 
 _MANIFEST_ARROW = pa.schema([("batch", pa.string()), ("path", pa.string()), ("member", pa.string()),
                              ("target", pa.string()), ("ok", pa.bool_()), ("reason", pa.string()),
-                             ("header", pa.string()), ("bytes", pa.int64())])
+                             ("header", pa.string()), ("header_line", pa.string()), ("header_repeats", pa.int64()),
+                             ("bytes", pa.int64())])
 
 
 def extract_batches(batches: Iterator[pa.RecordBatch], out_root: str, members: Sequence[str],
@@ -135,22 +137,22 @@ def extract_batches(batches: Iterator[pa.RecordBatch], out_root: str, members: S
     for batch in batches:
         rows = {k: [] for k in _MANIFEST_ARROW.names}
 
-        def add(b, p, m, target, ok, reason, header, size):
-            for k, v in zip(_MANIFEST_ARROW.names, (b, p, m, target, ok, reason, header, size)):
+        def add(b, p, m, target, ok, reason, header=None, line=None, repeats=0, size=0):
+            for k, v in zip(_MANIFEST_ARROW.names, (b, p, m, target, ok, reason, header, line, repeats, size)):
                 rows[k].append(v)
 
         for path, content in _archives(batch):
             quarter = batch_of_path(path, first_year, last_year)
             if quarter is None:
                 for m in members:
-                    add(None, path, m, None, False, "quarter missing or out of range", None, 0)
+                    add(None, path, m, None, False, "quarter missing or out of range")
                 continue
             try:
                 zf = zipfile.ZipFile(io.BytesIO(content or b""))
                 names = set(zf.namelist())
             except Exception as exc:
                 for m in members:
-                    add(quarter, path, m, None, False, f"archive cannot be opened: {type(exc).__name__}", None, 0)
+                    add(quarter, path, m, None, False, f"archive cannot be opened: {type(exc).__name__}")
                 continue
             stem = path.rsplit("/", 1)[-1].rsplit(".", 1)[0]
             # A name that needs no escaping in any kind of path, and that no other archive has.
@@ -159,27 +161,30 @@ def extract_batches(batches: Iterator[pa.RecordBatch], out_root: str, members: S
             filesystem.create_dir(folder, recursive=True)
             for m in members:
                 if m not in names:
-                    add(quarter, path, m, None, False, "member missing", None, 0)
+                    add(quarter, path, m, None, False, "member missing")
                     continue
                 target = f"{folder}/{m}"
-                size = 0
+                size, repeats = 0, 0
                 try:
                     with zf.open(m) as src, filesystem.open_output_stream(target) as dst:
                         first = src.readline()
                         header = normalize_header(first.decode("utf-8", errors="replace").rstrip("\r\n").split("\t"))
                         dst.write(first)
                         size += len(first)
-                        while chunk := src.read(1 << 20):
-                            dst.write(chunk)
-                            size += len(chunk)
+                        # Readers of text drop a byte-order mark at the beginning of a file.
+                        first = first.rstrip(b"\r\n").removeprefix(codecs.BOM_UTF8)
+                        while lines := src.readlines(_BLOCK_SIZE):
+                            dst.writelines(lines)
+                            size += sum(map(len, lines))
+                            repeats += sum(line.rstrip(b"\r\n") == first for line in lines)
                 except Exception as exc:
                     # The partial copy was made by this task; remove it.
                     filesystem.delete_file(target)
-                    add(quarter, path, m, None, False, f"member damaged: {type(exc).__name__}", None, 0)
+                    add(quarter, path, m, None, False, f"member damaged: {type(exc).__name__}")
                     continue
                 missing = [c for c in required.get(m, ()) if c not in header]
                 add(quarter, path, m, f"{out_root}/{place}/{m}", not missing,
-                    f"header lacks {','.join(missing)}" if missing else None, "\t".join(header), size)
+                    f"header lacks {','.join(missing)}" if missing else None, "\t".join(header), first.decode("utf-8", errors="replace"), repeats, size)
             zf.close()
         yield pa.RecordBatch.from_pydict(rows, schema=_MANIFEST_ARROW)
 

@@ -1,12 +1,10 @@
 """Statement fact tables maintained continuously as quarter archives land.
 
-Archives arrive as Parquet files of ``(path, modification_time, length,
-content)`` rows in a landing folder (one file per arrival, or a table
-written there). Every micro-batch processes its archives alone with the
-archive statement rules and appends the facts to the statement tables,
-partitioned by statement, quarter and archive. Writes use dynamic partition
-overwrite, so a micro-batch replayed after a crash replaces exactly what it
-wrote before; a ledger of archive paths keeps each path to one load.
+Archives are rows of ``(path, modification_time, length, content)``, in files that land in a folder or in a stored table
+that grows. Every micro-batch processes its archives alone with the archive statement rules and appends the facts to the
+statement tables, partitioned by statement, quarter and micro-batch. Writes use dynamic partition overwrite, so a
+micro-batch replayed after a crash replaces exactly what it wrote before; a ledger of archive paths keeps each path to
+one load.
 """
 
 from __future__ import annotations
@@ -16,16 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ledgerline.plans.archive_loads import archive_facts
+from ledgerline.plans.archive_loads import FACT_MEMBERS, facts_of_usable
 from ledgerline.schemas import STATEMENT_FACT, STATEMENT_FACT_COLUMNS
 from ledgerline.session import new_run_dir
+from ledgerline.sources.archives import usable_archives
 from ledgerline.sources.sinks import write_partitioned
 from ledgerline.streaming.auto_ingest import FILES_PER_TRIGGER, NO_AGE_LIMIT
-from ledgerline.tables import read_if_written, read_table
+from ledgerline.streaming.ordered_table import load_in_order
+from ledgerline.tables import read_if_written, read_table, table_path
 
 ARCHIVE_ROW = "path string, modification_time timestamp_ntz, length bigint, content binary"
+UNUSABLE = "path string, member string, reason string"
 
 
 @dataclass
@@ -44,29 +45,35 @@ class ArchiveStreamLayout:
     def unusable(self) -> str:
         return f"{self.root}/_unusable_archives"
 
+    @property
+    def progress(self) -> str:
+        return f"{self.root}/_progress"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def archive_source_name(path: F.Column) -> F.Column:
-    """Partition value of an archive: a digest of its full path, since file names repeat across folders."""
-    return F.md5(path)
-
-
 def process_archive_batch(batch: DataFrame, epoch: int, ticker: DataFrame, layout: ArchiveStreamLayout) -> None:
+    """Load the archives of one micro-batch and record its progress (idempotent for a given epoch)."""
     spark = batch.sparkSession
-    done = read_if_written(spark, layout.ledger, "path string, epoch int").filter(F.col("epoch") < epoch)
+    done = read_if_written(spark, layout.ledger, "path string, micro_batch int").filter(F.col("micro_batch") < epoch)
     # Of several deliveries under one path, the first counts.
     delivery = Window.partitionBy("path").orderBy("modification_time", "length", F.xxhash64("content"))
     fresh = (batch.join(done.select("path").distinct(), "path", "left_anti")
              .withColumn("_delivery", F.row_number().over(delivery)).filter("_delivery = 1").drop("_delivery"))
-    facts, problems = archive_facts(fresh, ticker)
-    # Each archive's rows get a partition of their own so replays overwrite them.
-    named = facts.withColumn("archive", archive_source_name(F.col("archive")))
-    write_partitioned(named, layout.facts, ["stmt", "batch", "archive"], mode="overwrite", dynamic_overwrite=True)
-    problems.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(layout.unusable)
-    fresh.select("path", F.lit(epoch).alias("epoch")).write.mode("append").parquet(layout.ledger)
+    replaced = lambda rows, path: rows.write.mode("overwrite").parquet(f"{path}/micro_batch={epoch}")
+    # Stored first, so that the archives are checked once for the report, the facts and the figures.
+    replaced(usable_archives(fresh, FACT_MEMBERS)[1], layout.unusable)
+    problems = spark.read.schema(UNUSABLE).parquet(f"{layout.unusable}/micro_batch={epoch}")
+    facts = facts_of_usable(fresh.join(problems.select("path").distinct(), "path", "left_anti"), ticker)
+    write_partitioned(facts.withColumn("micro_batch", F.lit(epoch)), layout.facts, ["stmt", "batch", "micro_batch"],
+                      mode="overwrite", dynamic_overwrite=True)
+    replaced(fresh.select("path"), layout.ledger)
+    taken = spark.read.schema("path string").parquet(f"{layout.ledger}/micro_batch={epoch}")
+    written = read_if_written(spark, layout.facts, "stmt string, batch string, micro_batch int").filter(F.col("micro_batch") == epoch)
+    replaced(taken.agg(F.count("*").alias("archives")).crossJoin(problems.agg(F.count_distinct("path").alias("rejected")))
+             .crossJoin(written.agg(F.count("*").alias("facts"))), layout.progress)
 
 
 def start_archive_stream(archive_stream: DataFrame, ticker: DataFrame, layout: ArchiveStreamLayout,
@@ -87,14 +94,34 @@ def landed_archives_stream(spark: SparkSession, folder: str, file_glob: str = "*
     return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
+def load_archive_table(spark: SparkSession, table: str, ticker: DataFrame, layout: ArchiveStreamLayout,
+                       archives_per_batch: int = FILES_PER_TRIGGER, batches: int | None = None) -> None:
+    """Stream the archives of a stored table by ``modification_time`` and ``path``, ``archives_per_batch`` in each micro-batch, until
+    all that are there have been taken or so many ``batches`` have been loaded. The next run goes on from there."""
+    load_in_order(spark, table, ARCHIVE_ROW, ("modification_time", "path"), archives_per_batch, layout.root,
+                  lambda archives, epoch: process_archive_batch(archives, epoch, ticker, layout), batches)
+
+
+def stream_progress(spark: SparkSession, layout: ArchiveStreamLayout) -> DataFrame:
+    """Archives taken, archives rejected and facts written by each micro-batch."""
+    progress = read_if_written(spark, layout.progress, "archives long, rejected long, facts long, micro_batch long")
+    return progress.select("micro_batch", "archives", "rejected", "facts")
+
+
 def read_stream_facts(spark: SparkSession, layout: ArchiveStreamLayout) -> DataFrame:
-    schema = StructType([*STATEMENT_FACT.fields, StructField("archive", StringType(), True)])
-    return spark.read.schema(schema).parquet(layout.facts).select(*STATEMENT_FACT_COLUMNS)
+    schema = StructType([*STATEMENT_FACT.fields, StructField("micro_batch", IntegerType(), True)])
+    return read_if_written(spark, layout.facts, schema).select(*STATEMENT_FACT_COLUMNS)
 
 
 def streaming_statement_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the archive stream over the landed archives until caught up; return the facts."""
+    """Run the archive stream over the stored archives until caught up; return the facts."""
     layout = ArchiveStreamLayout(new_run_dir(spark, "streaming_statement_facts"))
-    stream = landed_archives_stream(spark, tables_dir, "archives.parquet", max_files_per_trigger=1)
-    start_archive_stream(stream, read_table(spark, tables_dir, "ticker"), layout).awaitTermination()
+    load_archive_table(spark, table_path(tables_dir, "archives"), read_table(spark, tables_dir, "ticker"), layout)
     return read_stream_facts(spark, layout)
+
+
+def archive_stream_progress(spark: SparkSession, tables_dir: str, archives_per_batch: int = 3) -> DataFrame:
+    """Stream the uploaded archives into fresh statement tables and report what each micro-batch took, rejected and wrote."""
+    layout = ArchiveStreamLayout(new_run_dir(spark, "archive_stream_progress"))
+    load_archive_table(spark, table_path(tables_dir, "archive_feed"), read_table(spark, tables_dir, "ticker"), layout, archives_per_batch)
+    return stream_progress(spark, layout)

@@ -22,7 +22,8 @@ from ledgerline.schemas import LANDED_LINE
 from ledgerline.session import new_run_dir
 from ledgerline.sources.sinks import write_partitioned
 from ledgerline.sources.landed import header_positions, tab_fields
-from ledgerline.tables import read_if_written
+from ledgerline.streaming.ordered_table import load_in_order
+from ledgerline.tables import read_if_written, table_path
 
 NUMBER_FIELDS = ["adsh", "tag", "version", "coreg", "ddate", "qtrs", "uom", "value"]
 FILING_FIELDS = ["adsh", "cik", "name", "form", "period", "fy", "fp", "filed"]
@@ -142,14 +143,21 @@ def ingest_status(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 def read_ingested(spark: SparkSession, layout: IngestLayout, name: str) -> DataFrame:
     fields = TARGETS[name][1]
     schema = ", ".join(["line_no bigint", *[f"{f} string" for f in fields], "path string"])
-    return spark.read.schema(schema).parquet(layout.table(name)).select("path", "line_no", *fields)
+    return read_if_written(spark, layout.table(name), schema).select("path", "line_no", *fields)
+
+
+def ingest_table(spark: SparkSession, table: str, layout: IngestLayout, deliveries_per_batch: int = FILES_PER_TRIGGER,
+                 batches: int | None = None) -> None:
+    """Ingest a stored table of landed lines in the order in which the files arrived."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LANDED_LINE)
+    load_in_order(spark, table, schema, ("arrived_at", "path"), deliveries_per_batch, layout.root,
+                  lambda lines, epoch: ingest_batch(lines, epoch, layout), batches)
 
 
 def auto_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed lines table as a stream, run until caught up, return the number table."""
     layout = IngestLayout(new_run_dir(spark, "auto_ingest"))
-    stream = landed_lines_stream(spark, tables_dir, "landed_files.parquet")
-    start_ingest(stream, layout).awaitTermination()
+    ingest_table(spark, table_path(tables_dir, "landed_files"), layout)
     return read_ingested(spark, layout, "num")
 
 
