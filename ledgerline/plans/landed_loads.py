@@ -11,7 +11,7 @@ from ledgerline.sources.landed import (
     distinct_lines, latest_deliveries, quoted_field_count, split_first_tab,
 )
 from ledgerline.sources.sinks import write_partitioned
-from ledgerline.tables import read_table
+from ledgerline.tables import read_if_written, read_table
 
 EXPORT_COLUMNS = ["ticker", "cik", "filing_date", "fiscal_year", "fiscal_period", "tag", "value", "unit"]
 EXPORT_TEXT_SCHEMA = ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
@@ -21,7 +21,7 @@ def ticker_lines(lines: DataFrame) -> DataFrame:
     """Headerless ``ticker<TAB>cik`` lines of every ``ticker.txt`` delivery."""
     files = distinct_lines(lines.filter(F.col("path").endswith("ticker.txt")))
     ticker, cik = split_first_tab(F.col("line"))
-    return files.select("path", "line_no", ticker.alias("ticker"), cik.alias("cik"))
+    return files.select("path", "arrived_at", "line_no", ticker.alias("ticker"), cik.alias("cik"))
 
 
 def ticker_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def ticker_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TICKER_FILE_SCAN_SQL = """
 WITH l AS (SELECT DISTINCT * FROM landed_files WHERE path LIKE '%ticker.txt')
-SELECT path, line_no,
+SELECT path, arrived_at, line_no,
        nullif(CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, 1, strpos(line, chr(9)) - 1) ELSE line END, '')
          AS ticker,
        nullif(CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) END, '') AS cik
@@ -87,7 +87,7 @@ def tolerant_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     records, rejects = parse_statement_exports(lines)
     write_partitioned(records, f"{run}/tables", ["statement"])
     rejects.write.mode("append").parquet(f"{run}/rejects")
-    stored = spark.read.parquet(f"{run}/tables")
+    stored = read_if_written(spark, f"{run}/tables", records.schema)
     return stored.select("path", "line_no", "statement", *EXPORT_COLUMNS)
 
 

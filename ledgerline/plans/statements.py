@@ -22,7 +22,7 @@ from ledgerline.plans.sql_text import (
 from ledgerline.schemas import STATEMENT_FACT, STATEMENT_FACT_COLUMNS
 from ledgerline.session import new_run_dir
 from ledgerline.sources.sinks import write_csv, write_partitioned
-from ledgerline.tables import read_table
+from ledgerline.tables import read_if_written, read_table
 
 STATEMENTS = ("BS", "IS", "CF")
 STATEMENT_TABLE_NAMES = {"BS": "balance_sheet", "IS": "income_statement", "CF": "cash_flow"}
@@ -74,9 +74,13 @@ def write_statement_tables(facts: DataFrame, out_dir: str, csv_dir: str | None =
 
     One pass writes ``out_dir/stmt=BS|IS|CF/batch=…``, so the joins run once for
     all three tables. The CSV copies (with a header line) are written from the
-    stored Parquet, not by recomputing the joins.
+    stored Parquet, not by recomputing the joins. A statement without facts gets an empty table.
     """
     write_partitioned(facts, out_dir, ["stmt", "batch"], mode="overwrite")
+    filled = {r["stmt"] for r in read_if_written(facts.sparkSession, out_dir, STATEMENT_FACT).select("stmt").distinct().collect()}
+    for stmt in set(STATEMENTS) - filled:
+        (facts.drop("stmt", "batch").limit(0).write.mode("overwrite")
+         .parquet(f"{out_dir}/stmt={stmt}/batch=__HIVE_DEFAULT_PARTITION__"))
     if csv_dir:
         stored = read_statement_tables(facts.sparkSession, out_dir)
         write_csv(stored.select(*[c for c in STATEMENT_FACT_COLUMNS]), csv_dir, partition_by=["stmt"])

@@ -88,8 +88,8 @@ def test_ticker_lines_split_on_first_tab(spark):
              ("landing/a/ticker.txt", t, 3, "x\ty\tz"), ("landing/a/ticker.txt", t, 3, "x\ty\tz"),
              ("landing/a/ticker.txt", t, 4, "\t12"), ("landing/a/sub.txt", t, 1, "a\tb")]
     df = spark.createDataFrame(lines, "path string, arrived_at timestamp_ntz, line_no bigint, line string")
-    got = sorted(tuple(r) for r in ticker_lines(df).collect())
+    got = sorted(tuple(r) for r in ticker_lines(df).drop("arrived_at").collect())
     assert got == [("landing/a/ticker.txt", 1, "abc", " 0003 "), ("landing/a/ticker.txt", 2, "solo", None),
                    ("landing/a/ticker.txt", 3, "x", "y\tz"), ("landing/a/ticker.txt", 4, None, "12")]
     empty = ticker_lines(df.filter("path = 'none'"))
-    assert empty.columns == ["path", "line_no", "ticker", "cik"] and empty.count() == 0
+    assert empty.columns == ["path", "arrived_at", "line_no", "ticker", "cik"] and empty.count() == 0
