@@ -287,7 +287,8 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None =
              exclude_columns: Sequence[str] | None = None, precision: int | None = None) -> DataFrame:
     """Two-way set difference tagged ``which_diff`` (``a_minus_b``, ``b_minus_a``).
 
-    NULL equals NULL. Failures are the rows returned plus ``|count(a) - count(b)|``
+    NULL equals NULL. Checksums of row groups are compared first, and only rows of groups that differ are shuffled and compared
+    themselves, so equal relations cost two scans. Failures are the rows returned plus ``|count(a) - count(b)|``
     (see :func:`equality_failures`).
     """
     if compare_columns and exclude_columns:
@@ -311,7 +312,32 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None =
             out.append(col.alias(c))
         return df.select(*out)
 
-    return _two_way_difference(prep(a), prep(b), cols)
+    a, b = prep(a), prep(b)
+    differing = _differing_groups(a, b)
+    keep = lambda df: df.withColumn("_group", _row_group(cols)).join(F.broadcast(differing), "_group", "left_semi").drop("_group")
+    return _two_way_difference(keep(a), keep(b), cols)
+
+
+#: Row groups whose checksums are compared; also the most rows of the broadcast list of those that differ.
+ROW_GROUPS = 1 << 16
+
+
+def _row_hash(cols: Sequence[str], seed: int) -> Column:
+    # A hash skips NULLs, so their places are hashed too.
+    return F.xxhash64(F.lit(seed), *cols, F.array(*(F.col(c).isNull() for c in cols)))
+
+
+def _row_group(cols: Sequence[str]) -> Column:
+    return F.pmod(_row_hash(cols, 1), F.lit(ROW_GROUPS)).cast("int")
+
+
+def _differing_groups(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Groups that do not hold the same rows equally often. Sums over both halves of a 64-bit hash cancel out for equal groups."""
+    signed = lambda df, sign: df.select(_row_group(df.columns).alias("_group"), _row_hash(df.columns, 2).alias("hash"), F.lit(sign).alias("sign"))
+    halves = [F.col("hash").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("hash", 32)]
+    sums = signed(a, 1).unionAll(signed(b, -1)).groupBy("_group").agg(
+        F.sum("sign").alias("rows"), *(F.sum(F.col("sign") * half).alias(f"half{i}") for i, half in enumerate(halves)))
+    return sums.filter("rows != 0 or half0 != 0 or half1 != 0").select("_group")
 
 
 def _two_way_difference(a: DataFrame, b: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -27,10 +27,24 @@ def global_row_number(df: DataFrame, order_by: list[Column], name: str = "row_nu
             .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("int")).select(*df.columns, name))
 
 
-def first_fraction_of_keys(keys: DataFrame, key: str, denominator: int = 10) -> DataFrame:
-    """The first ``n // denominator`` distinct keys in ascending order (none when
-    fewer than ``denominator``). Only the key count reaches the driver."""
-    distinct = keys.select(key).distinct()
-    n = distinct.count()
-    ranked = global_row_number(distinct, [F.col(key).asc()], "_rank")
-    return ranked.filter(F.col("_rank") <= n // denominator).select(key)
+#: Values that are sorted on the driver, and values by which a larger range is cut.
+SORTED_VALUES = 10_000
+CUTS = 100
+
+
+def nth_smallest(values: DataFrame, column: str, n: int):
+    """The ``n``-th smallest value (from 1) of a column of distinct texts, without sorting them.
+
+    Values below a few sampled cuts are counted, and the search goes on between the two cuts around the ``n``-th value, until a
+    range is small enough to be sorted on the driver. ``values`` is read once per step and should be stored.
+    """
+    while (size := values.count()) > SORTED_VALUES:
+        cuts = sorted(r[0] for r in values.select(column).orderBy(F.xxhash64(column), column).limit(CUTS).collect())
+        upto = [0, *values.agg(*(F.count_if(F.col(column) <= cut) for cut in cuts)).first(), size]
+        place = next(i for i, count in enumerate(upto) if count >= n)
+        if place <= len(cuts):
+            values = values.filter(F.col(column) <= cuts[place - 1])
+        if place > 1:
+            values = values.filter(F.col(column) > cuts[place - 2])
+        n -= upto[place - 1]
+    return sorted(r[0] for r in values.select(column).collect())[n - 1]

@@ -20,7 +20,7 @@ from ledgerline.plans.statements import read_statement_tables, statement_facts,
 from ledgerline.session import new_run_dir
 from ledgerline.sources.sinks import write_partitioned
 from ledgerline.sources.archives import (
-    ARCHIVE_MEMBERS, MEMBER_COLUMNS, archive_member_rows, batch_column, usable_archives,
+    ARCHIVE_MEMBERS, MEMBER_COLUMNS, archive_files, archive_member_rows, batch_column, usable_archives,
 )
 from ledgerline.sources.zip_members import extract_batches
 from ledgerline.tables import read_if_written, read_table
@@ -48,6 +48,18 @@ def facts_of_usable(archives: DataFrame, ticker: DataFrame) -> DataFrame:
     return statement_facts(sub, num.withColumn("batch", batch_column(F.col("archive"))), pre, ticker, scope=("archive",))
 
 
+def landed_file_facts(spark: SparkSession, folder: str, ticker: DataFrame, out_dir: str) -> DataFrame:
+    """Statement facts of all ZIP files below ``folder``, stored at ``out_dir`` beside the list of unusable archives.
+
+    The check of each member is stored first, so no file is checked twice.
+    """
+    files = archive_files(spark, folder)
+    usable_archives(files, FACT_MEMBERS)[1].write.mode("overwrite").parquet(f"{out_dir}/unusable_archives")
+    unusable = spark.read.parquet(f"{out_dir}/unusable_archives")
+    write_statement_tables(facts_of_usable(files.join(unusable, "path", "left_anti"), ticker), f"{out_dir}/tables")
+    return read_statement_tables(spark, f"{out_dir}/tables")
+
+
 def archive_statement_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statement facts from the landed archives, stored per statement by quarter."""
     archives, ticker = read_table(spark, tables_dir, "archives"), read_table(spark, tables_dir, "ticker")

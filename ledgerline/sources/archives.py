@@ -1,14 +1,12 @@
 """Quarterly ZIP archives of tab-separated members.
 
-A ZIP cannot be split, so one archive is read by one task. The executor-side
-code is deliberately small: it opens the archive, normalises the member's
-header and splits the lines into fields in bounded blocks. Everything after that (typing, joins, writes) is plain
-DataFrame work.
-
-Archives arrive as a DataFrame with at least ``path`` and ``content`` (the
-``binaryFile`` layout, or a stored table of landed archives). Their row groups
-should hold only a few archives each, since one Arrow batch carries whole
-archives into the Python worker.
+Archives come in two forms. As rows with their ``content`` (a stored table of landed archives), one archive is read by one task.
+As files (``archive_files``), each member is read by a task of its own: the directory at the end of a ZIP file tells where
+the member lies, and only that part of the file is read.
+
+The executor-side code is deliberately small: it opens the archive, normalises the member's header and splits the lines
+into fields in bounded blocks. Everything after that (typing, joins, writes) is plain DataFrame work. Row groups of a
+table of archives should hold only a few of them, since one Arrow batch carries whole archives into the Python worker.
 """
 
 from __future__ import annotations
@@ -16,12 +14,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources import zip_members
 from ledgerline.sources.zip_members import (
-    BATCH_PATTERN, STATUS_DDL, member_row_batches, member_status_batches,
+    BATCH_PATTERN, STATUS_DDL, file_row_batches, file_status_batches, member_row_batches, member_status_batches,
 )
 
 # Ship the executor-side reader by value: workers need not import the package.
@@ -37,6 +35,22 @@ MEMBER_COLUMNS = {
 }
 
 
+#: Most tasks that the members of archive files are dealt to.
+MOST_FILE_TASKS = 10_000
+
+
+def archive_files(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
+    """The archive files below ``folder``: ``path, modification_time, length``. Nothing of their content is read.
+    Spark leaves out empty files."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", True).load(folder)
+            .select("path", "modificationTime", "length").withColumnRenamed("modificationTime", "modification_time"))
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """One task for each row, up to ``MOST_FILE_TASKS``. The rows are only names, so Spark would put them into one."""
+    return rows.repartition(max(1, min(rows.count(), MOST_FILE_TASKS)))
+
+
 def batch_column(path: F.Column) -> F.Column:
     """``yyyyqN`` named in a file name (lower case), NULL when absent."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)
@@ -55,6 +69,9 @@ def archive_member_status(archives: DataFrame, members: Sequence[str] = ARCHIVE_
     """
     req = dict(required or {})
     mem = list(members)
+    if "content" not in archives.columns:
+        return _spread(archives.select("path", F.explode(F.array(*map(F.lit, mem))).alias("member"))).mapInArrow(
+            lambda it: file_status_batches(it, req), STATUS_DDL)
     return archives.select("path", "content").mapInArrow(
         lambda it: member_status_batches(it, mem, req), STATUS_DDL)
 
@@ -70,6 +87,8 @@ def archive_member_rows(archives: DataFrame, member: str, columns: Sequence[str]
     """
     cols = list(columns or MEMBER_COLUMNS[member])
     ddl = ", ".join(["archive string", *[f"`{c}` string" for c in cols]])
+    if "content" not in archives.columns:
+        return _spread(archives.select("path")).mapInArrow(lambda it: file_row_batches(it, member, cols), ddl)
     return archives.select("path", "content").mapInArrow(
         lambda it: member_row_batches(it, member, cols), ddl)
 

@@ -12,6 +12,7 @@ import re
 import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 
@@ -55,39 +56,66 @@ def _verify_member(zf: zipfile.ZipFile, member: str) -> None:
             pass
 
 
+def _member_status(path: str, archive: zipfile.ZipFile | str, member: str, required: Sequence[str]) -> dict:
+    """Header, ok flag and the reason why a member is unusable. ``archive`` is the reason when it cannot be opened."""
+    status = {"path": path, "member": member, "ok": False, "reason": None, "header": None}
+    if isinstance(archive, str):
+        return status | {"reason": archive}
+    if member not in archive.namelist():
+        return status | {"reason": "member missing"}
+    try:
+        header = _member_header(archive, member)
+        _verify_member(archive, member)
+    except Exception as exc:
+        return status | {"reason": f"member damaged: {type(exc).__name__}"}
+    missing = [c for c in required if c not in header]
+    return status | {"ok": not missing, "reason": f"header lacks {','.join(missing)}" if missing else None, "header": "\t".join(header)}
+
+
+def _opened(file) -> zipfile.ZipFile | str:
+    """The archive, or the reason why it cannot be opened."""
+    try:
+        return zipfile.ZipFile(file)
+    except Exception as exc:
+        return f"archive cannot be opened: {type(exc).__name__}"
+
+
 def member_status_batches(batches: Iterator[pa.RecordBatch], members: Sequence[str],
                           required: dict[str, Sequence[str]]) -> Iterator[pa.RecordBatch]:
     """Per archive and member: header, ok flag and the reason it is unusable."""
     for batch in batches:
-        out = {k: [] for k in ("path", "member", "ok", "reason", "header")}
+        rows = []
         for path, content in _archives(batch):
-            try:
-                zf = zipfile.ZipFile(io.BytesIO(content or b""))
-                names = set(zf.namelist())
-            except Exception as exc:  # unreadable archive: every member fails
-                for m in members:
-                    out["path"].append(path); out["member"].append(m); out["ok"].append(False)
-                    out["reason"].append(f"archive cannot be opened: {type(exc).__name__}")
-                    out["header"].append(None)
-                continue
-            for m in members:
-                ok, reason, header = True, None, None
-                if m not in names:
-                    ok, reason = False, "member missing"
-                else:
-                    try:
-                        header = _member_header(zf, m)
-                        _verify_member(zf, m)
-                        missing = [c for c in required.get(m, ()) if c not in header]
-                        if missing:
-                            ok, reason = False, f"header lacks {','.join(missing)}"
-                    except Exception as exc:
-                        ok, reason = False, f"member damaged: {type(exc).__name__}"
-                out["path"].append(path); out["member"].append(m); out["ok"].append(ok)
-                out["reason"].append(reason)
-                out["header"].append("\t".join(header) if header is not None else None)
-            zf.close()
-        yield pa.RecordBatch.from_pydict(out, schema=STATUS_ARROW)
+            archive = _opened(io.BytesIO(content or b""))
+            rows += [_member_status(path, archive, m, required.get(m, ())) for m in members]
+        yield pa.RecordBatch.from_pylist(rows, schema=STATUS_ARROW)
+
+
+def _open_file(path: str):
+    """Random access to a file: only the parts that are read travel."""
+    from pyarrow import fs as pafs
+
+    uri = quote(re.sub("^file:/+", "file:///", re.sub("^s3a:", "s3:", path)), safe="/:@")
+    filesystem, place = pafs.FileSystem.from_uri(uri)
+    return filesystem.open_input_file(place)
+
+
+def file_status_batches(batches: Iterator[pa.RecordBatch], required: dict[str, Sequence[str]]) -> Iterator[pa.RecordBatch]:
+    """The same for ``path, member`` rows of archive files. The directory at a file's end leads to the member's bytes."""
+    for batch in batches:
+        rows = []
+        for path, member in zip(*(c.to_pylist() for c in batch.columns)):
+            with _open_file(path) as file:
+                rows.append(_member_status(path, _opened(file), member, required.get(member, ())))
+        yield pa.RecordBatch.from_pylist(rows, schema=STATUS_ARROW)
+
+
+def file_row_batches(batches: Iterator[pa.RecordBatch], member: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """All-text rows of one member of archive files."""
+    for batch in batches:
+        for path in batch.column("path").to_pylist():
+            with _open_file(path) as file:
+                yield from _read_member_rows(path, file, member, columns)
 
 
 STATUS_ARROW = pa.schema([("path", pa.string()), ("member", pa.string()), ("ok", pa.bool_()),
@@ -95,13 +123,13 @@ STATUS_ARROW = pa.schema([("path", pa.string()), ("member", pa.string()), ("ok",
 STATUS_DDL = "path string, member string, ok boolean, reason string, header string"
 
 
-def _read_member_rows(path: str, content: bytes, member: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _read_member_rows(path: str, file, member: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """All lines but the header and empty ones, in blocks of bounded size.
 
     A line with too few fields has NULL for the missing ones, and surplus fields are ignored, so no line is lost.
     Of columns that repeat a name, the first counts.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as zf, zf.open(member) as fh:
+    with zipfile.ZipFile(file) as zf, zf.open(member) as fh:
         header = normalize_header(fh.readline().decode("utf-8", errors="replace").rstrip("\r\n").split("\t"))
         places = [header.index(c) if c in header else len(header) for c in columns]
         while lines := fh.readlines(_BLOCK_SIZE):
@@ -120,7 +148,7 @@ def member_row_batches(batches: Iterator[pa.RecordBatch], member: str,
     """
     for batch in batches:
         for path, content in _archives(batch):
-            yield from _read_member_rows(path, content, member, columns)
+            yield from _read_member_rows(path, io.BytesIO(content), member, columns)
 
 
 _MANIFEST_ARROW = pa.schema([("batch", pa.string()), ("path", pa.string()), ("member", pa.string()),

@@ -8,6 +8,7 @@ from ledgerline.plans import archive_loads
 from ledgerline.plans.archive_loads import archive_facts, extract_archives, load_raw_tables
 from ledgerline.schemas import STATEMENT_FACT_COLUMNS
 from ledgerline.session import new_run_dir
+from ledgerline.sources.archives import archive_files, archive_member_status
 from ledgerline.tables import read_table
 from tests.bags import assert_same_bag
 from tests.conftest import data_dir
@@ -123,3 +124,19 @@ def test_strict_raw_load_fails_on_values_that_do_not_fit(spark, crafted):
     manifest.write.parquet(f"{run}/manifest")
     with pytest.raises(ValueError):
         load_raw_tables(spark, spark.read.parquet(f"{run}/manifest"), f"{run}/tables", strict=True)
+
+
+def test_archive_files_give_the_same_facts_member_by_member(spark, crafted, tmp_path):
+    rows, _, ticker = crafted
+    damaged = bytearray(_zip({"sub.txt": SUB_A, "pre.txt": PRE_A, "num.txt": NUM_A}))
+    damaged[damaged.rindex(b"num.txt", 0, damaged.index(b"PK\x01\x02")) + 20] ^= 255
+    files = [*rows, ("landing/b 1/2021q4_00.zip", rows[0][1]), ("landing/c/2021q1.zip", bytes(damaged)), ("landing/c/2021q2.zip", b"no archive")]
+    for path, content in files:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    listed = archive_files(spark, str(tmp_path))
+    assert listed.count() == len(files) and archive_member_status(listed).rdd.getNumPartitions() == 4 * len(files)
+    facts = archive_loads.landed_file_facts(spark, str(tmp_path / "landing"), ticker, str(tmp_path / "out"))
+    assert_same_bag([tuple(r) for r in facts.collect()], brute_force_facts([f for f in files if f[1] in (rows[0][1], rows[1][1])], TICKERS), label="files")
+    unusable = {r["path"].split("landing/")[1]: r["reason"] for r in spark.read.parquet(f"{tmp_path}/out/unusable_archives").collect()}
+    assert set(unusable) == {"a/2021q3_02.zip", "a/2021q2_03.zip", "c/2021q1.zip", "c/2021q2.zip"} and "damaged" in unusable["c/2021q1.zip"]
