@@ -1,4 +1,4 @@
-"""Quarters without filings inside each company's filing history."""
+"""Filings over time: quarters that a company missed, and filings per calendar month."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import normalize_cik, yyyymmdd_date
+from ledgerline.operators.reshape import date_spine
 from ledgerline.plans.sql_text import normalize_cik_sql, yyyymmdd_sql
 from ledgerline.tables import read_table
 
@@ -31,6 +32,23 @@ def filing_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage_gaps(read_table(spark, tables_dir, "sub"))
 
 
+def filings_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every month from the first to the last filing with its number of filings, also months without any."""
+    sub = read_table(spark, tables_dir, "sub").select("adsh", yyyymmdd_date(F.col("filed")).alias("filed")).filter("filed is not null")
+    counts = sub.groupBy(F.trunc("filed", "month").alias("date_month")).agg(F.count_distinct("adsh").alias("filings"))
+    first, after = sub.agg(F.trunc(F.min("filed"), "month"), F.add_months(F.trunc(F.max("filed"), "month"), 1)).first()
+    if first is None:
+        return counts
+    months = date_spine(spark, "month", first, after).select(F.col("date_month").cast("date").alias("date_month"))
+    return months.join(counts, "date_month", "left").select("date_month", F.coalesce("filings", F.lit(0)).alias("filings"))
+
+
+FILINGS_PER_MONTH_SQL = f"""
+WITH f AS (SELECT DISTINCT adsh, date_trunc('month', {yyyymmdd_sql('filed')}) AS m FROM sub WHERE {yyyymmdd_sql('filed')} IS NOT NULL),
+months AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM f)
+SELECT CAST(months.m AS DATE), count(DISTINCT f.adsh) FROM months LEFT JOIN f ON f.m = months.m GROUP BY months.m
+"""
+
 FILING_COVERAGE_GAPS_SQL = f"""
 WITH q AS (SELECT DISTINCT {normalize_cik_sql('cik')} AS cik,
                   CAST(date_trunc('quarter', {yyyymmdd_sql('filed')}) AS DATE) AS quarter_start

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ledgerline.functions import finite_number, whole_number
 from ledgerline.session import new_run_dir
 from ledgerline.sources.landed import (
-    distinct_lines, latest_deliveries, quoted_field_count, split_first_tab,
+    distinct_lines, header_positions, latest_deliveries, quoted_field_count, split_first_tab, tab_fields,
 )
 from ledgerline.sources.sinks import write_partitioned
+from ledgerline.sources.text_files import select_quarter
 from ledgerline.tables import read_if_written, read_table
 
 EXPORT_COLUMNS = ["ticker", "cik", "filing_date", "fiscal_year", "fiscal_period", "tag", "value", "unit"]
@@ -39,6 +40,52 @@ FROM l
 """
 
 
+FILING_FIELDS = ["adsh", "cik", "name", "form", "period", "fy", "fp", "filed"]
+# Of the last part of a path: a quarter from 2009 to 2024, then anything that ends in sub.txt.
+_FILING_FILE = r"(?:^|/)((?:2009|201[0-9]|202[0-4])q[1-4])[^/]*sub\.txt$"
+
+
+def landed_filing_rows(lines: DataFrame) -> DataFrame:
+    """Every line but the header of the landed filing files, with its quarter as ``batch`` and its fields by header name.
+
+    The latest delivery of each path counts. Headers may have any order, letter case, blanks and a byte-order mark; a column
+    that a header lacks is NULL, as are empty and missing fields.
+    """
+    files = latest_deliveries(distinct_lines(lines.filter(F.col("path").rlike(_FILING_FILE))))
+    headers = files.filter("line_no = 1").select("path", *(
+        place.alias(f"at_{name}") for name, place in zip(FILING_FIELDS, header_positions(F.col("line"), FILING_FIELDS))))
+    rows = files.filter("line_no > 1").join(headers, "path", "left").withColumn("fields", tab_fields(F.col("line")))
+    field = lambda name: F.nullif(F.get("fields", F.when(F.col(f"at_{name}") > 0, F.col(f"at_{name}") - 1)), F.lit(""))
+    return rows.select(F.regexp_extract("path", _FILING_FILE, 1).alias("batch"), "path", "line_no", *(field(name).alias(name) for name in FILING_FIELDS))
+
+
+def scan_quarter(lines: DataFrame, year: int, quarter: int) -> DataFrame:
+    """``landed_filing_rows`` of one quarter. A quarter outside 2009 to 2024 and one without files are errors."""
+    own = select_quarter(lines.withColumn("batch", F.regexp_extract("path", _FILING_FILE, 1)), year, quarter).drop("batch")
+    if own.isEmpty():
+        raise ValueError(f"no filing files of {year}q{quarter}")
+    return landed_filing_rows(own)
+
+
+def quarter_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed filing files of all quarters as a text table."""
+    return landed_filing_rows(read_table(spark, tables_dir, "landed_files"))
+
+
+def _quarter_scan_sql() -> str:
+    fields = ", ".join(f"nullif(f[list_position(h, '{name}')], '') AS {name}" for name in FILING_FIELDS)
+    return f"""
+WITH l AS (SELECT DISTINCT *, regexp_extract(path, '(?:^|/)((?:2009|201[0-9]|202[0-4])q[1-4])[^/]*sub\\.txt$', 1) AS batch FROM landed_files),
+files AS (SELECT * FROM l WHERE batch <> '' QUALIFY arrived_at = max(arrived_at) OVER (PARTITION BY path)),
+heads AS (SELECT path, list_transform(string_split(line, chr(9)), lambda x: lower(trim(replace(x, chr(65279), '')))) AS h FROM files WHERE line_no = 1),
+rows AS (SELECT files.*, h, string_split(line, chr(9)) AS f FROM files LEFT JOIN heads USING (path) WHERE line_no > 1)
+SELECT batch, path, line_no, {fields} FROM rows
+"""
+
+
+QUARTER_SCAN_SQL = _quarter_scan_sql()
+
+
 def parse_statement_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split statement CSV export lines into typed records and rejects.
 

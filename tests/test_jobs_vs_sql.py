@@ -69,6 +69,8 @@ PAIRS = {
     "top_companies": (explore.top_companies, explore.TOP_COMPANIES_SQL),
     "company_count": (explore.company_count, explore.COMPANY_COUNT_SQL),
     "filing_coverage_gaps": (coverage.filing_coverage_gaps, coverage.FILING_COVERAGE_GAPS_SQL),
+    "filings_per_month": (coverage.filings_per_month, coverage.FILINGS_PER_MONTH_SQL),
+    "quarter_scan": (landed_loads.quarter_scan, landed_loads.QUARTER_SCAN_SQL),
     "ticker_file_scan": (landed_loads.ticker_file_scan, landed_loads.TICKER_FILE_SCAN_SQL),
     "incremental_quarter_load": (incremental.incremental_quarter_load, incremental.INCREMENTAL_QUARTER_LOAD_SQL),
     "auto_ingest": (auto_ingest.auto_ingest, auto_ingest.AUTO_INGEST_NUMBERS_SQL),

@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerline.plans.landed_loads import parse_statement_exports, ticker_lines
+from ledgerline.plans.landed_loads import parse_statement_exports, scan_quarter, ticker_lines
 from tests.bags import assert_same_bag
 from tests.conftest import data_dir
 from tests.brute_force import finite, whole
@@ -93,3 +93,16 @@ def test_ticker_lines_split_on_first_tab(spark):
                    ("landing/a/ticker.txt", 3, "x", "y\tz"), ("landing/a/ticker.txt", 4, None, "12")]
     empty = ticker_lines(df.filter("path = 'none'"))
     assert empty.columns == ["path", "arrived_at", "line_no", "ticker", "cik"] and empty.count() == 0
+
+
+def test_scan_of_one_quarter(spark):
+    first, second = dt.datetime(2022, 1, 1), dt.datetime(2022, 2, 1)
+    rows = [("a/2021q4_00_sub.txt", first, 1, "adsh\tcik"), ("a/2021q4_00_sub.txt", first, 2, "old\t1"),
+            ("a/2021q4_00_sub.txt", second, 1, "\ufeffFILED\t Cik \tadsh"), ("a/2021q4_00_sub.txt", second, 2, "20220101\t 7 \tn"),
+            ("a/2021q4_00_sub.txt", second, 3, ""), ("a/2021q4_00_num.txt", first, 2, "x"), ("2021q4/x_sub.txt", first, 2, "x"), ("a/2021q3_sub.txt", first, 2, "x")]
+    lines = spark.createDataFrame(rows, "path string, arrived_at timestamp_ntz, line_no bigint, line string")
+    got = scan_quarter(lines, 2021, 4).select("batch", "line_no", "adsh", "cik", "name", "filed").collect()
+    assert sorted(map(tuple, got)) == [("2021q4", 2, "n", " 7 ", None, "20220101"), ("2021q4", 3, None, None, None, None)]
+    for year, quarter in ((2020, 1), (2008, 4), (2021, 5)):
+        with pytest.raises(ValueError):
+            scan_quarter(lines, year, quarter)
