@@ -4,9 +4,8 @@ The input is a stream of landed lines ``(path, arrived_at, line_no, line)``.
 Each micro-batch keeps the first delivery of every ``*num.txt`` and
 ``*sub.txt`` path not loaded before, maps fields by the delivery's header
 line and appends the rows to the number and filing tables. Both tables are
-partitioned by source ``path``; a micro-batch replayed after a crash
-overwrites exactly the partitions it wrote before, so reloads are
-idempotent. A ledger of loaded paths makes a later delivery under the same
+partitioned by micro-batch; one that is replayed after a crash overwrites
+exactly the partition it wrote before, so reloads are idempotent. A ledger of loaded paths makes a later delivery under the same
 path a no-op.
 """
 
@@ -93,12 +92,11 @@ def ingest_batch(batch: DataFrame, epoch: int, layout: IngestLayout) -> None:
             if fresh:
                 deliveries = spark.createDataFrame(fresh, "path string, arrived_at timestamp_ntz")
                 chosen = mine.join(F.broadcast(deliveries), ["path", "arrived_at"], "left_semi")
-                write_partitioned(parse_deliveries(chosen, fields), layout.table(name), ["path"],
-                                  mode="overwrite", dynamic_overwrite=True)
-                paths = [p for p, _ in fresh]
-                # Partition pruning on path reads only this trigger's files; header-only ones leave no table.
-                n_rows = read_if_written(spark, layout.table(name), "line_no bigint, path string").filter(
-                    F.col("path").isin(paths)).count()
+                write_partitioned(parse_deliveries(chosen, fields).withColumn("micro_batch", F.lit(epoch)), layout.table(name),
+                                  ["micro_batch"], mode="overwrite", dynamic_overwrite=True)
+                # Files with a header only leave no table.
+                n_rows = read_if_written(spark, layout.table(name), "line_no bigint, micro_batch int").filter(
+                    F.col("micro_batch") == epoch).count()
                 ledger = [(p, a, epoch, name) for p, a in fresh]
                 spark.createDataFrame(ledger, "path string, arrived_at timestamp_ntz, epoch int, table string") \
                     .write.mode("append").parquet(layout.ledger)
@@ -142,7 +140,7 @@ def ingest_status(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 def read_ingested(spark: SparkSession, layout: IngestLayout, name: str) -> DataFrame:
     fields = TARGETS[name][1]
-    schema = ", ".join(["line_no bigint", *[f"{f} string" for f in fields], "path string"])
+    schema = ", ".join(["path string", "line_no bigint", *[f"{f} string" for f in fields], "micro_batch int"])
     return read_if_written(spark, layout.table(name), schema).select("path", "line_no", *fields)
 
 
