@@ -48,3 +48,31 @@ def nth_smallest(values: DataFrame, column: str, n: int):
             values = values.filter(F.col(column) > cuts[place - 2])
         n -= upto[place - 1]
     return sorted(r[0] for r in values.select(column).collect())[n - 1]
+
+
+def values_with_ranks(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Each distinct number of a group with its ``count``, the number of larger ones ``above`` it, and the group's ``size``.
+
+    Rows with a NULL key or value take no part. A window per group would put a large group into one task. Here equal values
+    are counted first, and the windows run over bands of values within a thousandth of each other, and over the counts per band.
+    """
+    counts = df.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("count"))
+    # Natural logarithms of doubles lie between -745 and 710; the shift keeps the bands of small numbers on their side of 0.
+    size_band = F.floor(F.log(F.abs(value)) * 1000) + 800_000
+    counts = counts.withColumn("band", F.when(F.col(value) == 0, 0).when(F.col(value) > 0, size_band).otherwise(-size_band))
+    larger_bands = Window.partitionBy(*keys).orderBy(F.desc("band"))
+    bands = counts.groupBy(*keys, "band").agg(F.sum("count").alias("in_band")).select(
+        *keys, "band", (F.sum("in_band").over(larger_bands) - F.col("in_band")).alias("above_band"),
+        F.sum("in_band").over(Window.partitionBy(*keys)).alias("size"))
+    larger_values = Window.partitionBy(*keys, "band").orderBy(F.desc(value))
+    inside = counts.withColumn("above", F.sum("count").over(larger_values) - F.col("count"))
+    return inside.join(bands, [*keys, "band"]).select(
+        *keys, value, "count", (F.col("above") + F.col("above_band")).alias("above"), "size")
+
+
+def group_medians(ranked: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The exact ``median`` and the ``size`` of each group of :func:`values_with_ranks`; the mean of the middle two where they differ."""
+    def at(place: str) -> Column:
+        return F.max(F.when(F.expr(f"{place} > above and {place} <= above + count"), F.col(value)))
+    return ranked.groupBy(*keys).agg(
+        F.first("size").alias("size"), ((at("(size + 1) div 2") + at("size div 2 + 1")) / 2).alias("median"))

@@ -4,8 +4,8 @@ import pytest
 
 from ledgerline.functions import name_matches
 from ledgerline.plans import (
-    company_figures, coverage, derived_columns, documents, explore, filing_checks, landed_loads, load_audit, reshaping,
-    statements,
+    company_figures, comparisons, coverage, derived_columns, documents, explore, filing_checks, histories, landed_loads,
+    load_audit, reshaping, statements,
 )
 from ledgerline.streaming import auto_ingest, incremental
 from tests.bags import assert_same_bag
@@ -78,6 +78,12 @@ PAIRS = {
     "restated_numbers": (company_figures.restated_numbers, company_figures.RESTATED_NUMBERS_SQL),
     "standalone_quarters": (company_figures.standalone_quarters, company_figures.STANDALONE_QUARTERS_SQL),
     "presented_statements": (company_figures.presented_statements, company_figures.PRESENTED_STATEMENTS_SQL),
+    "figure_history": (histories.figure_history, histories.FIGURE_HISTORY_SQL),
+    "company_history": (histories.company_history, histories.COMPANY_HISTORY_SQL),
+    "trailing_twelve_months": (histories.trailing_twelve_months, histories.TRAILING_TWELVE_MONTHS_SQL),
+    "peer_comparison": (comparisons.peer_comparison, comparisons.PEER_COMPARISON_SQL),
+    "scale_errors": (comparisons.scale_errors, comparisons.SCALE_ERRORS_SQL),
+    "unplaced_numbers": (comparisons.unplaced_numbers, comparisons.UNPLACED_NUMBERS_SQL),
     "fact_load_audit": (load_audit.fact_load_audit, load_audit.FACT_LOAD_AUDIT_SQL),
     "statement_facts_per_table": (load_audit.statement_facts_per_table, load_audit.STATEMENT_FACTS_PER_TABLE_SQL),
 }
