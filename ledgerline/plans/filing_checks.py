@@ -11,9 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import whole_number, yyyymmdd_date, batch_of_date
+from ledgerline.functions import batch_of_date, finite_number, whole_number, yyyymmdd_date
 from ledgerline.operators import checks, columns
-from ledgerline.plans.sql_text import whole_number_sql, yyyymmdd_sql, quarter_label_sql
+from ledgerline.operators.report import RowRule, row_check_report
+from ledgerline.plans.sql_text import finite_number_sql, quarter_label_sql, whole_number_sql, yyyymmdd_sql
+from ledgerline.session import new_run_dir
 from ledgerline.tables import read_table
 
 STATEMENT_CODES = ["BS", "IS", "CF", "EQ", "CI", "UN"]
@@ -290,3 +292,52 @@ WITH d AS (SELECT DISTINCT try_cast(substr(accepted, 1, 10) AS DATE) AS accepted
 p AS (SELECT accepted_on, lag(accepted_on) OVER (ORDER BY accepted_on) AS previous_accepted_on FROM d WHERE accepted_on IS NOT NULL)
 SELECT accepted_on, previous_accepted_on FROM p WHERE accepted_on <> previous_accepted_on + 1
 """
+
+
+ACCESSION_NUMBER = "^[0-9]{10}-[0-9]{2}-[0-9]{6}$"
+DELIVERY_QUARTER = "^[0-9]{4}q[1-4]$"
+
+
+def number_rules() -> dict[str, RowRule]:
+    """What every reported number must meet on its own. Rules of severity ``warn`` concern figures that can still be loaded."""
+    value, period_end, quarters = F.col("value"), yyyymmdd_date(F.col("ddate")), whole_number(F.col("qtrs"))
+    blank = value.isNull() | (F.trim(value) == "")
+    return {
+        "accession_number_is_well_formed": RowRule(~F.coalesce(F.col("adsh").rlike(ACCESSION_NUMBER), F.lit(False))),
+        "element_is_given": RowRule(F.col("tag").isNull() | (F.trim("tag") == "")),
+        "value_is_given": RowRule(blank, severity="warn"),
+        "value_is_a_number": RowRule(~blank & finite_number(value).isNull()),
+        "period_end_is_a_date": RowRule(period_end.isNull()),
+        "period_ends_with_a_month": RowRule(period_end != F.last_day(period_end), severity="warn"),
+        "duration_is_a_number_of_quarters": RowRule(quarters.isNull() | (quarters < 0)),
+        "unit_is_spelled_as_agreed": RowRule(F.col("uom").isin(DENIED_UNIT_SPELLINGS)),
+        "delivery_quarter_is_well_formed": RowRule(~F.coalesce(F.col("batch").rlike(DELIVERY_QUARTER), F.lit(False))),
+        "period_ends_before_its_delivery_does": RowRule(batch_of_date(period_end) > F.col("batch"), severity="warn"),
+    }
+
+
+def number_row_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten checks on every reported number in one pass: failures and status of each. Violating rows are stored beside it."""
+    return row_check_report(read_table(spark, tables_dir, "num"), number_rules(), new_run_dir(spark, "number_row_checks"))
+
+
+def _number_row_checks_sql() -> str:
+    day, quarters = yyyymmdd_sql("ddate"), whole_number_sql("qtrs")
+    violated = {
+        "accession_number_is_well_formed": (f"NOT coalesce(regexp_matches(adsh, '{ACCESSION_NUMBER}'), false)", "fail"),
+        "element_is_given": ("tag IS NULL OR trim(tag) = ''", "fail"),
+        "value_is_given": ("value IS NULL OR trim(value) = ''", "warn"),
+        "value_is_a_number": (f"trim(value) <> '' AND {finite_number_sql('value')} IS NULL", "fail"),
+        "period_end_is_a_date": (f"{day} IS NULL", "fail"),
+        "period_ends_with_a_month": (f"{day} <> last_day({day})", "warn"),
+        "duration_is_a_number_of_quarters": (f"{quarters} IS NULL OR {quarters} < 0", "fail"),
+        "unit_is_spelled_as_agreed": ("uom IN ('usd', 'pure')", "fail"),
+        "delivery_quarter_is_well_formed": (f"NOT coalesce(regexp_matches(batch, '{DELIVERY_QUARTER}'), false)", "fail"),
+        "period_ends_before_its_delivery_does": (f"{quarter_label_sql(day, 'q')} > batch", "warn"),
+    }
+    return " UNION ALL ".join(
+        f"""SELECT '{name}' AS "check", count(*) AS failures, CASE WHEN count(*) = 0 THEN 'pass' ELSE '{status}' END AS status
+FROM num WHERE {condition}""" for name, (condition, status) in violated.items())
+
+
+NUMBER_ROW_CHECKS_SQL = _number_row_checks_sql()
