@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
-    finite_number, in_quarter, name_matches, period_text_may_fall_in, quarter_label, yyyymmdd_date,
+    finite_number, in_quarter, name_matches, normalize_cik, period_text_may_fall_in, quarter_label, yyyymmdd_date,
 )
+from ledgerline.operators.text_index import search_text_index, write_text_index
 from ledgerline.plans.documents import DOCUMENT_FACTS_SQL, document_fact_rows
-from ledgerline.plans.sql_text import finite_number_sql, quarter_label_sql, yyyymmdd_sql
+from ledgerline.plans.sql_text import finite_number_sql, normalize_cik_sql, quarter_label_sql, yyyymmdd_sql
 from ledgerline.plans.statements import STATEMENT_FACTS_SQL, STATEMENTS, statement_facts
+from ledgerline.session import new_run_dir
 from ledgerline.tables import read_table
 
 DEFAULT_QUARTER = "2021Q3"
@@ -119,6 +121,18 @@ def top_companies(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_Q
     return top_company_totals(explore_facts(spark, tables_dir, "BS", quarter, ""), k)
 
 
+def company_search(spark: SparkSession, tables_dir: str, search: str | None = "ing") -> DataFrame:
+    """Companies that have filed under a name matching the search text, found through a stored index of the names."""
+    filings = read_table(spark, tables_dir, "sub").select(normalize_cik(F.col("cik")).alias("cik"), "name")
+    index = new_run_dir(spark, "company_names")
+    write_text_index(filings, "name", index)
+    found = search_text_index(spark, index, search)
+    return filings.join(found, filings["name"].eqNullSafe(found["text"]), "left_semi").distinct()
+
+
+COMPANY_SEARCH_SQL = f"SELECT DISTINCT {normalize_cik_sql('cik')} AS cik, name FROM sub WHERE name ILIKE '%ing%'"
+
+
 def company_count(spark: SparkSession, tables_dir: str, quarter: str = DEFAULT_QUARTER) -> DataFrame:
     """Distinct companies among the balance-sheet facts of ``quarter``."""
     rows = explore_facts(spark, tables_dir, "BS", quarter, "")

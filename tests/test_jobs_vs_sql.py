@@ -79,6 +79,7 @@ PAIRS = {
     "standalone_quarters": (company_figures.standalone_quarters, company_figures.STANDALONE_QUARTERS_SQL),
     "presented_statements": (company_figures.presented_statements, company_figures.PRESENTED_STATEMENTS_SQL),
     "number_row_checks": (filing_checks.number_row_checks, filing_checks.NUMBER_ROW_CHECKS_SQL),
+    "company_search": (explore.company_search, explore.COMPANY_SEARCH_SQL),
     "figure_history": (histories.figure_history, histories.FIGURE_HISTORY_SQL),
     "company_history": (histories.company_history, histories.COMPANY_HISTORY_SQL),
     "trailing_twelve_months": (histories.trailing_twelve_months, histories.TRAILING_TWELVE_MONTHS_SQL),

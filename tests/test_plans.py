@@ -7,7 +7,7 @@ from tests.test_jobs_vs_sql import PAIRS
 
 # Jobs that persist tables before returning are left out: planning them would run their writes.
 WRITING = {"statement_facts", "latest_statement_facts", "document_facts", "warehouse_checks",
-           "incremental_quarter_load", "auto_ingest"}
+           "incremental_quarter_load", "auto_ingest", "number_row_checks", "company_search"}
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
 
 
