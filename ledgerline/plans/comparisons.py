@@ -83,9 +83,12 @@ def usual_statements(pre: DataFrame) -> DataFrame:
 
 
 def numbers_without_line(sub: DataFrame, num: DataFrame, pre: DataFrame) -> DataFrame:
-    """Usable numbers of known filings that have no presentation line, each with the statement where its element usually stands."""
-    lost = (usable_numbers(num).drop("footnote").join(sub.select("adsh"), "adsh", "left_semi")
-            .join(pre.select("adsh", "tag"), ["adsh", "tag"], "left_anti"))
+    """Usable numbers of known filings that have no presentation line, each with the statement where its element usually stands.
+
+    The lines are looked up first, since most numbers have one: only the rest is shuffled again to look up filings.
+    """
+    lost = (usable_numbers(num).drop("footnote").join(pre.select("adsh", "tag").distinct(), ["adsh", "tag"], "left_anti")
+            .join(sub.select("adsh"), "adsh", "left_semi"))
     return lost.join(usual_statements(pre), "tag", "left").select(
         "adsh", "tag", "version", "coreg", "ddate", "qtrs", "uom", "value", "batch", "stmt", "filings", "share")
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerline.plans import explore
+from ledgerline.plans import comparisons, explore
 from tests.test_jobs_vs_sql import PAIRS
 
 # Jobs that persist tables before returning are left out: planning them would run their writes.
@@ -28,3 +28,8 @@ def test_quarter_filter_reaches_the_filing_scan(spark, mid_dir):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(period,20210701)" in plan and "LessThanOrEqual(period,20210930)" in plan
+
+
+def test_lines_are_looked_up_before_filings(spark, mid_dir):
+    plan = physical_plan(comparisons.unplaced_numbers(spark, mid_dir))
+    assert plan.index("LeftSemi") < plan.index("LeftAnti")  # what runs first stands further down
