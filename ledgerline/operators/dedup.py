@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 def deduplicate(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """Keep the first row per key under ``order_by``; rows come back unchanged.
 
-    NULL keys group together. The ``row_number() = 1`` filter is planned as a
-    window group limit, which Spark applies before the shuffle as well as
-    after, so a key with many rows is cut down on the map side instead of
-    landing whole in one task.
+    NULL keys group together. The rows are shuffled by their key before the
+    window asks for it: Spark would otherwise sort every input split as well,
+    to drop later rows of a key early, and hold the whole split in memory.
     """
-    w = Window.partitionBy(*[F.col(c) for c in partition_by]).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    keys = [F.col(c) for c in partition_by]
+    w = Window.partitionBy(*keys).orderBy(*order_by)
+    return df.repartition(*keys).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerline.plans import comparisons, explore
+from ledgerline.plans import comparisons, explore, reshaping
 from tests.test_jobs_vs_sql import PAIRS
 
 # Jobs that persist tables before returning are left out: planning them would run their writes.
@@ -33,3 +33,8 @@ def test_quarter_filter_reaches_the_filing_scan(spark, mid_dir):
 def test_lines_are_looked_up_before_filings(spark, mid_dir):
     plan = physical_plan(comparisons.unplaced_numbers(spark, mid_dir))
     assert plan.index("LeftSemi") < plan.index("LeftAnti")  # what runs first stands further down
+
+
+def test_deduplication_sorts_shuffled_rows_only(spark, mid_dir):
+    plan = physical_plan(reshaping.latest_number_versions(spark, mid_dir))
+    assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange")
