@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import stored
 from ledgerline.tables import read_table
 
-#: Rows of an index block and queries of a group; both bound the memory of a task.
-BLOCK_ROWS = 16_384
-GROUP_QUERIES = 64
-#: Bits kept of each component.
-SLICE_BITS = 7
+#: Most rows of a block, which one task searches. Smaller tables are cut into ``LEAST_BLOCKS`` blocks, but not below ``SMALL_BLOCK_ROWS``.
+BLOCK_ROWS = 65_536
+LEAST_BLOCKS, SMALL_BLOCK_ROWS = 32, 4_096
+#: Rows of one set of bitmaps and queries that are summed together: their sums should fit into a processor's cache.
+#: Blocks with fewer rows take more queries at a time.
+BITMAP_ROWS = 16_384
+GROUP_QUERIES = 32
+#: Bits kept of each component. More bits cost more sums, fewer leave more rows to be scored again.
+SLICE_BITS = 6
 
 _U = np.uint64
 _FULL = _U(0xFFFFFFFFFFFFFFFF)
@@ -47,31 +51,45 @@ class BitSlicedBlock:
 
     def _sum(self, queries: np.ndarray) -> list[np.ndarray]:
         """Bitmaps of sum(|q| * value) for each query, lowest bit first. For a negative component of the query
-        the value is complemented, which shifts the sum by a constant and keeps the order of the rows."""
+        the value is complemented, which shifts the sum by a constant and keeps the order of the rows.
+
+        Up to two bitmaps wait at each bit. A third one makes a full adder, which leaves their sum there and carries on."""
         weights = np.abs(queries)
         total_bits = int((weights.sum(1).max() * ((1 << SLICE_BITS) - 1))).bit_length()
-        total = [np.zeros((len(queries), self.slices.shape[2]), _U) for _ in range(total_bits)]
+        waiting = [[] for _ in range(total_bits)]
+        free, shape = [], (len(queries), self.slices.shape[2])
+        fresh = lambda: free.pop() if free else np.empty(shape, _U)
+
+        def add(at: int, new: np.ndarray) -> None:
+            while at < total_bits and len(waiting[at]) == 2:
+                one, two = waiting[at]
+                carry, half = fresh(), fresh()
+                np.bitwise_and(one, two, out=carry)
+                np.bitwise_xor(one, two, out=half)
+                np.bitwise_and(half, new, out=one)
+                np.bitwise_or(carry, one, out=carry)
+                np.bitwise_xor(half, new, out=half)
+                free.extend((one, two, new))
+                waiting[at] = [half]
+                at, new = at + 1, carry
+            if at < total_bits:  # what is carried beyond the largest sum is empty
+                waiting[at].append(new)
+
+        value = np.empty(shape, _U)
         for component in range(queries.shape[1]):
             negative = np.where(queries[:, component] < 0, _FULL, _U(0))[:, None]
-            value = [s ^ negative for s in self.slices[component]]
             weight = weights[:, component]
-            for bit in range(int(weight.max()).bit_length()):
-                counted = np.where((weight >> bit) & 1, _FULL, _U(0))[:, None]
-                carry = None
-                for at in range(bit, total_bits):
-                    t = total[at]
-                    if at - bit < SLICE_BITS:
-                        add = value[at - bit] & counted
-                        half = t ^ add
-                        if carry is None:
-                            carry, total[at] = t & add, half
-                        else:
-                            carry, total[at] = (t & add) | (half & carry), half ^ carry
-                    else:
-                        total[at], carry = t ^ carry, t & carry
-                        if not carry.any():
-                            break
-        return total
+            counted = [(bit, np.where((weight >> bit) & 1, _FULL, _U(0))[:, None]) for bit in range(int(weight.max()).bit_length())]
+            for at, bitmap in enumerate(self.slices[component]):
+                np.bitwise_xor(bitmap, negative, out=value)
+                for bit, mask in counted:
+                    add(at + bit, np.bitwise_and(value, mask, out=fresh()))
+        for at in range(total_bits):
+            if len(waiting[at]) == 2:
+                one, two = waiting[at]
+                waiting[at] = [one ^ two]
+                add(at + 1, one & two)
+        return [bitmaps[0] if bitmaps else np.zeros(shape, _U) for bitmaps in waiting]
 
     def _candidates(self, total: list[np.ndarray], query: int, k: int, slack: int) -> np.ndarray:
         """Rows whose summed score is at least the k-th best one less ``slack``."""
@@ -108,10 +126,31 @@ class BitSlicedBlock:
             yield rows[keep], scores[keep]
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """The 2-d array in a list of vectors of equal length."""
-    lists = column.flatten()
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """Ids and vectors of neighbouring rows that have vectors of one length and are all queries or all not."""
+    for batch in batches:
+        lengths, asked = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("length", "asked"))
+        cuts = np.flatnonzero((np.diff(lengths) != 0) | (asked[1:] != asked[:-1])) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(lengths)]):
+            if start < end:
+                rows = batch.slice(start, end - start)
+                vectors = rows.column("vector").flatten().to_numpy(zero_copy_only=False)
+                yield bool(asked[start]), rows.column("vec_id").to_numpy(), vectors.reshape(end - start, -1)
+
+
+def _best_of_block(ids: np.ndarray, bitmaps: list[BitSlicedBlock], query_ids: np.ndarray, queries: np.ndarray, k: int,
+                   own: int) -> pa.RecordBatch:
+    """The ``k`` best rows of a block for each query. ``own`` is the most rows that a query may find under its own id."""
+    found = zip(*(part.search(queries, k + own) for part in bitmaps))
+    out = []
+    for query_id, parts in zip(query_ids, found):
+        rows = np.concatenate([rows + BITMAP_ROWS * number for number, (rows, _) in enumerate(parts)])
+        scores = np.concatenate([scores for _, scores in parts])
+        others = ids[rows] != query_id
+        rows, scores = rows[others], scores[others]
+        order = np.lexsort((ids[rows], -scores))[:k]
+        out.append((np.full(len(order), query_id), ids[rows][order], scores[order]))
+    return pa.record_batch([pa.array(np.concatenate(c), pa.int64()) for c in zip(*out)], names=["query_id", "vec_id", "score"])
 
 
 def integer_vector(vector: Column, scale: int = 256) -> Column:
@@ -133,36 +172,36 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     usable = stored(vectors.select(F.col(id_col).cast("long").alias("vec_id"), integer_vector(F.col(vector_col)).alias("vector"),
                                    F.coalesce(is_query, F.lit(False)).alias("is_query"))
                     .filter("vec_id is not null and vector is not null").withColumn("length", F.size("vector")), "search-vectors")
-    counts = usable.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
-    blocks, groups = -(-counts[0] // BLOCK_ROWS) or 1, -(-counts[1] // GROUP_QUERIES) or 1
-    # The rows are dealt to blocks by a hash of their id, so blocks are of about equal size.
-    packed = lambda rows, parts, name: rows.groupBy(
-        "length", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(name)).agg(
-            F.collect_list("vec_id").alias(f"{name}_ids"), F.collect_list("vector").alias(f"{name}_vectors"))
-    index = stored(packed(usable, blocks, "block"), "search-index")
-    queries = packed(usable.filter("is_query"), groups, "query_group")
-    # Every block meets every group of queries: one row with both for each such pair.
-    pairs = (index.withColumn("query_group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
-             .join(queries, ["length", "query_group"])
-             .select("block_ids", "block_vectors", "query_group_ids", "query_group_vectors"))
+    size = usable.count()
+    blocks = max(-(-size // BLOCK_ROWS), min(LEAST_BLOCKS, -(-size // SMALL_BLOCK_ROWS)), 1)
+    # The rows are dealt to blocks by a hash of their id, so blocks are of about equal size. Every block gets all queries:
+    # they are few, while copies of the blocks for groups of queries would be many.
+    columns = ("block", "length", "asked", "vec_id", "vector")
+    rows = usable.withColumns({"block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"), "asked": F.lit(False)})
+    queries = usable.filter("is_query").withColumns({"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "asked": F.lit(True)})
+    dealt = (rows.select(*columns).union(queries.select(*columns)).repartitionById(blocks, F.col("block"))
+             .sortWithinPartitions("length", "asked").drop("block"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                ids, vectors, query_ids, query_vectors = (batch.column(c).slice(row, 1) for c in range(4))
-                ids, query_ids = ids.flatten().to_numpy(), query_ids.flatten().to_numpy()
-                own = int(np.unique(ids, return_counts=True)[1].max())  # rows that a query may find under its own id
-                found = BitSlicedBlock(_matrix(vectors)).search(_matrix(query_vectors), k + own)
-                out = []
-                for query_id, (rows, scores) in zip(query_ids, found):
-                    others = ids[rows] != query_id
-                    rows, scores = rows[others], scores[others]
-                    order = np.lexsort((ids[rows], -scores))[:k]
-                    out.append((np.full(len(order), query_id), ids[rows][order], scores[order]))
-                yield pa.record_batch([pa.array(np.concatenate(c), pa.int64()) for c in zip(*out)],
-                                      names=["query_id", "vec_id", "score"])
-
-    best = pairs.repartition(blocks * groups).mapInArrow(search, "query_id long, vec_id long, score long")
+        kept, bitmaps = [], []
+        for asked, new_ids, vectors in _runs(batches):
+            if not asked:
+                if bitmaps or (kept and kept[0][1].shape[1] != vectors.shape[1]):  # a new length begins
+                    kept, bitmaps = [], []
+                kept.append((new_ids, vectors))
+                continue
+            if not kept or kept[0][1].shape[1] != vectors.shape[1]:
+                continue  # no row of the block has this length
+            if not bitmaps:
+                ids, block = np.concatenate([i for i, _ in kept]), np.concatenate([v for _, v in kept])
+                kept = [(ids, block)]
+                bitmaps = [BitSlicedBlock(block[at:at + BITMAP_ROWS]) for at in range(0, len(ids), BITMAP_ROWS)]
+                own = int(np.unique(ids, return_counts=True)[1].max())
+                group = GROUP_QUERIES * max(1, BITMAP_ROWS // len(ids))
+            for at in range(0, len(new_ids), group):
+                yield _best_of_block(ids, bitmaps, new_ids[at:at + group], vectors[at:at + group], k, own)
+
+    best = dealt.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -32,5 +32,14 @@ def test_exact_matches(spark, monkeypatch):
     assert {tuple(r) for r in got} == brute_force(rows, 4) and len(got) == len(brute_force(rows, 4))
 
 
+def test_tasks_grow_with_rows_and_not_with_their_square(spark, monkeypatch):
+    monkeypatch.setattr(bit_sliced_search, "BLOCK_ROWS", 50)
+    rows = [(i, [float(i % 7), float(i % 11)], None) for i in range(1000)]
+    best = top_inner_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") >= 0, 3)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and ", 20), REPARTITION_BY_NUM" in plan, plan
+    assert best.count() == 3000
+
+
 def test_no_rows(spark):
     assert top_inner_products(spark.createDataFrame([], SCHEMA), F.col("vec_id") > 0).collect() == []
