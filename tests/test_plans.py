@@ -2,7 +2,8 @@
 
 import pytest
 
-from ledgerline.plans import comparisons, explore, reshaping
+from ledgerline.plans import comparisons, documents, explore, reshaping
+from ledgerline.tables import read_tables
 from tests.test_jobs_vs_sql import PAIRS
 
 # Jobs that persist tables before returning are left out: planning them would run their writes.
@@ -38,3 +39,8 @@ def test_lines_are_looked_up_before_filings(spark, mid_dir):
 def test_deduplication_sorts_shuffled_rows_only(spark, mid_dir):
     plan = physical_plan(reshaping.latest_number_versions(spark, mid_dir))
     assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange")
+
+
+def test_numbers_of_document_parts_are_cleaned_once(spark, mid_dir):
+    plan = physical_plan(documents.company_document_parts(*read_tables(spark, mid_dir, "sub", "num")))
+    assert "sub.parquet" in plan and "num.parquet" not in plan
