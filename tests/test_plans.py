@@ -44,3 +44,10 @@ def test_deduplication_sorts_shuffled_rows_only(spark, mid_dir):
 def test_numbers_of_document_parts_are_cleaned_once(spark, mid_dir):
     plan = physical_plan(documents.company_document_parts(*read_tables(spark, mid_dir, "sub", "num")))
     assert "sub.parquet" in plan and "num.parquet" not in plan
+
+
+def test_document_tables_come_from_documents_parsed_once(spark, small_dir):
+    warehouse = documents.load_document_warehouse(spark, small_dir)
+    parsed = spark.read.parquet(warehouse.parsed_documents)
+    assert documents.flatten_documents(parsed, documents.DEFAULT_LOAD_TIME).exceptAll(warehouse.fact_rows(spark)).isEmpty()
+    assert spark.read.parquet(warehouse.company_data).count() == parsed.count() > 0
