@@ -1,10 +1,10 @@
 """Statement fact tables maintained continuously as quarter archives land.
 
 Archives are rows of ``(path, modification_time, length, content)``, in files that land in a folder or in a stored table
-that grows. Every micro-batch processes its archives alone with the archive statement rules and appends the facts to the
-statement tables, partitioned by statement, quarter and micro-batch. Writes use dynamic partition overwrite, so a
-micro-batch replayed after a crash replaces exactly what it wrote before; a ledger of archive paths keeps each path to
-one load.
+that grows. Every load takes the archives of one or more micro-batches, applies the archive statement rules to each archive
+alone and appends the facts to the statement tables, partitioned by statement, quarter and load. Writes use dynamic partition
+overwrite, so a load replayed after a crash replaces exactly what it wrote before; a ledger of archive paths keeps each path
+to one load.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from ledgerline.tables import read_if_written, read_table, table_path
 
 ARCHIVE_ROW = "path string, modification_time timestamp_ntz, length bigint, content binary"
 UNUSABLE = "path string, member string, reason string"
+#: Archives of small micro-batches that are loaded together from a stored table.
+ARCHIVES_PER_LOAD = 1_000
 
 
 @dataclass
@@ -55,25 +57,36 @@ class ArchiveStreamLayout:
 
 
 def process_archive_batch(batch: DataFrame, epoch: int, ticker: DataFrame, layout: ArchiveStreamLayout) -> None:
-    """Load the archives of one micro-batch and record its progress (idempotent for a given epoch)."""
+    """Load the archives of one micro-batch and record its progress (idempotent for a given epoch).
+
+    A column ``micro_batch`` tells several micro-batches apart that are loaded together; ``epoch`` is then the number of the load.
+    """
     spark = batch.sparkSession
-    done = read_if_written(spark, layout.ledger, "path string, micro_batch int").filter(F.col("micro_batch") < epoch)
+    if "micro_batch" not in batch.columns:
+        batch = batch.withColumn("micro_batch", F.lit(epoch))
+    done = read_if_written(spark, layout.ledger, "path string, micro_batch int, load int").filter(F.col("load") < epoch)
     # Of several deliveries under one path, the first counts.
-    delivery = Window.partitionBy("path").orderBy("modification_time", "length", F.xxhash64("content"))
+    delivery = Window.partitionBy("path").orderBy("micro_batch", "modification_time", "length", F.xxhash64("content"))
     fresh = (batch.join(done.select("path").distinct(), "path", "left_anti")
              .withColumn("_delivery", F.row_number().over(delivery)).filter("_delivery = 1").drop("_delivery"))
-    replaced = lambda rows, path: rows.write.mode("overwrite").parquet(f"{path}/micro_batch={epoch}")
+
+    def stored(rows: DataFrame, path: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{path}/load={epoch}")
+        return spark.read.schema(rows.schema).parquet(f"{path}/load={epoch}")
+
     # Stored first, so that the archives are checked once for the report, the facts and the figures.
-    replaced(usable_archives(fresh, FACT_MEMBERS)[1], layout.unusable)
-    problems = spark.read.schema(UNUSABLE).parquet(f"{layout.unusable}/micro_batch={epoch}")
-    facts = facts_of_usable(fresh.join(problems.select("path").distinct(), "path", "left_anti"), ticker)
-    write_partitioned(facts.withColumn("micro_batch", F.lit(epoch)), layout.facts, ["stmt", "batch", "micro_batch"],
+    problems = stored(usable_archives(fresh, FACT_MEMBERS)[1], layout.unusable)
+    taken = stored(fresh.select("path", "micro_batch"), layout.ledger)
+    rejected = problems.select("path").distinct()
+    facts = facts_of_usable(fresh.join(rejected, "path", "left_anti"), ticker).join(taken.withColumnRenamed("path", "archive"), "archive")
+    write_partitioned(facts.withColumn("load", F.lit(epoch)), layout.facts, ["stmt", "batch", "load"],
                       mode="overwrite", dynamic_overwrite=True)
-    replaced(fresh.select("path"), layout.ledger)
-    taken = spark.read.schema("path string").parquet(f"{layout.ledger}/micro_batch={epoch}")
-    written = read_if_written(spark, layout.facts, "stmt string, batch string, micro_batch int").filter(F.col("micro_batch") == epoch)
-    replaced(taken.agg(F.count("*").alias("archives")).crossJoin(problems.agg(F.count_distinct("path").alias("rejected")))
-             .crossJoin(written.agg(F.count("*").alias("facts"))), layout.progress)
+    written = read_if_written(spark, layout.facts, "micro_batch int, stmt string, batch string, load int").filter(F.col("load") == epoch)
+    count = lambda rows, name: rows.groupBy("micro_batch").agg(F.count("*").alias(name))
+    figures = (batch.select("micro_batch").distinct().join(count(taken, "archives"), "micro_batch", "left")
+               .join(count(taken.join(rejected, "path", "left_semi"), "rejected"), "micro_batch", "left")
+               .join(count(written, "facts"), "micro_batch", "left"))
+    stored(figures.na.fill(0).coalesce(1), layout.progress)
 
 
 def start_archive_stream(archive_stream: DataFrame, ticker: DataFrame, layout: ArchiveStreamLayout,
@@ -99,17 +112,18 @@ def load_archive_table(spark: SparkSession, table: str, ticker: DataFrame, layou
     """Stream the archives of a stored table by ``modification_time`` and ``path``, ``archives_per_batch`` in each micro-batch, until
     all that are there have been taken or so many ``batches`` have been loaded. The next run goes on from there."""
     load_in_order(spark, table, ARCHIVE_ROW, ("modification_time", "path"), archives_per_batch, layout.root,
-                  lambda archives, epoch: process_archive_batch(archives, epoch, ticker, layout), batches)
+                  lambda archives, epoch: process_archive_batch(archives, epoch, ticker, layout), batches,
+                  together=max(1, ARCHIVES_PER_LOAD // archives_per_batch))
 
 
 def stream_progress(spark: SparkSession, layout: ArchiveStreamLayout) -> DataFrame:
     """Archives taken, archives rejected and facts written by each micro-batch."""
-    progress = read_if_written(spark, layout.progress, "archives long, rejected long, facts long, micro_batch long")
+    progress = read_if_written(spark, layout.progress, "micro_batch long, archives long, rejected long, facts long, load int")
     return progress.select("micro_batch", "archives", "rejected", "facts")
 
 
 def read_stream_facts(spark: SparkSession, layout: ArchiveStreamLayout) -> DataFrame:
-    schema = StructType([*STATEMENT_FACT.fields, StructField("micro_batch", IntegerType(), True)])
+    schema = StructType([*STATEMENT_FACT.fields, StructField("load", IntegerType(), True)])
     return read_if_written(spark, layout.facts, schema).select(*STATEMENT_FACT_COLUMNS)
 
 

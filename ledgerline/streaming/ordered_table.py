@@ -38,12 +38,16 @@ def _place_in_order(rows: DataFrame, unit: Sequence[str], folder: str) -> int:
 
 
 def load_in_order(spark: SparkSession, table: str, schema: str, unit: Sequence[str], units_per_batch: int, root: str,
-                  load: Callable[[DataFrame, int], None], batches: int | None = None) -> None:
+                  load: Callable[[DataFrame, int], None], batches: int | None = None, together: int | None = None) -> None:
     """Stream the rows of a stored table to ``load(rows, micro_batch)``, ``units_per_batch`` units at a time.
 
     ``unit`` names the columns that identify a unit and give the order; they must not be NULL. Runs until all units that
     are there have been taken, or until ``batches`` micro-batches have been loaded in this run. The next run with the same ``root``
     goes on behind the last micro-batch that was finished; one that was interrupted is loaded again under its old number.
+
+    Each call of ``load`` starts Spark jobs and reads whole files, which takes long for many small micro-batches. With ``together``,
+    a call gets up to so many of them at once (one, if ``batches`` limits them), told apart by the column ``micro_batch``; the
+    number passed is then that of the call.
     """
     rows = lambda *files: spark.read.schema(schema).parquet(*files)
     order, done = f"{root}/_order", []
@@ -51,15 +55,23 @@ def load_in_order(spark: SparkSession, table: str, schema: str, unit: Sequence[s
     def take(steps: DataFrame, epoch: int) -> None:
         if batches is not None and len(done) >= batches:
             raise InterruptedError("enough micro-batches")
-        for first, after in steps.collect():  # one row
+        taken = sorted(steps.collect())
+        if taken:
+            (number, first, _), (_, _, after) = taken[0], taken[-1]
             units = spark.read.parquet(order).filter(F.col("position").between(first, after - 1))
             files = [r["file"] for r in units.select(F.explode("files").alias("file")).distinct().collect()]
-            load(rows(*files).join(F.broadcast(units.select(*unit)), list(unit), "left_semi"), epoch)
+            if together is None:
+                load(rows(*files).join(F.broadcast(units.select(*unit)), list(unit), "left_semi"), epoch)
+            else:
+                width = taken[0][2] - first
+                numbered = units.select(*unit, (F.floor((F.col("position") - first) / width) + number).cast("int").alias("micro_batch"))
+                load(rows(*files).join(F.broadcast(numbered), list(unit)), epoch)
         done.append(epoch)
 
     end = _place_in_order(rows(table), unit, order)
     spark.dataSource.register(PositionSource)
-    steps = spark.readStream.format(PositionSource.name()).option("end", end).option("step", units_per_batch).load()
+    steps = spark.readStream.format(PositionSource.name()).option("end", end).option("step", units_per_batch).option(
+        "together", 1 if together is None or batches is not None else together).load()
     query = steps.writeStream.foreachBatch(take).option("checkpointLocation", f"{root}/_checkpoint").start()
     try:
         query.processAllAvailable()

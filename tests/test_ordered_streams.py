@@ -52,6 +52,14 @@ def test_archives_are_taken_in_order_and_once(spark, step, files, stop):
     assert facts.columns == STATEMENT_FACT_COLUMNS
 
 
+def test_small_micro_batches_are_loaded_together(spark):
+    run = new_run_dir(spark, "test_archives_together")
+    layout, ticker = archive_stream.ArchiveStreamLayout(f"{run}/out"), spark.createDataFrame(TICKERS, "ticker string, cik string")
+    archive_stream.load_archive_table(spark, feed(spark, ROWS, f"{run}/feed", 2), ticker, layout, 2)
+    progress = spark.read.parquet(layout.progress)
+    assert progress.count() == 4 and progress.select("load").distinct().count() == 1
+
+
 @pytest.mark.parametrize("step", [1, 100])
 def test_landed_lines_from_any_files(spark, step):
     run = new_run_dir(spark, "test_ordered_lines")
