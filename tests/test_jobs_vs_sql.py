@@ -61,6 +61,7 @@ PAIRS = {
     "element_attributes": (reshaping.element_attributes, reshaping.ELEMENT_ATTRIBUTES_SQL),
     "latest_number_versions": (reshaping.latest_number_versions, reshaping.LATEST_NUMBER_VERSIONS_SQL),
     "numbers_and_lines": (reshaping.numbers_and_lines, reshaping.NUMBERS_AND_LINES_SQL),
+    "document_elements": (documents.company_document_elements, documents.DOCUMENT_ELEMENTS_SQL),
     "document_facts": (documents.build_json_fact_table, documents.DOCUMENT_FACTS_SQL),
     "warehouse_checks": (documents.warehouse_checks, documents.WAREHOUSE_CHECKS_SQL),
     "first_fraction": (documents.first_fraction, documents.FIRST_FRACTION_SQL),

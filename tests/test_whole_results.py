@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.ranking import global_row_number
 from ledgerline.plans.archive_loads import loaded_raw_table_counts, raw_tables
-from ledgerline.plans.documents import company_document_parts, company_documents, document_variants, flatten_documents
+from ledgerline.plans.documents import (
+    company_document_parts, company_documents, document_elements, document_variants, flatten_documents, ordered_document_parts,
+)
 from ledgerline.plans.filing_checks import DAYS_WITHOUT_FILINGS_BEFORE_SQL, days_without_filings_before
 from ledgerline.plans.reshaping import ELEMENTS_BY_LATEST_DELIVERY_SQL, elements_by_latest_delivery
 from ledgerline.sources.archives import archive_member_rows, batch_column
@@ -88,6 +90,21 @@ def test_a_very_large_company_is_stored_in_parts(spark):
     assert flatten_documents(parts).exceptAll(flatten_documents(company_documents(sub, num))).isEmpty()
 
 
+def test_elements_of_a_very_large_company_are_numbered_in_parts(spark):
+    # Made-up filings: one with most numbers, many of them equal or without a unit, and an earlier one that names the company.
+    sub = spark.createDataFrame([("a1", "7", "New", "2020", "20210201"), ("b1", "7", "Old", "2019", "20200201"), ("c1", "8", None, "2019", "20200201")],
+                                "adsh string, cik string, name string, fy string, filed string")
+    num = spark.range(30_000).select(
+        F.when(F.col("id") % 100 == 0, "b1").when(F.col("id") % 101 == 0, "c1").otherwise("a1").alias("adsh"),
+        F.concat(F.lit("t"), F.col("id") % 3).alias("tag"), (F.col("id") % 50).cast("string").alias("value"),
+        F.when(F.col("id") % 7 > 0, "USD").alias("uom"), F.col("id").cast("string").alias("footnote"))
+    parts = ordered_document_parts(sub, num, 1_000)
+    assert parts.agg(F.max(F.size("filings")), F.sum("size")).first() == (1_000, 30_000)
+    whole = company_documents(sub, num).select("cik", "company_name", F.posexplode("filings").alias("place", "f")).select(
+        "cik", F.col("place") + 1, "company_name", "f.adsh", "f.filing_date", "f.fiscal_year", "f.statement_data.*")
+    assert_same_bag([tuple(r) for r in document_elements(sub, num, 1_000).collect()], [tuple(r) for r in whole.collect()])
+
+
 def test_ordered_values_and_days(spark, mid_dir, duck):
     for job, sql in ((elements_by_latest_delivery, ELEMENTS_BY_LATEST_DELIVERY_SQL), (days_without_filings_before, DAYS_WITHOUT_FILINGS_BEFORE_SQL)):
         assert_same_bag([tuple(r) for r in job(spark, mid_dir).collect()], duck.sql(sql).fetchall())
